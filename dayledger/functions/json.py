@@ -11,14 +11,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# JSON white space, stripped around a line or document before it is judged.
-_EDGE_SPACE = r"^[ \t\r\n]+|[ \t\r\n]+$"
+# White space stripped around a line or document before it is judged.
+_EDGE_SPACE = r"^\s+|\s+$"
 
 INTEGER_KINDS = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 
 
 def strip_space(text: Column) -> Column:
-    """Remove leading and trailing spaces, tabs, carriage returns and newlines."""
+    """Remove leading and trailing white space (spaces, tabs, line breaks)."""
     return F.regexp_replace(text, _EDGE_SPACE, "")
 
 
