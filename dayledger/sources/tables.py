@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dayledger.sources.schemas import TABLE_SCHEMAS
 
@@ -22,3 +23,15 @@ def load(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     if schema is None:
         return df
     return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def load_with_row_key(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Like :func:`load`, plus ``_row_key``: the source file name and the
+    row's position in it, a row identity that does not depend on how the
+    scan is split into partitions."""
+    df = spark.read.parquet(table_path(tables_dir, name))
+    key = F.concat_ws(":", F.col("_metadata.file_name"), F.col("_metadata.row_index").cast("string"))
+    schema = TABLE_SCHEMAS[name]
+    return df.select(
+        *[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields], key.alias("_row_key")
+    )
