@@ -77,7 +77,11 @@ def poll_state_timeline(polls: DataFrame) -> DataFrame:
     """Per run and poll: the state carried forward from SUBMITTED and the
     running count of failed polls, up to and including the poll where
     tracking stops (a terminal state, or the 11th failed poll)."""
-    summary = poll_summary(polls)
+    return timeline_from_summary(poll_summary(polls))
+
+
+def timeline_from_summary(summary: DataFrame) -> DataFrame:
+    """The timeline from per-poll summaries ``(run_id, poll_no, poll_state, failed)``."""
     running = running_aggregates(
         summary,
         ["run_id"],
@@ -101,7 +105,11 @@ def poll_state_timeline(polls: DataFrame) -> DataFrame:
 
 def tracking_result(polls: DataFrame) -> DataFrame:
     """Per run with polls: state and failed-poll count where tracking ended."""
-    timeline = poll_state_timeline(polls)
+    return tracking_from_summary(poll_summary(polls))
+
+
+def tracking_from_summary(summary: DataFrame) -> DataFrame:
+    timeline = timeline_from_summary(summary)
     return timeline.groupBy("run_id").agg(
         F.max_by(F.struct("state", "failed_polls"), "poll_no").alias("end")
     ).select("run_id", F.col("end.state").alias("end_state"), F.col("end.failed_polls").alias("end_failed"))
