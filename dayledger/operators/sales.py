@@ -108,8 +108,11 @@ def property_key(df: DataFrame) -> DataFrame:
     )
 
 
-def repeat_sales(sales: DataFrame) -> DataFrame:
-    """Consecutive sales of the same property, with price change and gap."""
+def repeat_sales(sales: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Consecutive sales of the same property, with price change and gap.
+
+    Columns named in ``carry`` are passed through from the first sale.
+    """
     eligible = sales.where(
         (F.col("record_status") == "A")
         & F.col("price").isNotNull()
@@ -119,7 +122,7 @@ def repeat_sales(sales: DataFrame) -> DataFrame:
         & F.col("street").isNotNull()
     ).dropDuplicates(SALE_FIELDS)
     keyed = property_key(eligible).select(
-        "_property", "transaction", "transfer_date", epoch_to_date("transfer_date").alias("day"), "price"
+        "_property", "transaction", "transfer_date", epoch_to_date("transfer_date").alias("day"), "price", *carry
     )
     w = Window.partitionBy("_property").orderBy("transfer_date", "transaction")
     nxt = keyed.select(
@@ -137,6 +140,7 @@ def repeat_sales(sales: DataFrame) -> DataFrame:
         F.col("price").alias("first_price"),
         "second_price",
         F.datediff("second_day", "day").alias("days_between"),
+        *carry,
     )
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dayledger.operators import merge, sales as ops
+from dayledger.operators.price_index import repeat_sales_index
 from dayledger.session import use_utc, work_path
 from dayledger.sources.files import parquet_partition_overwrite
 from dayledger.sources.schemas import SALE_FIELDS
@@ -121,3 +122,8 @@ def sales_partitioned_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     target = work_path(spark, "sales_partitioned_export")
     export_sales_by_month(_sales(spark, tables_dir), target)
     return read_sales_by_month(spark, target)
+
+
+def repeat_sales_price_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly repeat-sales price index per county (first month = 100)."""
+    return repeat_sales_index(_sales(spark, tables_dir))

@@ -17,21 +17,25 @@ RESPONSE_SCHEMA = (
 )
 
 
-def _get(url: str, timeout: float) -> tuple[int, str]:
-    import urllib.error
-    import urllib.request
+def http_fetch(parallelism: int = 8, timeout: float = 60.0):
+    """A fetch function: requests ``(feed, ds, url, attempt)`` -> responses.
 
-    try:
-        with urllib.request.urlopen(url, timeout=timeout) as resp:
-            return resp.status, resp.read().decode("utf-8", errors="replace")
-    except urllib.error.HTTPError as err:
-        return err.code, err.read().decode("utf-8", errors="replace")
-    except (urllib.error.URLError, TimeoutError, OSError) as err:
-        return 599, str(err)
+    The per-batch function is defined here so it reaches the Python workers
+    by value, needing only the standard library and pandas there.
+    """
 
+    def _get(url: str, timeout: float) -> tuple[int, str]:
+        import urllib.error
+        import urllib.request
+
+        try:
+            with urllib.request.urlopen(url, timeout=timeout) as resp:
+                return resp.status, resp.read().decode("utf-8", errors="replace")
+        except urllib.error.HTTPError as err:
+            return err.code, err.read().decode("utf-8", errors="replace")
+        except (urllib.error.URLError, TimeoutError, OSError) as err:
+            return 599, str(err)
 
-def http_fetch(parallelism: int = 8, timeout: float = 60.0):
-    """A fetch function: requests ``(feed, ds, url, attempt)`` -> responses."""
 
     def fetch_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         import zlib
