@@ -186,3 +186,117 @@ def main(argv: list[str]) -> None:
 
 if __name__ == "__main__":
     main(sys.argv[1:])
+
+
+# Reference SQL (DuckDB dialect) stating what the reports return, over the
+# tables registered as views under their names. Used by the tests.
+
+SALE_DAY_SQL = "(DATE '1970-01-01' + CAST(floor(transfer_date / 86400) AS INTEGER))"
+
+
+def _rate_sql(day_key: str, currency: str) -> str:
+    code = currency.upper()
+    return (
+        f"coalesce(rates[{day_key}]['{code}'], "
+        f"list_filter(map_entries(rates[{day_key}]), lambda e: upper(e.key) = '{code}')[1].value)"
+    )
+
+
+def price_statistics_sql(currency: str = "EUR", rate_date: str | None = None, where: str = "TRUE") -> str:
+    key = f"'{rate_date}'" if rate_date else "end_at"
+    return f"""
+WITH rates AS (
+  SELECT TRY_CAST(end_at AS DATE) AS date, {_rate_sql(key, currency)} AS rate FROM rate_docs
+), sales AS (
+  SELECT {SALE_DAY_SQL} AS day, county, district, city, price FROM price_paid
+)
+SELECT s.day AS transfer_date, county, district, city, '{currency}' AS currency, avg(price * rate) AS price
+FROM sales s JOIN rates r ON s.day = r.date
+WHERE {where}
+GROUP BY ALL
+"""
+
+
+PRICE_STATISTICS_SQL = price_statistics_sql("EUR")
+PRICE_STATISTICS_FIXED_RATE_DATE_SQL = price_statistics_sql("USD", "2024-03-01")
+PRICE_STATISTICS_MULTI_CURRENCY_SQL = " UNION ALL ".join(
+    f"({price_statistics_sql(c)})" for c in ("EUR", "USD", "JPY")
+)
+PRICE_STATISTICS_DAILY_PARTITIONS_SQL = price_statistics_sql(
+    "EUR", where="s.day >= DATE '2024-01-01' AND s.day < DATE '2024-04-01'"
+)
+
+CONVERSION_RATE_VIEW_SQL = f"""
+SELECT doc_id, base AS "from", TRY_CAST(end_at AS DATE) AS date,
+       {_rate_sql("end_at", "EUR")} AS conversion_rate, 'EUR' AS "to"
+FROM rate_docs
+"""
+
+FLAT_RATE_TABLE_SQL = """
+WITH days AS (SELECT doc_id, base, end_at, unnest(map_entries(rates)) AS d FROM rate_docs),
+entries AS (SELECT doc_id, base, end_at, d.key AS day_key, unnest(map_entries(d.value)) AS e FROM days)
+SELECT doc_id, base, TRY_CAST(end_at AS DATE) AS end_at, TRY_CAST(day_key AS DATE) AS rate_date,
+       e.key AS currency, e.value AS rate
+FROM entries
+"""
+
+_PAIRS_SQL = f"""
+WITH rates AS (
+  SELECT TRY_CAST(end_at AS DATE) AS date, {_rate_sql("end_at", "EUR")} AS rate FROM rate_docs
+), pairs AS (
+  SELECT {SALE_DAY_SQL} AS day, county, district, city, price * rate AS amount
+  FROM price_paid JOIN rates ON {SALE_DAY_SQL} = rates.date
+)
+"""
+
+MONTHLY_PRICE_STATISTICS_SQL = _PAIRS_SQL + """
+SELECT CAST(date_trunc('month', day) AS DATE) AS month, county, 'EUR' AS currency,
+       count(amount) AS sales, avg(amount) AS price
+FROM pairs GROUP BY ALL
+"""
+
+PRICE_STATISTICS_ROLLUP_SQL = _PAIRS_SQL + """
+SELECT CASE grouping(county, district, city) WHEN 0 THEN 'city' WHEN 1 THEN 'district'
+            WHEN 3 THEN 'county' ELSE 'all' END AS level,
+       county, district, city, count(amount) AS sales, avg(amount) AS price
+FROM pairs GROUP BY ROLLUP (county, district, city)
+"""
+
+_DAY_STATUS_SQL = f"""
+WITH status AS (
+  SELECT TRY_CAST(end_at AS DATE) AS date, count(*) AS documents,
+         count({_rate_sql("end_at", "EUR")}) AS usable
+  FROM rate_docs GROUP BY 1
+)
+"""
+
+RATE_COVERAGE_GAPS_SQL = _DAY_STATUS_SQL + """
+, days AS (
+  SELECT CAST(d AS DATE) AS day FROM generate_series(TIMESTAMP '2023-01-01', TIMESTAMP '2024-12-31', INTERVAL 1 DAY) t(d)
+)
+SELECT day, CASE WHEN status.date IS NULL THEN 'no_document' ELSE 'no_rate' END AS reason
+FROM days LEFT JOIN status ON day = status.date
+WHERE status.date IS NULL OR status.usable = 0
+"""
+
+SALES_WITHOUT_RATE_SQL = _DAY_STATUS_SQL + f"""
+, per_day AS (SELECT {SALE_DAY_SQL} AS sale_day, count(*) AS sales FROM price_paid GROUP BY 1)
+SELECT sale_day, CASE WHEN status.date IS NULL THEN 'no_document' ELSE 'no_rate' END AS reason, sales
+FROM per_day LEFT JOIN status ON sale_day = status.date
+WHERE status.date IS NULL OR status.usable = 0
+"""
+
+CONFLICTING_RATE_DOCUMENTS_SQL = f"""
+SELECT TRY_CAST(end_at AS DATE) AS end_at, count(*) AS n_docs,
+       min({_rate_sql("end_at", "EUR")}) AS min_rate, max({_rate_sql("end_at", "EUR")}) AS max_rate,
+       array_to_string(list_sort(list_distinct(list(base))), ',') AS bases
+FROM rate_docs GROUP BY 1 HAVING count(*) >= 2
+"""
+
+RATE_DAILY_CHANGE_SQL = "WITH flat AS (" + FLAT_RATE_TABLE_SQL + """)
+, daily AS (SELECT upper(currency) AS currency, rate_date, avg(rate) AS rate FROM flat
+            WHERE rate IS NOT NULL GROUP BY 1, 2)
+SELECT currency, rate_date, rate, lag(rate_date) OVER w AS prev_date, lag(rate) OVER w AS prev_rate,
+       CASE WHEN lag(rate) OVER w = 0 THEN NULL ELSE rate / lag(rate) OVER w - 1 END AS change
+FROM daily WINDOW w AS (PARTITION BY currency ORDER BY rate_date)
+"""

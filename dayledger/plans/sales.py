@@ -127,3 +127,123 @@ def sales_partitioned_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeat_sales_price_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly repeat-sales price index per county (first month = 100)."""
     return repeat_sales_index(_sales(spark, tables_dir))
+
+
+# Reference SQL (DuckDB dialect) over the tables registered as views.
+
+SALE_DAY_SQL = "(DATE '1970-01-01' + CAST(floor(transfer_date / 86400) AS INTEGER))"
+SALE_MONTH_SQL = f"CAST(date_trunc('month', {SALE_DAY_SQL}) AS DATE)"
+_SALE_COLUMNS = ", ".join(SALE_FIELDS)
+
+MEDIAN_PRICE_BY_DISTRICT_SQL = """
+SELECT county, district, count(*) AS n, median(price) AS median_price,
+       min(price) AS min_price, max(price) AS max_price
+FROM price_paid WHERE price IS NOT NULL GROUP BY ALL
+"""
+
+TOP_DISTRICTS_BY_MEAN_PRICE_SQL = """
+WITH means AS (
+  SELECT county, district, count(*) AS n, avg(price) AS mean_price
+  FROM price_paid WHERE price IS NOT NULL GROUP BY ALL
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY county ORDER BY mean_price DESC, district ASC NULLS LAST) AS rank
+  FROM means
+)
+SELECT county, CAST(rank AS INTEGER) AS rank, district, n, mean_price FROM ranked WHERE rank <= 5
+"""
+
+ROLLING_MEAN_PRICE_BY_DISTRICT_SQL = f"""
+WITH daily AS (
+  SELECT county, district, {SALE_DAY_SQL} AS day, count(*) AS n, sum(price) AS total
+  FROM price_paid WHERE transfer_date IS NOT NULL AND price IS NOT NULL GROUP BY ALL
+)
+SELECT county, district, day, sum(n) OVER w AS n_30d, sum(total) OVER w / sum(n) OVER w AS mean_30d
+FROM daily
+WINDOW w AS (PARTITION BY county, district ORDER BY day RANGE BETWEEN INTERVAL 29 DAYS PRECEDING AND CURRENT ROW)
+"""
+
+MONTH_OVER_MONTH_PRICE_CHANGE_SQL = f"""
+WITH monthly AS (
+  SELECT county, {SALE_MONTH_SQL} AS month, avg(price) AS mean_price
+  FROM price_paid WHERE transfer_date IS NOT NULL AND price IS NOT NULL GROUP BY ALL
+)
+SELECT m.county, m.month, m.mean_price, p.mean_price AS prev_mean,
+       CASE WHEN p.mean_price = 0 THEN NULL ELSE m.mean_price / p.mean_price - 1 END AS change
+FROM monthly m LEFT JOIN monthly p
+  ON m.county IS NOT DISTINCT FROM p.county AND p.month = CAST(m.month - INTERVAL 1 MONTH AS DATE)
+"""
+
+REPEAT_SALES_SQL = f"""
+WITH eligible AS (
+  SELECT DISTINCT {_SALE_COLUMNS} FROM price_paid
+  WHERE record_status = 'A' AND price IS NOT NULL AND transfer_date IS NOT NULL
+    AND postcode IS NOT NULL AND paon IS NOT NULL AND street IS NOT NULL
+), keyed AS (
+  SELECT regexp_replace(upper(trim(postcode)), '\\s+', '', 'g') AS pc, upper(trim(paon)) AS pa,
+         coalesce(upper(trim(saon)), '') AS sa, upper(trim(street)) AS st,
+         transaction, transfer_date, {SALE_DAY_SQL} AS day, price
+  FROM eligible
+), paired AS (
+  SELECT transaction AS first_transaction, day AS first_day, price AS first_price,
+         lead(transaction) OVER w AS second_transaction, lead(day) OVER w AS second_day,
+         lead(price) OVER w AS second_price, lead(1) OVER w AS has_next
+  FROM keyed WINDOW w AS (PARTITION BY pc, pa, sa, st ORDER BY transfer_date, transaction)
+)
+SELECT first_transaction, second_transaction, first_day, second_day, first_price, second_price,
+       CAST(second_day - first_day AS INTEGER) AS days_between
+FROM paired WHERE has_next IS NOT NULL
+"""
+
+DUPLICATE_SALES_REPORT_SQL = f"""
+SELECT {_SALE_COLUMNS}, count(*) AS copies FROM price_paid GROUP BY ALL HAVING count(*) >= 2
+"""
+
+POSTCODE_AREA_STATS_SQL = f"""
+WITH keyed AS (
+  SELECT regexp_replace(upper(postcode), '\\s+', '', 'g') AS pc, price, {SALE_DAY_SQL} AS day FROM price_paid
+)
+SELECT left(pc, length(pc) - 3) AS outward, count(*) AS sales, avg(price) AS mean_price,
+       min(day) AS first_day, max(day) AS last_day
+FROM keyed WHERE pc IS NOT NULL AND length(pc) >= 5 GROUP BY 1
+"""
+
+PRICE_BAND_HISTOGRAM_SQL = """
+SELECT county,
+       CASE WHEN price >= 0 AND price < 100000 THEN '<100k'
+            WHEN price >= 100000 AND price < 250000 THEN '100k-250k'
+            WHEN price >= 250000 AND price < 500000 THEN '250k-500k'
+            WHEN price >= 500000 AND price < 1000000 THEN '500k-1m'
+            WHEN price >= 1000000 THEN '>=1m' END AS band,
+       count(*) AS sales
+FROM price_paid GROUP BY ALL
+"""
+
+COUNTY_NAME_VARIANTS_SQL = """
+WITH per_value AS (
+  SELECT county, count(*) AS rows, upper(regexp_replace(county, '^\\s+|\\s+$', '', 'g')) AS normalized
+  FROM price_paid WHERE county IS NOT NULL GROUP BY county
+)
+SELECT normalized, county, rows FROM per_value
+WHERE normalized IN (SELECT normalized FROM per_value GROUP BY 1 HAVING count(*) >= 2)
+"""
+
+SALES_VOLUME_BY_TYPE_SQL = f"""
+SELECT {SALE_MONTH_SQL} AS month, property_type, newly_built, duration, count(*) AS sales, avg(price) AS mean_price
+FROM price_paid GROUP BY ALL
+"""
+
+NEW_BUILD_SHARE_BY_COUNTY_SQL = f"""
+SELECT county, CAST(year({SALE_DAY_SQL}) AS INTEGER) AS year, count(*) AS sales,
+       count(*) FILTER (WHERE newly_built) AS new_builds,
+       count(*) FILTER (WHERE newly_built) / count(*) AS share
+FROM price_paid WHERE transfer_date IS NOT NULL AND newly_built IS NOT NULL GROUP BY ALL
+"""
+
+PREDICATE_HIT_COUNT_SQL = """
+SELECT count(*) AS total, CAST(coalesce(sum(CASE WHEN newly_built THEN 1 ELSE 0 END), 0) AS BIGINT) AS hits
+FROM price_paid
+"""
+
+SALES_PARTITIONED_EXPORT_SQL = f"""
+SELECT {_SALE_COLUMNS}, {SALE_MONTH_SQL} AS month FROM price_paid
+"""

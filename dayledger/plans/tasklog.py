@@ -32,3 +32,48 @@ def backfill_lag_by_dag(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_task_event_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.daily_failed_names(_log(spark, tables_dir))
+
+
+# Reference SQL (DuckDB dialect) over the tables registered as views.
+
+TASK_EVENT_COUNTS_BY_DAY_SQL = """
+SELECT CAST(dttm AS DATE) AS day, dag_id, event, count(*) AS events FROM task_log GROUP BY ALL
+"""
+
+TASK_FAILURE_RATES_SQL = """
+SELECT dag_id, task_id, count(*) AS finished, count(*) FILTER (WHERE event = 'failed') AS failures,
+       count(*) FILTER (WHERE event = 'failed') / count(*) AS failure_rate
+FROM task_log WHERE task_id IS NOT NULL AND event IN ('success', 'failed') GROUP BY ALL
+"""
+
+TASK_ATTEMPT_DURATIONS_SQL = """
+WITH rows AS (
+  SELECT id, dttm, dag_id, task_id, event, execution_date,
+         lead(event) OVER w AS next_event, lead(dttm) OVER w AS next_dttm
+  FROM task_log
+  WHERE task_id IS NOT NULL AND execution_date IS NOT NULL AND event IN ('running', 'success', 'failed')
+  WINDOW w AS (PARTITION BY dag_id, task_id, execution_date ORDER BY dttm, id)
+)
+SELECT id AS start_id, dag_id, task_id, execution_date, dttm AS started, next_dttm AS ended,
+       next_event AS outcome, CAST(floor(date_diff('microsecond', dttm, next_dttm) / 1000000) AS BIGINT) AS seconds
+FROM rows WHERE event = 'running' AND next_event IN ('success', 'failed')
+"""
+
+BACKFILL_LAG_BY_DAG_SQL = """
+SELECT dag_id, count(*) AS events,
+       count(*) FILTER (WHERE epoch_us(dttm) - epoch_us(execution_date) > 2 * 86400000000) AS late,
+       CAST(floor(max(epoch_us(dttm) - epoch_us(execution_date)) / 86400000000) AS BIGINT) AS max_lag_days
+FROM task_log WHERE execution_date IS NOT NULL GROUP BY dag_id
+"""
+
+DAILY_TASK_EVENT_NAMES_SQL = """
+SELECT CAST(dttm AS DATE) AS day, count(*) AS n,
+       string_agg(CASE WHEN task_id IS NULL THEN dag_id ELSE dag_id || '.' || task_id END, ' & ' ORDER BY id) AS names
+FROM task_log WHERE event = 'failed' GROUP BY 1
+"""
+
+TASK_LOG_EVENT_STREAM_SQL = """
+SELECT date_trunc('hour', dttm) AS window_start, event, count(*) AS events FROM task_log GROUP BY ALL
+"""
+
+TASK_LOG_COPY_SQL = "SELECT id, dttm, dag_id, task_id, event, execution_date, owner, extra FROM task_log"
