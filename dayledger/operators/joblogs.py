@@ -73,6 +73,35 @@ def poll_summary(polls: DataFrame) -> DataFrame:
     )
 
 
+def stop_polls(summary: DataFrame) -> DataFrame:
+    """Per run: the poll where tracking stops (NULL if it never stops) and
+    the last recorded poll.
+
+    Found by aggregation, not by scanning polls in order: the carried state
+    first becomes terminal exactly at the first poll that reports a
+    terminal state, and the failure limit is reached at the 11th failed
+    poll. ``row_number() <= 11`` lets Spark keep at most 11 failed polls
+    per run in each partition before the shuffle.
+    """
+    per_run = summary.groupBy("run_id").agg(
+        F.min(F.when(L.is_terminal(F.col("poll_state")), F.col("poll_no"))).alias("first_terminal"),
+        F.max("poll_no").alias("last_poll"),
+    )
+    order = Window.partitionBy("run_id").orderBy("poll_no")
+    nth_failed = (
+        summary.where(F.col("failed") == 1)
+        .withColumn("_k", F.row_number().over(order))
+        .where(F.col("_k") <= L.MAX_FAILED_POLLS)
+        .groupBy("run_id")
+        .agg(F.count(F.lit(1)).alias("_n"), F.max("poll_no").alias("_at"))
+        .where(F.col("_n") == L.MAX_FAILED_POLLS)
+        .select("run_id", F.col("_at").alias("limit_poll"))
+    )
+    return per_run.join(nth_failed, "run_id", "left").select(
+        "run_id", F.least("first_terminal", "limit_poll").alias("stop_poll"), "last_poll"
+    )
+
+
 def poll_state_timeline(polls: DataFrame) -> DataFrame:
     """Per run and poll: the state carried forward from SUBMITTED and the
     running count of failed polls, up to and including the poll where
@@ -88,19 +117,16 @@ def timeline_from_summary(summary: DataFrame) -> DataFrame:
         "poll_no",
         [("carried", "last", "poll_state"), ("failed_polls", "sum", "failed")],
     )
-    timeline = running.select(
+    stops = stop_polls(summary).select("run_id", "stop_poll")
+    cut = running.join(stops, "run_id", "left").where(
+        F.col("stop_poll").isNull() | (F.col("poll_no") <= F.col("stop_poll"))
+    )
+    return cut.select(
         "run_id",
         "poll_no",
         F.coalesce("carried", F.lit(L.INITIAL_STATE)).alias("state"),
         F.col("failed_polls").cast("int").alias("failed_polls"),
     )
-    stops = timeline.where(
-        L.is_terminal(F.col("state")) | (F.col("failed_polls") >= L.MAX_FAILED_POLLS)
-    ).groupBy("run_id").agg(F.min("poll_no").alias("stop_poll"))
-    cut = timeline.join(stops, "run_id", "left").where(
-        F.col("stop_poll").isNull() | (F.col("poll_no") <= F.col("stop_poll"))
-    )
-    return cut.select("run_id", "poll_no", "state", "failed_polls")
 
 
 def tracking_result(polls: DataFrame) -> DataFrame:
@@ -109,10 +135,15 @@ def tracking_result(polls: DataFrame) -> DataFrame:
 
 
 def tracking_from_summary(summary: DataFrame) -> DataFrame:
-    timeline = timeline_from_summary(summary)
-    return timeline.groupBy("run_id").agg(
-        F.max_by(F.struct("state", "failed_polls"), "poll_no").alias("end")
-    ).select("run_id", F.col("end.state").alias("end_state"), F.col("end.failed_polls").alias("end_failed"))
+    """State and failed-poll count at the poll where tracking ended (the
+    stop poll, or the last recorded poll): one aggregate over the polls up
+    to that point."""
+    ends = stop_polls(summary).select("run_id", F.coalesce("stop_poll", "last_poll").alias("end_poll"))
+    upto = summary.join(ends, "run_id").where(F.col("poll_no") <= F.col("end_poll"))
+    return upto.groupBy("run_id").agg(
+        F.coalesce(last_by(F.col("poll_state"), F.col("poll_no")), F.lit(L.INITIAL_STATE)).alias("end_state"),
+        F.sum("failed").cast("int").alias("end_failed"),
+    )
 
 
 def verdict(mode: Column, return_code: Column, exit_code: Column, driver_id: Column,
@@ -168,8 +199,17 @@ OUTCOME_COLUMNS = [
 ]
 
 
-def job_run_outcomes(runs: DataFrame, lines: DataFrame, polls: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    out = outcomes_from(runs, line_ids(lines), tracking_result(polls))
+def job_run_outcomes(
+    runs: DataFrame,
+    lines: DataFrame,
+    polls: DataFrame | None = None,
+    keep: list[str] | None = None,
+    summary: DataFrame | None = None,
+) -> DataFrame:
+    """Outcome rows; pass ``summary`` (per-poll summaries) instead of raw
+    ``polls`` when they are already computed."""
+    polled = summary if summary is not None else poll_summary(polls)
+    out = outcomes_from(runs, line_ids(lines), tracking_from_summary(polled))
     return out.select(*OUTCOME_COLUMNS, *(keep or []))
 
 
@@ -179,14 +219,15 @@ def run_verdict_by_day(outcomes: DataFrame) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("runs"))
 
 
-def poll_failure_stats(polls: DataFrame) -> DataFrame:
+def poll_failure_stats(polls: DataFrame, summary: DataFrame | None = None) -> DataFrame:
     """Per run: recorded polls, failed polls and the longest run of failed
     polls in poll_no order (gaps in poll_no do not break a run).
 
     A failed poll belongs to the streak that starts after the latest
     non-failed poll before it, found with a running maximum.
     """
-    summary = poll_summary(polls).select(
+    polled = summary if summary is not None else poll_summary(polls)
+    summary = polled.select(
         "run_id", "poll_no", "failed", F.when(F.col("failed") == 0, F.col("poll_no")).alias("ok_poll")
     )
     running = running_aggregates(summary, ["run_id"], "poll_no", [("last_ok", "max", "ok_poll")])

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from dayledger.operators import joblogs as ops
-from dayledger.session import use_utc
+from dayledger.session import materialize, use_utc
 from dayledger.sources.tables import load
 
 
@@ -18,10 +18,15 @@ def _tables(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame,
     )
 
 
+def _poll_summary(polls: DataFrame) -> DataFrame:
+    """Per-poll summaries, computed once: every later step reads them."""
+    return materialize(ops.poll_summary(polls))
+
+
 def job_run_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One outcome row per submission: mode, ids, exit code, driver state, verdict."""
     runs, lines, polls = _tables(spark, tables_dir)
-    return ops.job_run_outcomes(runs, lines, polls)
+    return ops.job_run_outcomes(runs, lines, summary=_poll_summary(polls))
 
 
 def run_mode_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -41,17 +46,18 @@ def driver_state_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def poll_state_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
     _, _, polls = _tables(spark, tables_dir)
-    return ops.poll_state_timeline(polls)
+    return ops.timeline_from_summary(_poll_summary(polls))
 
 
 def poll_failure_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     _, _, polls = _tables(spark, tables_dir)
-    return ops.poll_failure_stats(polls)
+    return ops.poll_failure_stats(polls, summary=_poll_summary(polls))
 
 
 def run_verdict_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     runs, lines, polls = _tables(spark, tables_dir)
-    return ops.run_verdict_by_day(ops.job_run_outcomes(runs, lines, polls, keep=["submitted_at"]))
+    outcomes = ops.job_run_outcomes(runs, lines, keep=["submitted_at"], summary=_poll_summary(polls))
+    return ops.run_verdict_by_day(outcomes)
 
 
 def exit_code_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -66,7 +72,8 @@ def runs_without_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def failed_runs_last_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     runs, lines, polls = _tables(spark, tables_dir)
-    return ops.failed_runs_last_lines(ops.job_run_outcomes(runs, lines, polls), lines)
+    outcomes = ops.job_run_outcomes(runs, lines, summary=_poll_summary(polls))
+    return ops.failed_runs_last_lines(outcomes, lines)
 
 
 # Reference SQL (DuckDB dialect) over the tables registered as views.

@@ -53,3 +53,15 @@ def shared_dir(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, name: str) -> str:
     """A fresh folder path under the shared folder for one run of one job."""
     return f"{shared_dir(spark)}/dayledger/{name}/{uuid.uuid4().hex}"
+
+
+def materialize(df):
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint in
+    the shared checkpoint folder.
+
+    Used for intermediates read several times by one job: Spark does not
+    always reuse identical shuffles, and a checkpoint on shared storage also
+    survives the loss of the executors that computed it.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
