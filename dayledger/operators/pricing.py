@@ -226,7 +226,7 @@ def sales_without_rate(sales: DataFrame, rate_docs: DataFrame, currency: str = "
     per_day = sales.groupBy(epoch_to_date("transfer_date").alias("sale_day")).agg(
         F.count(F.lit(1)).alias("sales")
     )
-    joined = per_day.join(F.broadcast(status), per_day["sale_day"] == status["date"], "left")
+    joined = per_day.join(status, per_day["sale_day"] == status["date"], "left")
     reason = F.when(F.col("date").isNull(), "no_document").when(
         F.col("usable") == 0, "no_rate"
     )

@@ -40,9 +40,15 @@ def parquet_overwrite(df: DataFrame, path: str, compression: str | None = None)
 
 def parquet_partition_overwrite(df: DataFrame, path: str, partition_cols: list[str]) -> None:
     """Write Parquet partitioned by ``partition_cols``, replacing only the
-    partitions present in ``df`` and leaving all other partitions untouched."""
+    partitions present in ``df`` and leaving all other partitions untouched.
+
+    The rebalance hint lets adaptive execution size the write tasks: small
+    partitions are merged, and a partition value holding a large share of
+    the rows is split over several tasks (several files in its folder)
+    instead of landing in one task.
+    """
     (
-        df.repartition(*partition_cols)
+        df.hint("rebalance", *partition_cols)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_cols)

@@ -26,13 +26,17 @@ def land_documents(responses: DataFrame, root: str) -> None:
     """Store ``body`` of each (feed, ds) row as that day's document.
 
     At most one row per (feed, ds) is expected; rows are hash-partitioned on
-    the day so one task writes each day's single file.
+    the day so one task writes each day's single file. The work here is
+    one file per day, not bytes, so the number of write tasks is set to the
+    cluster's parallelism rather than left to byte-based coalescing (which
+    would give every file to a single task).
     """
     docs = responses.select(
         F.col("body").alias("value"), "feed", F.col("ds").cast("string").alias("ds")
     )
+    tasks = max(1, responses.sparkSession.sparkContext.defaultParallelism)
     (
-        docs.repartition("feed", "ds")
+        docs.repartition(tasks, "feed", "ds")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("feed", "ds")
