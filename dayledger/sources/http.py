@@ -30,7 +30,9 @@ def http_fetch(parallelism: int = 8, timeout: float = 60.0):
 
         try:
             with urllib.request.urlopen(url, timeout=timeout) as resp:
-                return resp.status, resp.read().decode("utf-8", errors="replace")
+                # Non-HTTP URLs (file://) carry no status; a successful read is a 200.
+                status = getattr(resp, "status", None) or 200
+                return status, resp.read().decode("utf-8", errors="replace")
         except urllib.error.HTTPError as err:
             return err.code, err.read().decode("utf-8", errors="replace")
         except (urllib.error.URLError, TimeoutError, OSError) as err:

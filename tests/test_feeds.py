@@ -145,3 +145,22 @@ def test_day_ranges(spark):
     assert [(str(r["ds"]), str(r["tomorrow_ds"])) for r in windows][-2:] == [
         ("2024-02-29", "2024-03-01"), ("2024-03-01", "2024-03-02")
     ]
+
+
+def test_backfill_with_url_fetch(spark, scratch):
+    from dayledger.sources.http import http_fetch
+
+    served = os.path.join(scratch, "served")
+    os.makedirs(served)
+    # Made-up feed responses stored as files and fetched by file:// URL.
+    for ds, body in [("2024-03-01", '{"launches": [{"name": "A"}, {"name": "B"}]}'), ("2024-03-02", "<html>")]:
+        with open(os.path.join(served, f"{ds}.json"), "w") as f:
+            f.write(body)
+    root = os.path.join(scratch, "feed")
+    feeds_df = spark.createDataFrame([("f",)], "feed string")
+    template = "file://" + served + "/{ds}.json"
+    out = feeds.feed_backfill(spark, feeds_df, "2024-03-01", "2024-03-04", root, http_fetch(parallelism=2), template)
+    rows = {str(r["ds"]): (r["status"], r["names"]) for r in out.collect()}
+    assert rows == {"2024-03-01": ("ok", "A & B"), "2024-03-02": ("invalid", None), "2024-03-03": ("missing", None)}
+    codes = {str(r["ds"]): r["http_status"] for r in spark.read.parquet(os.path.join(root, "_requests", "*", "responses")).collect()}
+    assert codes["2024-03-01"] == 200 and codes["2024-03-03"] == 599
