@@ -45,9 +45,8 @@ def feed_days(feeds: DataFrame, start: str, end: str) -> DataFrame:
     """
     n = max((date.fromisoformat(end) - date.fromisoformat(start)).days, 0)
     if n == 0:
-        return feeds.select("feed", F.lit(None).cast("date").alias("ds")).where(F.lit(False)).withColumn(
-            "tomorrow_ds", F.col("ds")
-        )
+        empty = F.lit(None).cast("date")
+        return feeds.select("feed", empty.alias("ds"), empty.alias("tomorrow_ds")).limit(0)
     days = F.sequence(F.lit(start).cast("date"), F.date_sub(F.lit(end).cast("date"), 1))
     return feeds.select("feed", F.explode(days).alias("ds")).select(
         "feed", "ds", F.date_add("ds", 1).alias("tomorrow_ds")

@@ -38,7 +38,6 @@ def http_fetch(parallelism: int = 8, timeout: float = 60.0):
         except (urllib.error.URLError, TimeoutError, OSError) as err:
             return 599, str(err)
 
-
     def fetch_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         import zlib
 
