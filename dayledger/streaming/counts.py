@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from dayledger.session import use_utc
 from dayledger.sources.schemas import SALES, TASK_LOG
-from dayledger.streaming.runner import overwrite_batch, read_stream, run_available
+from dayledger.streaming.runner import overwrite_batch, read_stream, run_available, use_rocksdb_state
 
 
 def daily_sales_counts(sales: DataFrame, delay: str) -> DataFrame:
@@ -31,6 +31,7 @@ def run_daily_sales_counts(
     spark: SparkSession, source: str, output: str, checkpoint: str, delay: str = "7 days", max_files: int | None = 1
 ) -> str:
     use_utc(spark)
+    use_rocksdb_state(spark)
     counts = daily_sales_counts(read_stream(spark, source, SALES, max_files=max_files), delay)
     writer = counts.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
     run_available(writer.option("path", output))
@@ -46,6 +47,7 @@ def run_hourly_event_counts(
     spark: SparkSession, source: str, output: str, checkpoint: str, max_files: int | None = None
 ) -> str:
     use_utc(spark)
+    use_rocksdb_state(spark)
     counts = hourly_event_counts(read_stream(spark, source, TASK_LOG, max_files=max_files))
     writer = counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
     run_available(writer.foreachBatch(overwrite_batch(output)))

@@ -17,7 +17,7 @@ from dayledger.functions import joblogs as L
 from dayledger.operators import joblogs as ops
 from dayledger.session import use_utc
 from dayledger.sources.schemas import STATUS_POLLS, SUBMIT_LINES
-from dayledger.streaming.runner import read_stream, run_available
+from dayledger.streaming.runner import read_stream, run_available, use_rocksdb_state
 
 SUBMIT_KEY = -1
 
@@ -66,6 +66,7 @@ def run_outcomes_stream(
     max_files: int | None = None,
 ) -> str:
     use_utc(spark)
+    use_rocksdb_state(spark)
     lines = read_stream(spark, lines_source, SUBMIT_LINES, max_files=max_files)
     polls = read_stream(spark, polls_source, STATUS_POLLS, max_files=max_files)
     summaries = summarize(line_events(lines, polls))

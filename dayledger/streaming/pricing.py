@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dayledger.operators import pricing
 from dayledger.session import use_utc
 from dayledger.sources.schemas import SALES
-from dayledger.streaming.runner import overwrite_batch, read_stream, run_available
+from dayledger.streaming.runner import overwrite_batch, read_stream, run_available, use_rocksdb_state
 
 
 def run_price_statistics_stream(
@@ -27,6 +27,7 @@ def run_price_statistics_stream(
     max_files: int | None = None,
 ) -> str:
     use_utc(spark)
+    use_rocksdb_state(spark)
     side = pricing.prepare_rates(rate_docs, [currency])
     sales = read_stream(spark, sales_source, SALES, max_files=max_files)
     pairs = pricing.priced_pairs(sales, side)

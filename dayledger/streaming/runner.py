@@ -6,6 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
+
+
+def use_rocksdb_state(spark) -> None:
+    """Keep streaming state in RocksDB (off-heap, incremental checkpoints)
+    unless the session already names a state store. The choice is recorded
+    in each query's checkpoint, so restarts keep using the same store."""
+    current = spark.conf.get(STATE_STORE_KEY, None)
+    if current is None or current.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(STATE_STORE_KEY, ROCKSDB_PROVIDER)
+
+
 def run_available(writer, timeout_s: float | None = None) -> StreamingQuery:
     """Start a configured ``DataStreamWriter`` with ``availableNow`` and wait."""
     query = writer.trigger(availableNow=True).start()
