@@ -30,47 +30,56 @@ def job_run_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_mode_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which log patterns apply to each submission."""
     runs, _, _ = _tables(spark, tables_dir)
     return ops.run_mode_labels(runs)
 
 
 def run_log_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Application id, driver pod, exit code and driver id found in each run's output."""
     runs, lines, _ = _tables(spark, tables_dir)
     return ops.run_log_ids(runs, lines)
 
 
 def driver_state_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The driver state parsed out of every status-poll line that reports one."""
     _, _, polls = _tables(spark, tables_dir)
     return ops.driver_state_lines(polls)
 
 
 def poll_state_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run and poll, the state carried forward and failed polls so far, up to where tracking stops."""
     _, _, polls = _tables(spark, tables_dir)
     return ops.timeline_from_summary(_poll_summary(polls))
 
 
 def poll_failure_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run, recorded and failed polls and the longest run of failed polls."""
     _, _, polls = _tables(spark, tables_dir)
     return ops.poll_failure_stats(polls, summary=_poll_summary(polls))
 
 
 def run_verdict_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs per submission day, mode and verdict."""
     runs, lines, polls = _tables(spark, tables_dir)
     outcomes = ops.job_run_outcomes(runs, lines, keep=["submitted_at"], summary=_poll_summary(polls))
     return ops.run_verdict_by_day(outcomes)
 
 
 def exit_code_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Kubernetes runs per logged exit code, never-logged included."""
     runs, lines, _ = _tables(spark, tables_dir)
     return ops.exit_code_distribution(runs, lines)
 
 
 def runs_without_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs with no submit output, or tracked standalone runs with no polls."""
     runs, lines, polls = _tables(spark, tables_dir)
     return ops.runs_without_logs(runs, lines, polls)
 
 
 def failed_runs_last_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The last three submit-output lines of every failed run."""
     runs, lines, polls = _tables(spark, tables_dir)
     outcomes = ops.job_run_outcomes(runs, lines, summary=_poll_summary(polls))
     return ops.failed_runs_last_lines(outcomes, lines)

@@ -110,7 +110,7 @@ def price_statistics_multi_currency(
     target = work_path(spark, "price_statistics_multi_currency")
     stats = pricing.price_statistics(sales, docs, list(currencies))
     pricing.sort_statistics(stats).write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    return pricing.sort_statistics(spark.read.parquet(target))
 
 
 def price_statistics_daily_partitions(
@@ -130,21 +130,25 @@ def price_statistics_daily_partitions(
 def conversion_rate_view(
     spark: SparkSession, tables_dir: str, currency: str = "EUR", rate_date: str | None = None
 ) -> DataFrame:
+    """One row per rate document: base, document day and its rate in one currency."""
     _, docs = _inputs(spark, tables_dir)
     return pricing.conversion_rates(docs, currency, rate_date)
 
 
 def flat_rate_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per document, rate day and currency, NULL rates kept."""
     _, docs = _inputs(spark, tables_dir)
     return pricing.flat_rate_table(docs)
 
 
 def monthly_price_statistics(spark: SparkSession, tables_dir: str, currency: str = "EUR") -> DataFrame:
+    """Mean converted price and priced-sale count per calendar month and county."""
     sales, docs = _inputs(spark, tables_dir)
     return pricing.monthly_statistics(sales, docs, currency)
 
 
 def price_statistics_rollup(spark: SparkSession, tables_dir: str, currency: str = "EUR") -> DataFrame:
+    """Mean converted price by city, with district, county and overall subtotals."""
     sales, docs = _inputs(spark, tables_dir)
     return pricing.statistics_rollup(sales, docs, currency)
 
@@ -156,21 +160,25 @@ def rate_coverage_gaps(
     start: str = "2023-01-01",
     end: str = "2025-01-01",
 ) -> DataFrame:
+    """Days of a range with no rate document, or none holding a usable rate."""
     _, docs = _inputs(spark, tables_dir)
     return pricing.rate_coverage_gaps(docs, start, end, currency)
 
 
 def conflicting_rate_documents(spark: SparkSession, tables_dir: str, currency: str = "EUR") -> DataFrame:
+    """Days held by several rate documents, with the spread of their rates."""
     _, docs = _inputs(spark, tables_dir)
     return pricing.conflicting_documents(docs, currency)
 
 
 def sales_without_rate(spark: SparkSession, tables_dir: str, currency: str = "EUR") -> DataFrame:
+    """Per sale day, the sales that pricing drops or cannot price."""
     sales, docs = _inputs(spark, tables_dir)
     return pricing.sales_without_rate(sales, docs, currency)
 
 
 def rate_daily_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily mean rate per currency and its change from the previous rated day."""
     _, docs = _inputs(spark, tables_dir)
     return pricing.rate_daily_change(docs)
 

@@ -20,58 +20,72 @@ def _sales(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def median_price_by_district(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact median, minimum and maximum price per county and district."""
     return ops.median_price_by_district(_sales(spark, tables_dir))
 
 
 def top_districts_by_mean_price(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five districts with the highest mean price in each county."""
     return ops.top_districts_by_mean_price(_sales(spark, tables_dir))
 
 
 def rolling_mean_price_by_district(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Thirty-day trailing sale count and mean price per district and day."""
     return ops.rolling_mean_price_by_district(_sales(spark, tables_dir))
 
 
 def month_over_month_price_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly mean price per county and its change from the previous calendar month."""
     return ops.month_over_month_price_change(_sales(spark, tables_dir))
 
 
 def repeat_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Consecutive sales of the same property with their prices and the days between."""
     return ops.repeat_sales(_sales(spark, tables_dir))
 
 
 def duplicate_sales_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sale records delivered more than once, identical in all 16 fields, with their copy count."""
     return ops.duplicate_sales_report(_sales(spark, tables_dir))
 
 
 def postcode_area_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales, mean price and first and last sale day per postcode outward code."""
     return ops.postcode_area_stats(_sales(spark, tables_dir))
 
 
 def price_band_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales per county and price band."""
     return ops.price_band_histogram(_sales(spark, tables_dir))
 
 
 def county_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """County spellings that differ only by case or surrounding white space."""
     return ops.county_name_variants(_sales(spark, tables_dir))
 
 
 def sales_volume_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly sales and mean price by property type, new-build flag and tenure."""
     return ops.sales_volume_by_type(_sales(spark, tables_dir))
 
 
 def new_build_share_by_county(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of new-build sales per county and year."""
     return ops.new_build_share_by_county(_sales(spark, tables_dir))
 
 
 def distinct_postcodes_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct postcodes per county (HyperLogLog++, about 1% error)."""
     return ops.distinct_postcodes_approx(_sales(spark, tables_dir))
 
 
 def price_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate price quartiles per county from mergeable quantile sketches."""
     return ops.price_quantiles_approx(_sales(spark, tables_dir))
 
 
 def top_streets_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty streets with the most sales, with their counts."""
     return ops.top_streets(_sales(spark, tables_dir))
 
 
@@ -81,18 +95,22 @@ def _keyed_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sampled_mean_price_by_county(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean price per county estimated from a repeatable 5% row sample."""
     return ops.sampled_mean_price_by_county(_keyed_sales(spark, tables_dir), 0.05, 42)
 
 
 def sampled_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of new-build sales estimated from a repeatable 25% row sample."""
     return ops.sampled_share(_keyed_sales(spark, tables_dir), F.col("newly_built"), 0.25, 42, 1.0)
 
 
 def repeatable_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All rows of a repeatable 10% sample of transactions."""
     return ops.repeatable_sample(_sales(spark, tables_dir), 0.1, 42)
 
 
 def predicate_hit_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row count and number of new-build rows over the whole table."""
     return ops.predicate_hit_count(_sales(spark, tables_dir), F.col("newly_built"))
 
 
@@ -119,6 +137,7 @@ def read_sales_by_month(spark: SparkSession, target: str) -> DataFrame:
 
 
 def sales_partitioned_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales written partitioned by sale month and read back."""
     target = work_path(spark, "sales_partitioned_export")
     export_sales_by_month(_sales(spark, tables_dir), target)
     return read_sales_by_month(spark, target)

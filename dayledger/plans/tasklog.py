@@ -15,22 +15,27 @@ def _log(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def task_event_counts_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log events per day, DAG and event type."""
     return ops.event_counts_by_day(_log(spark, tables_dir))
 
 
 def task_failure_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Finished attempts, failures and failure rate per DAG task."""
     return ops.failure_rates(_log(spark, tables_dir))
 
 
 def task_attempt_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each task attempt that ends, with start, end, outcome and duration."""
     return ops.attempt_durations(_log(spark, tables_dir))
 
 
 def backfill_lag_by_dag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per DAG, events, late events (over two days) and the largest lag in days."""
     return ops.backfill_lag(_log(spark, tables_dir))
 
 
 def daily_task_event_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day, failed task events and the failed tasks in log order."""
     return ops.daily_failed_names(_log(spark, tables_dir))
 
 
