@@ -2,8 +2,10 @@
 expressions (no Python per row).
 
 ``try_parse_json`` accepts a value followed by trailing text, so
-:func:`single_json` parses the text wrapped in brackets and requires exactly
-one element, and requires the text to end the way that element's kind ends.
+:func:`single_json` parses the text wrapped in brackets, requires exactly
+one element, and requires the text to end the way that element's kind
+ends. Kinds are read from the first character of the text (or of a value's
+JSON form), which costs far less than deriving a full variant schema.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from pyspark.sql import functions as F
 # White space stripped around a line or document before it is judged.
 _EDGE_SPACE = r"^\s+|\s+$"
 
-INTEGER_KINDS = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
+KINDS = ["object", "array", "string", "boolean", "null", "number"]
 
 
 def strip_space(text: Column) -> Column:
@@ -22,22 +24,38 @@ def strip_space(text: Column) -> Column:
     return F.regexp_replace(text, _EDGE_SPACE, "")
 
 
-def kind(v: Column) -> Column:
-    """Type name of a variant: OBJECT<...>, ARRAY<...>, STRING, BIGINT,
-    DECIMAL(p,s), DOUBLE, BOOLEAN, VOID (JSON null); NULL when absent."""
-    return F.schema_of_variant(v)
+def _kind_of_first(first: Column) -> Column:
+    return (
+        F.when(first == "{", "object")
+        .when(first == "[", "array")
+        .when(first == '"', "string")
+        .when(first.isin("t", "f"), "boolean")
+        .when(first == "n", "null")
+        .otherwise("number")
+    )
 
 
-def is_object(v: Column) -> Column:
-    return F.coalesce(kind(v).startswith("OBJECT"), F.lit(False))
+def text_kind(stripped: Column) -> Column:
+    """Kind of the JSON value held by stripped text that parses."""
+    return _kind_of_first(F.substring(stripped, 1, 1))
 
 
-def is_array(v: Column) -> Column:
-    return F.coalesce(kind(v).startswith("ARRAY"), F.lit(False))
+# Leading letters of a variant's type name, and the kind they denote.
+_TYPE_PREFIX_KINDS = {"OB": "object", "AR": "array", "ST": "string", "BO": "boolean", "VO": "null"}
 
 
-def is_number(k: Column) -> Column:
-    return k.isin(*INTEGER_KINDS, "DOUBLE", "FLOAT") | k.startswith("DECIMAL")
+def kind(v: Column) -> Column:
+    """Kind of a variant value (object, array, string, boolean, null,
+    number); NULL when the value is absent. Meant for scalar-sized values:
+    the type name of an object or array covers all of its contents.
+
+    The type name is computed once and mapped with one lookup, since lambda
+    bodies (where this is mostly used) are evaluated without common
+    subexpression elimination.
+    """
+    prefixes = F.create_map(*[F.lit(x) for kv in _TYPE_PREFIX_KINDS.items() for x in kv])
+    prefix = F.substring(F.schema_of_variant(v), 1, 2)
+    return F.when(v.isNotNull(), F.coalesce(F.try_element_at(prefixes, prefix), F.lit("number")))
 
 
 def field(v: Column, name: str) -> Column:
@@ -52,15 +70,19 @@ def single_json(stripped: Column) -> Column:
     several values, trailing text).
     """
     wrapped = F.try_parse_json(F.concat(F.lit("["), stripped, F.lit("]")))
-    items = F.try_variant_get(wrapped, "$", "array<variant>")
-    value = F.try_element_at(items, F.lit(1))
-    k = kind(value)
-    last = F.substring(stripped, -1, 1)
+    only = F.try_variant_get(wrapped, "$[0]", "variant")
+    second = F.try_variant_get(wrapped, "$[1]", "variant")
+    first, last = F.substring(stripped, 1, 1), F.substring(stripped, -1, 1)
     ends_right = (
-        F.when(k.startswith("OBJECT"), last == "}")
-        .when(k.startswith("ARRAY"), last == "]")
-        .when(k == "STRING", last == '"')
-        .when(k.isin("BOOLEAN", "VOID"), last.isin("e", "l"))
+        F.when(first == "{", last == "}")
+        .when(first == "[", last == "]")
+        .when(first == '"', last == '"')
+        .when(first.isin("t", "f", "n"), last.isin("e", "l"))
         .otherwise(last.rlike("[0-9]"))
     )
-    return F.when((F.size(items) == 1) & ends_right, value)
+    return F.when(second.isNull() & ends_right, only)
+
+
+def single_object(stripped: Column) -> Column:
+    """The one JSON object held by stripped text, else NULL."""
+    return F.when(F.substring(stripped, 1, 1) == "{", single_json(stripped))

@@ -32,24 +32,23 @@ def _number_text(line: Column, name: str) -> Column:
 
 def _verdict(key: Column, value: Column) -> Column:
     """0 when a field's value is acceptable, 1 for a wrong type, 2 for an
-    unknown field."""
+    unknown field (checked first, so an unknown field's value is never
+    examined)."""
     k = J.kind(value)
-    numeric_ok = (J.is_number(k) | (k == "STRING")) & F.try_variant_get(
-        value, "$", NUMERIC_TYPE
-    ).isNotNull()
-    fine = k == "VOID"
+    numeric_ok = k.isin("number", "string") & F.try_variant_get(value, "$", NUMERIC_TYPE).isNotNull()
+    fine = k == "null"
     return (
-        F.when(key.isin(*schemas.NUMERIC_SALE_FIELDS), F.when(fine | numeric_ok, 0).otherwise(1))
-        .when(key.isin(*schemas.BOOLEAN_SALE_FIELDS), F.when(fine | (k == "BOOLEAN"), 0).otherwise(1))
-        .when(key.isin(*schemas.STRING_SALE_FIELDS), F.when(fine | (k == "STRING") | J.is_number(k), 0).otherwise(1))
-        .otherwise(2)
+        F.when(~key.isin(*schemas.SALE_FIELDS), 2)
+        .when(key.isin(*schemas.NUMERIC_SALE_FIELDS), F.when(fine | numeric_ok, 0).otherwise(1))
+        .when(key.isin(*schemas.BOOLEAN_SALE_FIELDS), F.when(fine | (k == "boolean"), 0).otherwise(1))
+        .otherwise(F.when(fine | k.isin("string", "number"), 0).otherwise(1))
     )
 
 
 def field_values(text: Column) -> Column:
     """The top-level fields of stripped text as map<string, variant>; NULL
     unless the text is exactly one JSON object."""
-    return F.try_variant_get(J.single_json(text), "$", "map<string,variant>")
+    return F.try_variant_get(J.single_object(text), "$", "map<string,variant>")
 
 
 def reason_of(text: Column) -> Column:
@@ -58,13 +57,13 @@ def reason_of(text: Column) -> Column:
     One expression that parses the text once: optimizer rewrites such as
     filter pushdown may copy it, but never multiply the parsing per field.
     """
-    fields = field_values(text)
-    worst = F.array_max(F.map_values(F.transform_values(fields, _verdict)))
-    return (
-        F.when(fields.isNull(), "malformed")
-        .when(worst == 2, "unknown_field")
-        .when(worst == 1, "wrong_type")
+    verdicts = F.map_values(F.transform_values(field_values(text), _verdict))
+    # 0 for an accepted line (also an empty object), 3 when there is no object.
+    score = F.coalesce(F.array_max(F.concat(F.array(F.lit(0)), verdicts)), F.lit(3))
+    reasons = F.create_map(
+        F.lit(1), F.lit("wrong_type"), F.lit(2), F.lit("unknown_field"), F.lit(3), F.lit("malformed")
     )
+    return F.try_element_at(reasons, score)
 
 
 def judge_lines(lines: DataFrame, line: str = "line") -> DataFrame:
@@ -75,20 +74,22 @@ def judge_lines(lines: DataFrame, line: str = "line") -> DataFrame:
 
 
 def accepted_records(judged: DataFrame) -> DataFrame:
-    """The typed 16 columns of the accepted lines."""
+    """The typed 16 columns of the accepted lines.
+
+    A string field given as a JSON number keeps the number's text, read
+    straight after its key in the line: in an accepted line every value is
+    a scalar and quotes inside strings are escaped, so the key pattern can
+    only match the key itself.
+    """
     ok = judged.where(F.col("reason").isNull())
-    kinds = F.transform_values(field_values(F.col("_text")), lambda k, v: J.kind(v))
     decoded = ok.select(
-        "_text",
-        F.from_json("_text", schemas.TYPED_SALES, {"mode": "PERMISSIVE"}).alias("record"),
-        kinds.alias("_kinds"),
+        "_text", F.from_json("_text", schemas.TYPED_SALES, {"mode": "PERMISSIVE"}).alias("record")
     )
     cols = []
     for f in schemas.TYPED_SALES.fields:
         value = F.col(f"record.{f.name}")
         if f.name in schemas.STRING_SALE_FIELDS:
-            number = J.is_number(F.try_element_at(F.col("_kinds"), F.lit(f.name)))
-            value = F.when(number, _number_text(F.col("_text"), f.name)).otherwise(value)
+            value = F.coalesce(_number_text(F.col("_text"), f.name), value)
         cols.append(value.cast(f.dataType).alias(f.name))
     return decoded.select(*cols)
 

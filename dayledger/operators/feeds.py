@@ -70,14 +70,15 @@ def current_landings(landings: DataFrame) -> DataFrame:
 
 
 def launches_of(body: Column) -> Column:
-    """The ``launches`` elements of a valid document as array<variant>, else NULL."""
-    doc = J.single_json(J.strip_space(body))
+    """The ``launches`` elements of a valid document as array<variant>, else NULL.
+
+    ``$.name`` of an element that is not an object is absent, so checking
+    that every element has a string name also checks they are objects.
+    """
+    doc = J.single_object(J.strip_space(body))
     items = F.try_variant_get(J.field(doc, "launches"), "$", "array<variant>")
-    each_named = F.forall(
-        items,
-        lambda x: J.is_object(x) & F.coalesce(J.kind(J.field(x, "name")) == "STRING", F.lit(False)),
-    )
-    return F.when(J.is_object(doc) & items.isNotNull() & each_named, items)
+    each_named = F.forall(items, lambda x: F.coalesce(J.kind(J.field(x, "name")) == "string", F.lit(False)))
+    return F.when(items.isNotNull() & each_named, items)
 
 
 def judge(docs: DataFrame, body: str = "body", ds: str = "ds", location: Column | None = None) -> DataFrame:
@@ -116,10 +117,9 @@ def launch_items(current: DataFrame) -> DataFrame:
     """One row per launch of each valid current document, in array order."""
     items = current.select("feed", string_to_date("ds").alias("ds"), launches_of(F.col("body")).alias("items"))
     exploded = items.select("feed", "ds", F.posexplode("items").alias("pos0", "item"))
-    launch_id = F.when(
-        J.kind(J.field(F.col("item"), "id")).isin(*J.INTEGER_KINDS),
-        F.try_variant_get("item", "$.id", "bigint"),
-    )
+    raw_id = J.field(F.col("item"), "id")
+    integral = F.to_json(raw_id).rlike("^-?[0-9]+$")
+    launch_id = F.when(integral, F.try_variant_get(raw_id, "$", "bigint"))
     return exploded.select(
         "feed",
         "ds",

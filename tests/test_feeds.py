@@ -164,3 +164,26 @@ def test_backfill_with_url_fetch(spark, scratch):
     assert rows == {"2024-03-01": ("ok", "A & B"), "2024-03-02": ("invalid", None), "2024-03-03": ("missing", None)}
     codes = {str(r["ds"]): r["http_status"] for r in spark.read.parquet(os.path.join(root, "_requests", "*", "responses")).collect()}
     assert codes["2024-03-01"] == 200 and codes["2024-03-03"] == 599
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_launch_items_against_python(spark, scale):
+    from tests.pyjson import NumberText, loads
+
+    landings = load(spark, data_dir(scale), "launch_landings")
+    got = sorted(tuple(r) for r in ops.launch_items(ops.current_landings(landings)).select(
+        "feed", F.col("ds").cast("string"), "pos", "launch_id", "name").collect())
+    current = {}
+    for r in landings.collect():
+        k = (r["feed"], r["ds"])
+        if k not in current or (r["fetched_at"], r["landing_id"]) > (current[k]["fetched_at"], current[k]["landing_id"]):
+            current[k] = r
+    expected = []
+    for (feed, ds), r in current.items():
+        if launches(r["body"]) is None:
+            continue
+        for pos, item in enumerate(loads(r["body"].strip())["launches"], start=1):
+            raw = item.get("id")
+            is_int = isinstance(raw, NumberText) and raw.lstrip("-").isdigit() and -(2**63) <= int(raw) < 2**63
+            expected.append((feed, ds, pos, int(raw) if is_int else None, str(item["name"])))
+    assert got == sorted(expected)
