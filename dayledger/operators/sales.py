@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from dayledger.functions.dates import epoch_to_date, month_start
 from dayledger.functions.sampling import bernoulli_keep, indicator
+from dayledger.operators.scans import next_in_order
 from dayledger.sources.schemas import SALE_FIELDS
 
 # Price bands: label, lower bound (inclusive), upper bound (exclusive).
@@ -124,14 +125,16 @@ def repeat_sales(sales: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     keyed = property_key(eligible).select(
         "_property", "transaction", "transfer_date", epoch_to_date("transfer_date").alias("day"), "price", *carry
     )
-    w = Window.partitionBy("_property").orderBy("transfer_date", "transaction")
-    nxt = keyed.select(
-        "*",
-        F.lead("transaction").over(w).alias("second_transaction"),
-        F.lead("day").over(w).alias("second_day"),
-        F.lead("price").over(w).alias("second_price"),
-        F.lead(F.lit(1)).over(w).alias("_has_next"),
-    ).where(F.col("_has_next").isNotNull())
+    # Pairs within a property by sale order; a property sold very often is
+    # split by sale day rather than ordered in one task.
+    nxt = next_in_order(
+        keyed,
+        ["_property"],
+        ["transfer_date", "transaction"],
+        F.unix_date("day"),
+        ["transaction", "day", "price"],
+        prefix="second_",
+    ).where(F.col("_has_next"))
     return nxt.select(
         F.col("transaction").alias("first_transaction"),
         "second_transaction",

@@ -72,3 +72,51 @@ def running_aggregates(
             value = F.coalesce(F.last(col, ignorenulls=True).over(upto), incoming)
         out.append(value.alias(name))
     return joined.select(*df.columns, *out)
+
+
+def next_in_order(
+    df: DataFrame,
+    keys: list[str],
+    order: list[str],
+    bucket,
+    cols: list[str],
+    prefix: str = "next_",
+) -> DataFrame:
+    """Add, for each row, ``cols`` of the next row of the same key in
+    ``order`` (NULL for the last row), plus ``_has_next``.
+
+    ``bucket`` is a column that never decreases along ``order`` (for example
+    the day of a timestamp). Rows are paired inside each (key, bucket) with
+    a window; the last row of a bucket is paired with the first row of the
+    key's next non-empty bucket, found from one summary row per bucket. A
+    key with very many rows is thus spread over its buckets instead of
+    being ordered in one task.
+    """
+    d = df.withColumn("_bucket", bucket)
+    within = Window.partitionBy(*keys, "_bucket").orderBy(*order)
+    inner = d.select(
+        "*",
+        *[F.lead(c).over(within).alias(f"_in_{c}") for c in cols],
+        F.lead(F.lit(1)).over(within).alias("_in_has"),
+    )
+    first_row = F.struct(
+        *[F.col(o).alias(f"_o{i}") for i, o in enumerate(order)], *[F.col(c).alias(f"_v_{c}") for c in cols]
+    )
+    firsts = d.groupBy(*keys, "_bucket").agg(F.min(first_row).alias("_first"))
+    across = Window.partitionBy(*keys).orderBy("_bucket")
+    following = firsts.select(
+        *[F.col(k).alias(f"_k_{k}") for k in keys],
+        F.col("_bucket").alias("_k_bucket"),
+        F.lead("_first").over(across).alias("_following"),
+    )
+    cond = [inner[k].eqNullSafe(following[f"_k_{k}"]) for k in keys] + [
+        inner["_bucket"] == following["_k_bucket"]
+    ]
+    joined = inner.join(following, cond, "left")
+    in_bucket = F.col("_in_has").isNotNull()
+    out = [
+        F.when(in_bucket, F.col(f"_in_{c}")).otherwise(F.col(f"_following._v_{c}")).alias(prefix + c)
+        for c in cols
+    ]
+    has_next = in_bucket | F.col("_following").isNotNull()
+    return joined.select(*df.columns, *out, has_next.alias("_has_next"))

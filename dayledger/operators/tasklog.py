@@ -7,10 +7,11 @@ A task attempt logs ``running`` and then ``success``, ``failed`` or
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dayledger.functions.dates import seconds_between, timestamp_day
+from dayledger.operators.scans import next_in_order
 
 END_EVENTS = ["success", "failed"]
 # A log row counts as late when it arrives this many days after its run day.
@@ -41,11 +42,10 @@ def attempt_durations(log: DataFrame) -> DataFrame:
         & F.col("execution_date").isNotNull()
         & F.col("event").isin("running", *END_EVENTS)
     ).select("id", "dttm", "dag_id", "task_id", "event", "execution_date")
-    w = Window.partitionBy("dag_id", "task_id", "execution_date").orderBy("dttm", "id")
-    nxt = rows.select(
-        "*",
-        F.lead("event").over(w).alias("next_event"),
-        F.lead("dttm").over(w).alias("next_dttm"),
+    # The next row of the same task run; a run logged very many times is
+    # split by day of the log time rather than ordered in one task.
+    nxt = next_in_order(
+        rows, ["dag_id", "task_id", "execution_date"], ["dttm", "id"], F.to_date("dttm"), ["event", "dttm"]
     )
     ended = nxt.where((F.col("event") == "running") & F.col("next_event").isin(*END_EVENTS))
     return ended.select(

@@ -62,3 +62,21 @@ def test_running_aggregates_match_pandas_across_blocks(spark):
         a = [None if pd.isna(v) else v for v in got_pd[col]]
         e = [None if pd.isna(v) else v for v in pdf[col]]
         assert a == e, col
+
+
+def test_next_in_order_matches_plain_lead(spark):
+    from pyspark.sql import functions as F
+
+    from dayledger.operators.scans import next_in_order
+
+    rng = random.Random(11)
+    rows = [(rng.choice(["a", "b", None]), rng.randrange(0, 50), i, rng.random()) for i in range(300)]
+    df = spark.createDataFrame(rows, "k string, t long, id long, v double")
+    got = next_in_order(df, ["k"], ["t", "id"], F.floor(F.col("t") / 7), ["id", "v"])
+    got_map = {r["id"]: (r["next_id"], r["next_v"], r["_has_next"]) for r in got.collect()}
+    expected = {}
+    for key in {r[0] for r in rows}:
+        ordered = sorted((r for r in rows if r[0] == key), key=lambda r: (r[1], r[2]))
+        for a, b in zip(ordered, ordered[1:] + [None]):
+            expected[a[2]] = (b[2], b[3], True) if b else (None, None, False)
+    assert got_map == expected
