@@ -185,3 +185,18 @@ def fill_template(template: str, **values: Column) -> Column:
     for name, value in values.items():
         out = F.replace(out, F.lit("{" + name + "}"), value.cast("string"))
     return out
+
+
+def landing_latency(landings: DataFrame) -> DataFrame:
+    """Per feed and month: days with a successful landing, and the mean and
+    largest hours from the end of the requested day to its first status-200
+    landing."""
+    ok = landings.where(F.col("http_status") == 200).select(
+        "feed", string_to_date("ds").alias("ds"), "fetched_at"
+    )
+    first = ok.groupBy("feed", "ds").agg(F.min("fetched_at").alias("first_ok"))
+    day_end = F.date_add("ds", 1).cast("timestamp_ntz")
+    hours = (F.unix_micros(F.col("first_ok").cast("timestamp")) - F.unix_micros(day_end.cast("timestamp"))) / F.lit(3.6e9)
+    return first.groupBy("feed", month_start("ds").alias("month")).agg(
+        F.count(F.lit(1)).alias("days"), F.avg(hours).alias("mean_hours"), F.max(hours).alias("max_hours")
+    )

@@ -87,3 +87,22 @@ def daily_failed_names(log: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n"),
         F.expr("listagg(name, ' & ') WITHIN GROUP (ORDER BY id)").alias("names"),
     )
+
+
+def retry_chains(log: DataFrame) -> DataFrame:
+    """Per task run (dag_id, task_id, execution_date) that started: attempts,
+    retries, whether it ever succeeded, and the time from its first start to
+    its last recorded end."""
+    rows = log.where(F.col("task_id").isNotNull() & F.col("execution_date").isNotNull())
+    ends = ["success", "failed", "up_for_retry"]
+    agg = rows.groupBy("dag_id", "task_id", "execution_date").agg(
+        F.count(F.when(F.col("event") == "running", 1)).alias("attempts"),
+        F.count(F.when(F.col("event") == "up_for_retry", 1)).alias("retries"),
+        F.max(F.col("event") == "success").alias("succeeded"),
+        F.min(F.when(F.col("event") == "running", F.col("dttm"))).alias("first_start"),
+        F.max(F.when(F.col("event").isin(*ends), F.col("dttm"))).alias("last_end"),
+    ).where(F.col("attempts") > 0)
+    return agg.select(
+        "dag_id", "task_id", "execution_date", "attempts", "retries", "succeeded", "first_start", "last_end",
+        F.when(F.col("last_end") >= F.col("first_start"), seconds_between("first_start", "last_end")).alias("total_seconds"),
+    )

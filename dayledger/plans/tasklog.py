@@ -39,6 +39,11 @@ def daily_task_event_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.daily_failed_names(_log(spark, tables_dir))
 
 
+def task_retry_chains(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per task run: attempts, retries, success and time from first start to last end."""
+    return ops.retry_chains(_log(spark, tables_dir))
+
+
 # Reference SQL (DuckDB dialect) over the tables registered as views.
 
 TASK_EVENT_COUNTS_BY_DAY_SQL = """
@@ -82,3 +87,19 @@ SELECT date_trunc('hour', dttm) AS window_start, event, count(*) AS events FROM
 """
 
 TASK_LOG_COPY_SQL = "SELECT id, dttm, dag_id, task_id, event, execution_date, owner, extra FROM task_log"
+
+TASK_RETRY_CHAINS_SQL = """
+WITH agg AS (
+  SELECT dag_id, task_id, execution_date,
+         count(*) FILTER (WHERE event = 'running') AS attempts,
+         count(*) FILTER (WHERE event = 'up_for_retry') AS retries,
+         bool_or(event = 'success') AS succeeded,
+         min(dttm) FILTER (WHERE event = 'running') AS first_start,
+         max(dttm) FILTER (WHERE event IN ('success', 'failed', 'up_for_retry')) AS last_end
+  FROM task_log WHERE task_id IS NOT NULL AND execution_date IS NOT NULL
+  GROUP BY 1, 2, 3
+)
+SELECT *, CASE WHEN last_end >= first_start
+               THEN CAST(floor(date_diff('microsecond', first_start, last_end) / 1000000) AS BIGINT) END AS total_seconds
+FROM agg WHERE attempts > 0
+"""
