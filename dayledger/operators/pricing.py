@@ -120,7 +120,9 @@ def priced_pairs(
     """Every (sale, document) pair on sale day = document day, with the
     converted amount ``amount = price * rate`` (NULL if either is NULL)."""
     rates = broadcast_if_small(side.rates, side.rows, max_broadcast_rows)
-    days = sale_days(sales)
+    # Sales without a date never pair; filtering the raw column lets the
+    # filter reach the scan.
+    days = sale_days(sales.where(F.col("transfer_date").isNotNull()))
     pairs = days.join(rates, days["transfer_date"] == rates["date"], "inner")
     return pairs.select(
         "transfer_date",
