@@ -99,3 +99,27 @@ def test_written_in_published_order(spark, scratch):
         keys += [(r["county"] is not None, r["county"] or "", r["district"], r["city"] is not None, r["city"] or "", r["transfer_date"]) for r in t]
     assert keys == sorted(keys)
     assert len(keys) == 9
+
+
+def test_properties_partitioning_and_rate_scaling(spark):
+    from pyspark.sql import functions as F
+
+    from dayledger.operators import pricing
+    from dayledger.sources.tables import load
+    from tests.compare import assert_same_rows, spark_rows
+    from tests.conftest import data_dir
+
+    tables = data_dir("sf0.001")
+    sales, docs = load(spark, tables, "price_paid"), load(spark, tables, "rate_docs")
+    base = spark_rows(pricing.price_statistics(sales, docs))
+    shuffled = spark_rows(pricing.price_statistics(sales.repartition(7).orderBy(F.rand(1)), docs.repartition(3)))
+    assert_same_rows(shuffled, base, "repartitioned")
+    doubled_docs = docs.withColumn(
+        "rates", F.transform_values("rates", lambda day, m: F.transform_values(m, lambda c, r: r * 2))
+    )
+    doubled = {r[:5]: r[5] for r in spark_rows(pricing.price_statistics(sales, doubled_docs))}
+    for r in base:
+        if r[5] is None:
+            assert doubled[r[:5]] is None
+        else:
+            assert abs(doubled[r[:5]] - 2 * r[5]) <= 1e-9 * abs(r[5])
