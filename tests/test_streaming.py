@@ -5,6 +5,8 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from dayledger.operators import joblogs as batch_joblogs
@@ -14,7 +16,7 @@ from dayledger.sources.tables import load
 from tests.compare import assert_same_rows, spark_rows
 from tests.conftest import data_dir
 
-SCALE = "sf0.001"
+SCALES = ["sf0.001", "odd"]
 
 
 def _deliver(df, folder, parts=3):
@@ -30,8 +32,9 @@ def _deliver(df, folder, parts=3):
     ordered.unpersist()
 
 
-def test_incremental_digest_each_landing_once(spark, scratch):
-    landings = load(spark, data_dir(SCALE), "launch_landings")
+@pytest.mark.parametrize("scale", SCALES)
+def test_incremental_digest_each_landing_once(spark, scratch, scale):
+    landings = load(spark, data_dir(scale), "launch_landings")
     src, out, ckpt = (os.path.join(scratch, n) for n in ("src", "out", "ckpt"))
     for _ in _deliver(landings, src):
         digest.run_incremental_digest(spark, src, out, ckpt)
@@ -43,8 +46,9 @@ def test_incremental_digest_each_landing_once(spark, scratch):
     assert_same_rows(spark_rows(got.select(*digest.COLUMNS)), spark_rows(expected.select(*digest.COLUMNS)), "digest")
 
 
-def test_typed_load_stream_equals_one_load(spark, scratch):
-    lines = load(spark, data_dir(SCALE), "price_paid_lines")
+@pytest.mark.parametrize("scale", SCALES)
+def test_typed_load_stream_equals_one_load(spark, scratch, scale):
+    lines = load(spark, data_dir(scale), "price_paid_lines")
     src, table, quarantine, ckpt = (os.path.join(scratch, n) for n in ("src", "table", "q", "ckpt"))
     for _ in _deliver(lines, src):
         loads.run_typed_load_stream(spark, src, table, quarantine, ckpt)
@@ -55,8 +59,9 @@ def test_typed_load_stream_equals_one_load(spark, scratch):
     assert_same_rows(spark_rows(rejects), spark_rows(conform.rejected_lines(judged)), "rejects")
 
 
-def test_price_stream_equals_batch(spark, scratch):
-    tables = data_dir(SCALE)
+@pytest.mark.parametrize("scale", SCALES)
+def test_price_stream_equals_batch(spark, scratch, scale):
+    tables = data_dir(scale)
     sales, docs = load(spark, tables, "price_paid"), load(spark, tables, "rate_docs")
     src, out, ckpt = (os.path.join(scratch, n) for n in ("src", "out", "ckpt"))
     for _ in _deliver(sales, src):
@@ -65,8 +70,9 @@ def test_price_stream_equals_batch(spark, scratch):
     assert_same_rows(spark_rows(got), spark_rows(pricing.price_statistics(sales, docs, "EUR")), "prices")
 
 
-def test_outcome_stream_equals_batch_in_any_order(spark, scratch):
-    tables = data_dir(SCALE)
+@pytest.mark.parametrize("scale", SCALES)
+def test_outcome_stream_equals_batch_in_any_order(spark, scratch, scale):
+    tables = data_dir(scale)
     runs, lines, polls = (load(spark, tables, t) for t in ("submit_runs", "submit_lines", "status_polls"))
     shuffled_lines = lines.orderBy(F.rand(3))
     shuffled_polls = polls.orderBy(F.rand(4))
@@ -78,8 +84,9 @@ def test_outcome_stream_equals_batch_in_any_order(spark, scratch):
     assert_same_rows(spark_rows(spark.read.parquet(out)), spark_rows(expected), "outcomes")
 
 
-def test_hourly_counts_keep_late_rows(spark, scratch):
-    log = load(spark, data_dir(SCALE), "task_log")
+@pytest.mark.parametrize("scale", SCALES)
+def test_hourly_counts_keep_late_rows(spark, scratch, scale):
+    log = load(spark, data_dir(scale), "task_log")
     src, out, ckpt = (os.path.join(scratch, n) for n in ("src", "out", "ckpt"))
     for _ in _deliver(log.orderBy(F.rand(5)), src):
         counts.run_hourly_event_counts(spark, src, out, ckpt)
