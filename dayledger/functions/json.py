@@ -4,8 +4,8 @@ expressions (no Python per row).
 ``try_parse_json`` accepts a value followed by trailing text, so
 :func:`single_json` parses the text wrapped in brackets, requires exactly
 one element, and requires the text to end the way that element's kind
-ends. Kinds are read from the first character of the text (or of a value's
-JSON form), which costs far less than deriving a full variant schema.
+ends. A whole document's kind is read from its first character, which costs
+far less than deriving a full variant schema.
 """
 
 from __future__ import annotations
@@ -16,30 +16,12 @@ from pyspark.sql import functions as F
 # White space stripped around a line or document before it is judged.
 _EDGE_SPACE = r"^\s+|\s+$"
 
-KINDS = ["object", "array", "string", "boolean", "null", "number"]
-
 
 def strip_space(text: Column) -> Column:
     """Remove leading and trailing white space (spaces, tabs, line breaks)."""
     return F.regexp_replace(text, _EDGE_SPACE, "")
 
 
-def _kind_of_first(first: Column) -> Column:
-    return (
-        F.when(first == "{", "object")
-        .when(first == "[", "array")
-        .when(first == '"', "string")
-        .when(first.isin("t", "f"), "boolean")
-        .when(first == "n", "null")
-        .otherwise("number")
-    )
-
-
-def text_kind(stripped: Column) -> Column:
-    """Kind of the JSON value held by stripped text that parses."""
-    return _kind_of_first(F.substring(stripped, 1, 1))
-
-
 # Leading letters of a variant's type name, and the kind they denote.
 _TYPE_PREFIX_KINDS = {"OB": "object", "AR": "array", "ST": "string", "BO": "boolean", "VO": "null"}
 

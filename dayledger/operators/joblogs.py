@@ -129,11 +129,6 @@ def timeline_from_summary(summary: DataFrame) -> DataFrame:
     )
 
 
-def tracking_result(polls: DataFrame) -> DataFrame:
-    """Per run with polls: state and failed-poll count where tracking ended."""
-    return tracking_from_summary(poll_summary(polls))
-
-
 def tracking_from_summary(summary: DataFrame) -> DataFrame:
     """State and failed-poll count at the poll where tracking ended (the
     stop poll, or the last recorded poll): one aggregate over the polls up

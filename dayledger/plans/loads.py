@@ -19,6 +19,7 @@ from dayledger.operators import conform
 from dayledger.session import build_session, use_utc, work_path
 from dayledger.sources import schemas
 from dayledger.sources.catalog import read_table, table_create_append
+from dayledger.sources.files import read_text_lines
 from dayledger.sources.tables import load
 
 
@@ -30,10 +31,10 @@ def read_lines(spark: SparkSession, input_path: str, input_format: str = "parque
     """Sale lines: a table ``(line_id, source_file, line_no, line)`` in
     Parquet, or plain text files (one line per row, no line ids)."""
     if input_format == "text":
-        df = spark.read.text(input_path)
+        df = read_text_lines(spark, input_path)
         return df.select(
             F.lit(None).cast("long").alias("line_id"),
-            F.col("_metadata.file_path").alias("source_file"),
+            "source_file",
             F.lit(None).cast("long").alias("line_no"),
             F.col("value").alias("line"),
         )

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from dayledger.operators import joblogs as batch_joblogs
 from dayledger.operators import conform, pricing
+from dayledger.operators import feeds as feed_ops
 from dayledger.streaming import counts, digest, joblogs, loads, pricing as stream_pricing
 from dayledger.sources.tables import load
 from tests.compare import assert_same_rows, spark_rows
@@ -44,6 +45,9 @@ def test_incremental_digest_each_landing_once(spark, scratch, scale):
     assert got.select("landing_id").distinct().count() == landings.count()
     expected = digest.digest_landings(landings)
     assert_same_rows(spark_rows(got.select(*digest.COLUMNS)), spark_rows(expected.select(*digest.COLUMNS)), "digest")
+    current = digest.current_digest(spark, out)
+    latest = {(r["feed"], str(r["ds"])): r["landing_id"] for r in feed_ops.current_landings(landings).collect()}
+    assert {(r["feed"], str(r["ds"])): r["landing_id"] for r in current.collect()} == latest
 
 
 @pytest.mark.parametrize("scale", SCALES)
