@@ -39,6 +39,7 @@ def spark() -> SparkSession:
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="dayledger-warehouse-"))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
