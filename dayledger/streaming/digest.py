@@ -15,7 +15,7 @@ from dayledger.functions.dates import string_to_date
 from dayledger.operators.feeds import judge
 from dayledger.session import use_utc
 from dayledger.sources.schemas import LANDINGS
-from dayledger.streaming.runner import read_stream, run_available
+from dayledger.streaming.runner import read_stream
 
 COLUMNS = ["landing_id", "feed", "ds", "fetched_at", "n", "names", "message", "status"]
 
@@ -29,12 +29,28 @@ def digest_landings(landings: DataFrame) -> DataFrame:
 
 
 def run_incremental_digest(
-    spark: SparkSession, source: str, output: str, checkpoint: str, max_files: int | None = None
+    spark: SparkSession,
+    source: str,
+    output: str,
+    checkpoint: str,
+    max_files: int | None = None,
+    table: str | None = None,
 ) -> str:
+    """Append the digest of landings added since the last run to the Parquet
+    table at ``output`` (registered in the catalog as ``table`` when given)."""
     use_utc(spark)
     stream = digest_landings(read_stream(spark, source, LANDINGS, max_files=max_files))
-    writer = stream.writeStream.format("parquet").option("checkpointLocation", checkpoint).option("path", output)
-    run_available(writer.outputMode("append"))
+    writer = (
+        stream.writeStream.format("parquet")
+        .option("checkpointLocation", checkpoint)
+        .option("path", output)
+        .outputMode("append")
+    )
+    query = writer.trigger(availableNow=True)
+    started = query.toTable(table) if table is not None else query.start()
+    started.awaitTermination()
+    if started.exception() is not None:
+        raise started.exception()
     return output
 
 
