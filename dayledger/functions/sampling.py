@@ -2,7 +2,8 @@
 
 ``rand(seed)`` depends on how rows are split into partitions; here a draw is
 a hash of the seed and a key, so it is the same on every run, partitioning
-and cluster, and can be reproduced outside Spark from the same key.
+and cluster. The hash is the first 32 bits of ``md5('<seed>:<key>')``, so
+any engine can reproduce a sample from the same key.
 """
 
 from __future__ import annotations
@@ -10,13 +11,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_MANTISSA = 2**53
+_SPAN = float(2**32)
 
 
 def uniform_draw(seed: int, *key: Column, low: float = 0.0, high: float = 1.0) -> Column:
-    """A value in [low, high) that depends only on the seed and the key."""
-    h = F.xxhash64(F.lit(seed), *key)
-    unit = F.pmod(h, F.lit(_MANTISSA)).cast("double") / F.lit(float(_MANTISSA))
+    """A value in [low, high) that depends only on the seed and the key
+    (several key columns are joined with ``:``)."""
+    text = F.concat_ws(":", F.lit(str(seed)), *[k.cast("string") for k in key])
+    top = F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("long")
+    unit = top.cast("double") / F.lit(_SPAN)
     return F.lit(low) + unit * F.lit(high - low)
 
 

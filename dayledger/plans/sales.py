@@ -266,3 +266,9 @@ FROM price_paid
 SALES_PARTITIONED_EXPORT_SQL = f"""
 SELECT {_SALE_COLUMNS}, {SALE_MONTH_SQL} AS month FROM price_paid
 """
+
+REPEATABLE_SAMPLE_SQL = f"""
+SELECT {_SALE_COLUMNS} FROM price_paid
+WHERE transaction IS NOT NULL
+  AND CAST('0x' || substr(md5('42:' || transaction), 1, 8) AS BIGINT) / 4294967296.0 < 0.1
+"""

@@ -246,3 +246,8 @@ EXTRACT_DRIVER_ID_SQL = """
 SELECT run_id, line_no, regexp_extract(line, 'driver-[0-9-]+') AS driver_id FROM submit_lines
 WHERE regexp_extract(line, 'driver-[0-9-]+') <> ''
 """
+
+UNIFORM_DRAW_SQL = """
+SELECT transaction, -1.0 + 2.0 * (CAST('0x' || substr(md5('42:' || transaction), 1, 8) AS BIGINT) / 4294967296.0) AS draw
+FROM (SELECT DISTINCT transaction FROM price_paid WHERE transaction IS NOT NULL)
+"""
