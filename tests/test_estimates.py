@@ -127,3 +127,30 @@ def test_top_streets_bounds(spark, scale):
     for street, c in counts.items():
         if c > twentieth + 0.002 * total:
             assert street in reported
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_row_samples_reproduced_exactly_outside_spark(spark, scale):
+    tables = data_dir(scale)
+    path = table_path(tables, "price_paid")
+    kept = f"""
+        SELECT * FROM (
+          SELECT *, CAST('0x' || substr(md5('42:' || parse_filename(filename) || ':' || CAST(file_row_number AS VARCHAR)), 1, 8)
+                   AS BIGINT) / 4294967296.0 AS u
+          FROM read_parquet('{path}', filename = true, file_row_number = true))
+    """
+    share = duckdb.sql(
+        f"SELECT count(*), count(*) FILTER (WHERE newly_built) FROM ({kept}) WHERE u < 0.25"
+    ).fetchall()[0]
+    got = ops.sampled_share(load_with_row_key(spark, tables, "price_paid"), F.col("newly_built"), 0.25, 42, 1.0).first()
+    assert (got["n"], got["hits"]) == share
+    means = dict(
+        (c, (n, m)) for c, n, m in duckdb.sql(
+            f"SELECT county, count(*), avg(price) FROM ({kept}) WHERE u < 0.05 AND price IS NOT NULL GROUP BY county"
+        ).fetchall()
+    )
+    got_means = ops.sampled_mean_price_by_county(load_with_row_key(spark, tables, "price_paid")).collect()
+    assert len(got_means) == len(means)
+    for r in got_means:
+        n, m = means[r["county"]]
+        assert r["sampled"] == n and math.isclose(r["mean_est"], m, rel_tol=1e-9)
