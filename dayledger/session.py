@@ -41,9 +41,12 @@ def build_session(app_name: str = "dayledger") -> SparkSession:
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as set on the session."""
-    folder = spark.sparkContext.getCheckpointDir()
-    if not folder:
-        folder = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    try:
+        context = spark.sparkContext
+        folder = context.getCheckpointDir() or context.getConf().get("spark.checkpoint.dir", None)
+    except Exception:
+        # Sessions without a local SparkContext (Spark Connect) expose settings only.
+        folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; set it to a folder every executor can reach"
@@ -82,3 +85,11 @@ def session_settings(spark: SparkSession, settings: dict[str, str]):
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def parallelism(spark: SparkSession) -> int:
+    """The cluster's default parallelism (shuffle partitions when unknown)."""
+    try:
+        return max(1, spark.sparkContext.defaultParallelism)
+    except Exception:
+        return max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from dayledger.session import parallelism
+
 DOCUMENT_SCHEMA = T.StructType(
     [
         T.StructField("value", T.StringType(), True),
@@ -34,7 +36,7 @@ def land_documents(responses: DataFrame, root: str) -> None:
     docs = responses.select(
         F.col("body").alias("value"), "feed", F.col("ds").cast("string").alias("ds")
     )
-    tasks = max(1, responses.sparkSession.sparkContext.defaultParallelism)
+    tasks = parallelism(responses.sparkSession)
     (
         docs.repartition(tasks, "feed", "ds")
         .write.mode("overwrite")
