@@ -135,9 +135,24 @@ def priced_pairs(
     )
 
 
-def average_by(pairs: DataFrame, keys: list[str | Column]) -> DataFrame:
-    """Mean converted amount per group; pairs lacking price or rate are skipped."""
-    return pairs.groupBy(*keys).agg(F.avg("amount").alias("price"))
+# Decimal types for exact amounts: prices to 4 places, rates to 10 places.
+EXACT_PRICE = "decimal(20,4)"
+EXACT_RATE = "decimal(16,10)"
+
+
+def average_by(pairs: DataFrame, keys: list[str | Column], exact: bool = False) -> DataFrame:
+    """Mean converted amount per group; pairs lacking price or rate are skipped.
+
+    With ``exact`` the amounts are decimal products summed without rounding,
+    and only the final mean is a double, so every engine that follows the
+    same rule gets the same bits; NULL when a group has no priced pair.
+    """
+    if not exact:
+        return pairs.groupBy(*keys).agg(F.avg("amount").alias("price"))
+    amount = F.col("price").cast(EXACT_PRICE) * F.col("conversion_rate").cast(EXACT_RATE)
+    grouped = pairs.groupBy(*keys).agg(F.sum(amount).alias("_total"), F.count(amount).alias("_n"))
+    mean = F.try_divide(F.col("_total").cast("double"), F.col("_n").cast("double"))
+    return grouped.select(*[k for k in keys], mean.alias("price"))
 
 
 def price_statistics(
@@ -146,15 +161,17 @@ def price_statistics(
     currencies: list[str] | str = "EUR",
     rate_date: str | None = None,
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    exact: bool = False,
 ) -> DataFrame:
     """Mean converted price per (transfer_date, county, district, city, currency).
 
-    Unsorted; :func:`sort_statistics` gives the published order.
+    Unsorted; :func:`sort_statistics` gives the published order. ``exact``
+    computes the means from decimal sums (see :func:`average_by`).
     """
     wanted = [currencies] if isinstance(currencies, str) else list(currencies)
     side = prepare_rates(rate_docs, wanted, rate_date)
     pairs = priced_pairs(sales, side, max_broadcast_rows)
-    return average_by(pairs, ["transfer_date", *PLACE_KEYS, "currency"]).select(*OUTPUT_COLUMNS)
+    return average_by(pairs, ["transfer_date", *PLACE_KEYS, "currency"], exact).select(*OUTPUT_COLUMNS)
 
 
 def sort_statistics(stats: DataFrame) -> DataFrame:

@@ -101,6 +101,12 @@ def price_statistics_table(spark: SparkSession, tables_dir: str, currency: str =
     return pricing.sort_statistics(pricing.price_statistics(sales, docs, currency))
 
 
+def price_statistics_exact(spark: SparkSession, tables_dir: str, currency: str = "EUR") -> DataFrame:
+    """Price statistics with means from exact decimal sums, in published order."""
+    sales, docs = _inputs(spark, tables_dir)
+    return pricing.sort_statistics(pricing.price_statistics(sales, docs, currency, exact=True))
+
+
 def price_statistics_multi_currency(
     spark: SparkSession, tables_dir: str, currencies: tuple[str, ...] = ("EUR", "USD", "JPY")
 ) -> DataFrame:
@@ -308,3 +314,17 @@ SELECT currency, rate_date, rate, lag(rate_date) OVER w AS prev_date, lag(rate)
        CASE WHEN lag(rate) OVER w = 0 THEN NULL ELSE rate / lag(rate) OVER w - 1 END AS change
 FROM daily WINDOW w AS (PARTITION BY currency ORDER BY rate_date)
 """
+
+PRICE_STATISTICS_EXACT_SQL = f"""
+WITH rates AS (
+  SELECT TRY_CAST(end_at AS DATE) AS date, {_rate_sql("end_at", "EUR")} AS rate FROM rate_docs
+), sales AS (
+  SELECT {SALE_DAY_SQL} AS day, county, district, city, price FROM price_paid
+), amounts AS (
+  SELECT s.day, county, district, city, CAST(price AS DECIMAL(20,4)) * CAST(rate AS DECIMAL(16,10)) AS amount
+  FROM sales s JOIN rates r ON s.day = r.date
+)
+SELECT day AS transfer_date, county, district, city, 'EUR' AS currency,
+       CASE WHEN count(amount) = 0 THEN NULL ELSE CAST(sum(amount) AS DOUBLE) / CAST(count(amount) AS DOUBLE) END AS price
+FROM amounts GROUP BY ALL
+"""
