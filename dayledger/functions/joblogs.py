@@ -40,16 +40,19 @@ def run_mode(master: Column, deploy_mode: Column) -> Column:
 
 
 def application_id(line: Column) -> Column:
+    """First application id in a line, NULL if none."""
     return F.when(line.contains("application"), F.regexp_substr(line, F.lit(APPLICATION_ID)))
 
 
 def driver_pod(line: Column) -> Column:
+    """Driver pod name after 'pod name: ', NULL if none."""
     return F.when(
         line.contains("pod name: "), F.nullif(F.regexp_extract(line, DRIVER_POD, 1), F.lit(""))
     )
 
 
 def exit_code(line: Column) -> Column:
+    """Exit code after 'Exit code: ', NULL if none or too large."""
     return F.when(
         line.contains("Exit code: "),
         F.nullif(F.regexp_extract(line, EXIT_CODE, 1), F.lit("")).try_cast("int"),
@@ -57,10 +60,12 @@ def exit_code(line: Column) -> Column:
 
 
 def driver_id(line: Column) -> Column:
+    """First standalone driver id in a line, NULL if none."""
     return F.when(line.contains("driver-"), F.regexp_substr(line, F.lit(DRIVER_ID)))
 
 
 def is_state_line(line: Column) -> Column:
+    """True when a poll line reports the driver state."""
     return line.contains("driverState")
 
 
@@ -73,4 +78,5 @@ def driver_state(line: Column) -> Column:
 
 
 def is_terminal(state: Column) -> Column:
+    """True for a state at which status tracking stops; NULL counts as not terminal."""
     return F.coalesce(state.isin(*TERMINAL_STATES), F.lit(False))

@@ -95,6 +95,7 @@ def accepted_records(judged: DataFrame) -> DataFrame:
 
 
 def rejected_lines(judged: DataFrame) -> DataFrame:
+    """Rejected lines with their reason."""
     return judged.where(F.col("reason").isNotNull()).select(
         "line_id", "source_file", "line_no", "reason"
     )

@@ -130,6 +130,7 @@ def launch_items(current: DataFrame) -> DataFrame:
 
 
 def name_frequency(items: DataFrame) -> DataFrame:
+    """Items per launch name and the number of feed days it occurs on."""
     return items.groupBy("name").agg(
         F.count(F.lit(1)).alias("launches"),
         F.count_distinct("feed", "ds").alias("days"),
@@ -137,6 +138,7 @@ def name_frequency(items: DataFrame) -> DataFrame:
 
 
 def name_first_seen(items: DataFrame) -> DataFrame:
+    """First and last day and number of feeds per launch name."""
     return items.groupBy("name").agg(
         F.min("ds").alias("first_ds"),
         F.max("ds").alias("last_ds"),
@@ -145,6 +147,7 @@ def name_first_seen(items: DataFrame) -> DataFrame:
 
 
 def status_by_month(digested: DataFrame) -> DataFrame:
+    """Digested days per feed, month and kind (ok, empty, invalid)."""
     kind = (
         F.when((F.col("status") == "ok") & (F.col("n") > 0), "ok")
         .when(F.col("status") == "ok", "empty")
@@ -169,6 +172,7 @@ def body_kind(body: Column) -> Column:
 
 
 def landing_status_audit(landings: DataFrame) -> DataFrame:
+    """Landings per feed, HTTP status and kind of body."""
     return landings.groupBy("feed", "http_status", body_kind(F.col("body")).alias("kind")).agg(
         F.count(F.lit(1)).alias("landings")
     )

@@ -31,6 +31,7 @@ def first_by(value: Column, order: Column) -> Column:
 
 
 def run_mode_labels(runs: DataFrame) -> DataFrame:
+    """Each submission with the mode that decides which log patterns apply."""
     return runs.select("run_id", "master", "deploy_mode", L.run_mode(F.col("master"), F.col("deploy_mode")).alias("mode"))
 
 
@@ -56,6 +57,7 @@ def run_log_ids(runs: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def driver_state_lines(polls: DataFrame) -> DataFrame:
+    """The driver state parsed from every status line that reports one."""
     line = F.col("line")
     return polls.where(L.is_state_line(line)).select(
         "run_id", "poll_no", "line_no", L.driver_state(line).alias("state")
@@ -209,6 +211,7 @@ def job_run_outcomes(
 
 
 def run_verdict_by_day(outcomes: DataFrame) -> DataFrame:
+    """Runs per submission day, mode and verdict."""
     return outcomes.groupBy(
         F.col("submitted_at").cast("date").alias("day"), "mode", "verdict"
     ).agg(F.count(F.lit(1)).alias("runs"))
@@ -242,6 +245,7 @@ def poll_failure_stats(polls: DataFrame, summary: DataFrame | None = None) -> Da
 
 
 def exit_code_distribution(runs: DataFrame, lines: DataFrame) -> DataFrame:
+    """Kubernetes runs per logged exit code (NULL when never logged)."""
     mode = L.run_mode(F.col("master"), F.col("deploy_mode"))
     k8s = runs.where(mode == "kubernetes").select("run_id", "return_code")
     ids = line_ids(lines).select("run_id", "exit_code")
@@ -253,6 +257,7 @@ def exit_code_distribution(runs: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def runs_without_logs(runs: DataFrame, lines: DataFrame, polls: DataFrame) -> DataFrame:
+    """Runs without submit output, or tracked standalone runs without polls."""
     ids = line_ids(lines).select("run_id", "driver_id", F.lit(True).alias("has_lines"))
     polled = polls.select("run_id").distinct().withColumn("has_polls", F.lit(True))
     mode = L.run_mode(F.col("master"), F.col("deploy_mode"))

@@ -59,6 +59,7 @@ def _versions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def latest_version(spark: SparkSession, root: str) -> int:
+    """The newest state version under ``root`` (0 when there is none)."""
     try:
         row = _versions(spark, root).agg(F.max("version").alias("v")).first()
     except AnalysisException:

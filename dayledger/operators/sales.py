@@ -30,6 +30,7 @@ def normalized_postcode(postcode: Column) -> Column:
 
 
 def price_band(price: Column) -> Column:
+    """Price band label of a price; NULL for NULL or negative prices."""
     out = None
     for label, lo, hi in PRICE_BANDS:
         cond = price >= lo if hi is None else (price >= lo) & (price < hi)
@@ -38,6 +39,7 @@ def price_band(price: Column) -> Column:
 
 
 def median_price_by_district(sales: DataFrame) -> DataFrame:
+    """Exact median, minimum and maximum price per county and district."""
     priced = sales.where(F.col("price").isNotNull())
     return priced.groupBy("county", "district").agg(
         F.count(F.lit(1)).alias("n"),
@@ -48,6 +50,7 @@ def median_price_by_district(sales: DataFrame) -> DataFrame:
 
 
 def top_districts_by_mean_price(sales: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` districts with the highest mean price per county."""
     means = sales.where(F.col("price").isNotNull()).groupBy("county", "district").agg(
         F.count(F.lit(1)).alias("n"), F.avg("price").alias("mean_price")
     )
@@ -82,6 +85,7 @@ def _month_index(month: Column) -> Column:
 
 
 def month_over_month_price_change(sales: DataFrame) -> DataFrame:
+    """Monthly mean price per county and its change from the previous calendar month."""
     monthly = (
         sales.where(F.col("transfer_date").isNotNull() & F.col("price").isNotNull())
         .groupBy("county", month_start(epoch_to_date("transfer_date")).alias("month"))
@@ -95,6 +99,7 @@ def month_over_month_price_change(sales: DataFrame) -> DataFrame:
 
 
 def property_key(df: DataFrame) -> DataFrame:
+    """Add ``_property``: postcode, house number or name, flat and street, normalised."""
     def norm(c: str) -> Column:
         return F.upper(F.trim(F.col(c)))
 
@@ -148,6 +153,7 @@ def repeat_sales(sales: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
 
 
 def duplicate_sales_report(sales: DataFrame) -> DataFrame:
+    """Rows identical in all 16 fields that occur more than once, with their count."""
     return (
         sales.groupBy(*SALE_FIELDS)
         .agg(F.count(F.lit(1)).alias("copies"))
@@ -156,6 +162,7 @@ def duplicate_sales_report(sales: DataFrame) -> DataFrame:
 
 
 def postcode_area_stats(sales: DataFrame) -> DataFrame:
+    """Sales, mean price and first and last day per postcode outward code."""
     norm = normalized_postcode(F.trim(F.col("postcode")))
     keyed = sales.select(norm.alias("pc"), "price", epoch_to_date("transfer_date").alias("day")).where(
         F.col("pc").isNotNull() & (F.length("pc") >= 5)
@@ -170,12 +177,14 @@ def postcode_area_stats(sales: DataFrame) -> DataFrame:
 
 
 def price_band_histogram(sales: DataFrame) -> DataFrame:
+    """Sales per county and price band."""
     return sales.groupBy("county", price_band(F.col("price")).alias("band")).agg(
         F.count(F.lit(1)).alias("sales")
     )
 
 
 def county_name_variants(sales: DataFrame) -> DataFrame:
+    """County spellings that differ only by case or surrounding white space."""
     per_value = (
         sales.where(F.col("county").isNotNull())
         .groupBy("county")
@@ -190,6 +199,7 @@ def county_name_variants(sales: DataFrame) -> DataFrame:
 
 
 def sales_volume_by_type(sales: DataFrame) -> DataFrame:
+    """Monthly sales and mean price by property type, new-build flag and tenure."""
     month = month_start(epoch_to_date("transfer_date"))
     return sales.groupBy(month.alias("month"), "property_type", "newly_built", "duration").agg(
         F.count(F.lit(1)).alias("sales"), F.avg("price").alias("mean_price")
@@ -197,6 +207,7 @@ def sales_volume_by_type(sales: DataFrame) -> DataFrame:
 
 
 def new_build_share_by_county(sales: DataFrame) -> DataFrame:
+    """Share of new-build sales per county and year."""
     rows = sales.where(F.col("transfer_date").isNotNull() & F.col("newly_built").isNotNull())
     grouped = rows.groupBy("county", F.year(epoch_to_date("transfer_date")).alias("year")).agg(
         F.count(F.lit(1)).alias("sales"), F.sum(indicator(F.col("newly_built"))).cast("long").alias("new_builds")
@@ -267,6 +278,7 @@ def repeatable_sample(sales: DataFrame, fraction: float = 0.1, seed: int = 42) -
 
 
 def predicate_hit_count(sales: DataFrame, predicate: Column) -> DataFrame:
+    """Row count and the number of rows meeting a predicate."""
     return sales.agg(
         F.count(F.lit(1)).alias("total"), F.coalesce(F.sum(indicator(predicate)), F.lit(0)).cast("long").alias("hits")
     )

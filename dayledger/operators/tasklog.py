@@ -20,12 +20,14 @@ MICROS_PER_DAY = 86_400_000_000
 
 
 def event_counts_by_day(log: DataFrame) -> DataFrame:
+    """Log events per UTC day, DAG and event."""
     return log.groupBy(timestamp_day("dttm").alias("day"), "dag_id", "event").agg(
         F.count(F.lit(1)).alias("events")
     )
 
 
 def failure_rates(log: DataFrame) -> DataFrame:
+    """Finished attempts, failures and failure rate per DAG task."""
     ended = log.where(F.col("task_id").isNotNull() & F.col("event").isin(*END_EVENTS))
     agg = ended.groupBy("dag_id", "task_id").agg(
         F.count(F.lit(1)).alias("finished"),
@@ -61,6 +63,7 @@ def attempt_durations(log: DataFrame) -> DataFrame:
 
 
 def backfill_lag(log: DataFrame) -> DataFrame:
+    """Per DAG: events with a run day, late ones, and the largest lag in whole days."""
     rows = log.where(F.col("execution_date").isNotNull())
     lag = F.unix_micros(F.col("dttm").cast("timestamp")) - F.unix_micros(F.col("execution_date").cast("timestamp"))
     return (

@@ -98,6 +98,7 @@ def typed_json_load_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def main(argv: list[str]) -> None:
+    """Command-line entry point: INPUT DATASET TABLE [REJECT_PATH]."""
     if len(argv) < 3:
         raise SystemExit("usage: INPUT DATASET TABLE [REJECT_PATH]")
     reject = argv[3] if len(argv) > 3 else None

@@ -73,6 +73,7 @@ def run_price_statistics_daily(
 
 
 def read_daily_partitions(spark: SparkSession, target_path: str) -> DataFrame:
+    """Read the day-partitioned statistics back, with ``transfer_date`` as a date."""
     df = spark.read.option("basePath", target_path).parquet(target_path)
     return df.select(
         F.col("transfer_date").cast("date").alias("transfer_date"),
@@ -190,6 +191,7 @@ def rate_daily_change(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def main(argv: list[str]) -> None:
+    """Command-line entry point: SALES RATES TARGET [CURRENCY [RATE_DATE]]."""
     if len(argv) < 3:
         raise SystemExit("usage: SALES RATES TARGET [CURRENCY [RATE_DATE]]")
     sales_path, rates_path, target = argv[:3]
@@ -217,6 +219,7 @@ def _rate_sql(day_key: str, currency: str) -> str:
 
 
 def price_statistics_sql(currency: str = "EUR", rate_date: str | None = None, where: str = "TRUE") -> str:
+    """Reference SQL of price statistics for one currency, rate date and day filter."""
     key = f"'{rate_date}'" if rate_date else "end_at"
     return f"""
 WITH rates AS (

@@ -132,6 +132,7 @@ def export_sales_by_month(sales: DataFrame, target: str, months: list[str] | Non
 
 
 def read_sales_by_month(spark: SparkSession, target: str) -> DataFrame:
+    """Read a month-partitioned sales export back, with ``month`` as a date."""
     df = spark.read.option("basePath", target).parquet(target)
     return df.select(*SALE_FIELDS, F.col("month").cast("date").alias("month"))
 

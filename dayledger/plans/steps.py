@@ -79,16 +79,19 @@ def day_window_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def status_line_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Status-poll lines that report a driver state."""
     polls = _t(spark, tables_dir, "status_polls")
     return polls.where(L.is_state_line(F.col("line")))
 
 
 def terminal_state_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parsed driver states, flagged when tracking stops at them."""
     states = log_ops.driver_state_lines(_t(spark, tables_dir, "status_polls"))
     return states.withColumn("terminal", L.is_terminal(F.col("state")))
 
 
 def row_indicator(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A 0/1 new-build indicator for every sale row."""
     sales = _t(spark, tables_dir, "price_paid")
     return sales.select("transaction", indicator(F.col("newly_built")).alias("hit"))
 
@@ -100,16 +103,19 @@ def uniform_draw_per_transaction(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def epoch_to_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The UTC sale day of every sale."""
     sales = _t(spark, tables_dir, "price_paid")
     return sales.select("transaction", "transfer_date", epoch_day("transfer_date").alias("sale_day"))
 
 
 def string_to_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The date of every rate document's end_at text."""
     docs = _t(spark, tables_dir, "rate_docs")
     return docs.select("doc_id", "end_at", iso_day("end_at").alias("end_day"))
 
 
 def convert_amount(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Price times rate for every priced (sale, document) pair."""
     pairs = rate_date_join(spark, tables_dir)
     return pairs.select("transfer_date", "price", "conversion_rate", "amount")
 
@@ -125,6 +131,7 @@ def array_pluck(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def array_count_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Launch count and names joined with ' & ' per valid current document."""
     names = array_pluck(spark, tables_dir)
     return names.select(
         "feed", "ds", F.size("names").alias("n"), F.array_join("names", feed_ops.NAME_SEPARATOR).alias("names")
@@ -168,18 +175,22 @@ def _line_extract(spark: SparkSession, tables_dir: str, name: str, fn) -> DataFr
 
 
 def extract_application_id(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Submit-output lines naming an application id, with the id."""
     return _line_extract(spark, tables_dir, "application_id", L.application_id)
 
 
 def extract_driver_pod(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Submit-output lines naming a driver pod, with the pod."""
     return _line_extract(spark, tables_dir, "driver_pod", L.driver_pod)
 
 
 def extract_exit_code(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Submit-output lines reporting an exit code, with the code."""
     return _line_extract(spark, tables_dir, "exit_code", L.exit_code)
 
 
 def extract_driver_id(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Submit-output lines naming a standalone driver id, with the id."""
     return _line_extract(spark, tables_dir, "driver_id", L.driver_id)
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def qualified(dataset: str, table: str) -> str:
+    """Quoted ``dataset.table`` name."""
     return f"`{dataset}`.`{table}`"
 
 
@@ -24,4 +25,5 @@ def table_create_append(df: DataFrame, dataset: str, table: str, location: str |
 
 
 def read_table(spark: SparkSession, dataset: str, table: str) -> DataFrame:
+    """Read a catalog table."""
     return spark.table(qualified(dataset, table))

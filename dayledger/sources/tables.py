@@ -9,6 +9,7 @@ from dayledger.sources.schemas import TABLE_SCHEMAS
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Path of table ``name`` in a folder of tables."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 

@@ -18,6 +18,7 @@ from dayledger.streaming.runner import overwrite_batch, read_stream, run_availab
 
 
 def daily_sales_counts(sales: DataFrame, delay: str) -> DataFrame:
+    """Sales per UTC sale day, closed by a watermark of ``delay`` on sale time."""
     timed = sales.where(F.col("transfer_date").isNotNull()).select(
         F.timestamp_seconds("transfer_date").alias("sold_at")
     )
@@ -30,6 +31,7 @@ def daily_sales_counts(sales: DataFrame, delay: str) -> DataFrame:
 def run_daily_sales_counts(
     spark: SparkSession, source: str, output: str, checkpoint: str, delay: str = "7 days", max_files: int | None = 1
 ) -> str:
+    """Append the days closed since the last run to the Parquet table at ``output``."""
     use_utc(spark)
     use_rocksdb_state(spark)
     counts = daily_sales_counts(read_stream(spark, source, SALES, max_files=max_files), delay)
@@ -39,6 +41,7 @@ def run_daily_sales_counts(
 
 
 def hourly_event_counts(log: DataFrame) -> DataFrame:
+    """Log events per hour window and event type."""
     counted = log.groupBy(F.window("dttm", "1 hour"), "event").agg(F.count(F.lit(1)).alias("events"))
     return counted.select(F.col("window.start").alias("window_start"), "event", "events")
 
@@ -46,6 +49,7 @@ def hourly_event_counts(log: DataFrame) -> DataFrame:
 def run_hourly_event_counts(
     spark: SparkSession, source: str, output: str, checkpoint: str, max_files: int | None = None
 ) -> str:
+    """Process log rows added since the last run and rewrite the hourly counts."""
     use_utc(spark)
     use_rocksdb_state(spark)
     counts = hourly_event_counts(read_stream(spark, source, TASK_LOG, max_files=max_files))

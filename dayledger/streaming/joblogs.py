@@ -23,6 +23,7 @@ SUBMIT_KEY = -1
 
 
 def line_events(lines: DataFrame, polls: DataFrame) -> DataFrame:
+    """Submit lines and poll lines as one stream keyed by (run_id, poll key)."""
     submit = lines.select(
         "run_id", F.lit(SUBMIT_KEY).cast("long").alias("poll_key"), "line_no", "line",
         F.lit(None).cast("int").alias("return_code"),
@@ -32,6 +33,7 @@ def line_events(lines: DataFrame, polls: DataFrame) -> DataFrame:
 
 
 def summarize(events: DataFrame) -> DataFrame:
+    """Order-independent summaries per (run_id, poll key)."""
     line, order = F.col("line"), F.col("line_no")
     is_submit = F.col("poll_key") == SUBMIT_KEY
     state = F.when(~is_submit & L.is_state_line(line), L.driver_state(line))
@@ -46,6 +48,7 @@ def summarize(events: DataFrame) -> DataFrame:
 
 
 def outcomes_from_summaries(runs: DataFrame, summaries: DataFrame) -> DataFrame:
+    """Outcome rows from the current summaries and the runs table."""
     ids = summaries.where(F.col("poll_key") == SUBMIT_KEY).select(
         "run_id", "application_id", "driver_pod", "exit_code", "driver_id"
     )
@@ -65,6 +68,7 @@ def run_outcomes_stream(
     checkpoint: str,
     max_files: int | None = None,
 ) -> str:
+    """Process lines added since the last run and rewrite the outcome table."""
     use_utc(spark)
     use_rocksdb_state(spark)
     lines = read_stream(spark, lines_source, SUBMIT_LINES, max_files=max_files)

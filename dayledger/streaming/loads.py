@@ -34,6 +34,7 @@ def _load_batch(table: str, quarantine: str):
 def run_typed_load_stream(
     spark: SparkSession, source: str, table: str, quarantine: str, checkpoint: str, max_files: int | None = None
 ) -> str:
+    """Judge lines added since the last run; append accepted rows and quarantine rejects."""
     use_utc(spark)
     lines = read_stream(spark, source, SALE_LINES, max_files=max_files)
     writer = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(_load_batch(table, quarantine))
@@ -42,4 +43,5 @@ def run_typed_load_stream(
 
 
 def read_loaded(spark: SparkSession, table: str) -> DataFrame:
+    """The typed rows loaded so far."""
     return spark.read.schema(TYPED_SALES).parquet(table).select(*[f.name for f in TYPED_SALES.fields])

@@ -26,6 +26,7 @@ def run_price_statistics_stream(
     currency: str = "EUR",
     max_files: int | None = None,
 ) -> str:
+    """Process sale files added since the last run and rewrite the statistics at ``output``."""
     use_utc(spark)
     use_rocksdb_state(spark)
     side = pricing.prepare_rates(rate_docs, [currency])
@@ -38,4 +39,5 @@ def run_price_statistics_stream(
 
 
 def read_statistics(spark: SparkSession, output: str) -> DataFrame:
+    """Read the current statistics written by the stream."""
     return spark.read.parquet(output).select(*pricing.OUTPUT_COLUMNS)

@@ -29,6 +29,7 @@ def run_available(writer, timeout_s: float | None = None) -> StreamingQuery:
 
 
 def read_stream(spark, path: str, schema, fmt: str = "parquet", max_files: int | None = None) -> DataFrame:
+    """A file stream of ``path`` with a declared schema."""
     reader = spark.readStream.format(fmt).schema(schema)
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
