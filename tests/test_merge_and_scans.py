@@ -80,3 +80,28 @@ def test_next_in_order_matches_plain_lead(spark):
         for a, b in zip(ordered, ordered[1:] + [None]):
             expected[a[2]] = (b[2], b[3], True) if b else (None, None, False)
     assert got_map == expected
+
+
+def test_repeat_sales_index_recovers_known_growth(spark):
+    from dayledger.operators.price_index import repeat_sales_index
+
+    jan, feb, mar = 1704067200.0, 1706745600.0, 1709251200.0
+
+    def sale(t, paon, price, when):
+        row = {f.name: None for f in SALES.fields}
+        row.update(transaction=t, record_status="A", price=price, transfer_date=when,
+                   postcode="AB1 2CD", paon=paon, street="HIGH STREET", county="C")
+        return tuple(row[f.name] for f in SALES.fields)
+
+    # Made-up sales: every property rises 10% from January to February and
+    # another 20% from February to March.
+    rows = [
+        sale("a1", "1", 100.0, jan), sale("a2", "1", 110.0, feb),
+        sale("b1", "2", 200.0, jan), sale("b2", "2", 264.0, mar),
+        sale("c1", "3", 50.0, feb), sale("c2", "3", 60.0, mar),
+    ]
+    got = {str(r["month"]): r["index"] for r in repeat_sales_index(spark.createDataFrame(rows, SALES)).collect()}
+    assert set(got) == {"2024-01-01", "2024-02-01", "2024-03-01"}
+    assert abs(got["2024-01-01"] - 100.0) < 1e-9
+    assert abs(got["2024-02-01"] - 110.0) < 1e-6
+    assert abs(got["2024-03-01"] - 132.0) < 1e-6
