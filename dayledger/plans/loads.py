@@ -15,6 +15,7 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dayledger.functions.json import strip_space
 from dayledger.operators import conform
 from dayledger.session import build_session, use_utc, work_path
 from dayledger.sources import schemas
@@ -61,8 +62,10 @@ def typed_json_load(
     lines = read_lines(spark, input_path, input_format)
     judged = conform.judge_lines(lines)
     staged = work_dir or work_path(spark, "typed_json_load")
-    judged.write.mode("overwrite").parquet(staged)
-    staged_df = spark.read.parquet(staged)
+    # Stage the raw line and its reason only; the stripped text is cheap to
+    # recompute and would double the staged bytes.
+    judged.drop("_text").write.mode("overwrite").parquet(staged)
+    staged_df = spark.read.parquet(staged).withColumn("_text", strip_space(F.col("line")))
     rejects = staged_df.where(F.col("reason").isNotNull())
     if reject_path is None:
         if not rejects.isEmpty():
