@@ -4,7 +4,8 @@
   emitted once the watermark passes the end of the day, and sales arriving
   after that are dropped, so state stays bounded by the watermark delay.
 * Hourly scheduler-log event counts with no watermark: nothing is dropped
-  for arriving late, and every micro-batch rewrites the complete counts.
+  for arriving late; every micro-batch appends the windows it changed to a
+  changelog, and the current counts are the latest row per window and event.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from dayledger.session import use_utc
 from dayledger.sources.schemas import SALES, TASK_LOG
-from dayledger.streaming.runner import overwrite_batch, read_stream, run_available, use_rocksdb_state
+from dayledger.streaming.runner import changelog_batch, read_latest, read_stream, run_available, use_rocksdb_state
 
 
 def daily_sales_counts(sales: DataFrame, delay: str) -> DataFrame:
@@ -53,6 +54,11 @@ def run_hourly_event_counts(
     use_utc(spark)
     use_rocksdb_state(spark)
     counts = hourly_event_counts(read_stream(spark, source, TASK_LOG, max_files=max_files))
-    writer = counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
-    run_available(writer.foreachBatch(overwrite_batch(output)))
+    writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+    run_available(writer.foreachBatch(changelog_batch(output)))
     return output
+
+
+def read_hourly_counts(spark: SparkSession, output: str) -> DataFrame:
+    """Current hourly counts from the changelog."""
+    return read_latest(spark, output, ["window_start", "event"], ["window_start", "event", "events"])

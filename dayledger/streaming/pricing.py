@@ -4,7 +4,8 @@ Sales are read as a stream and joined to the static rate documents; a
 stateful aggregation keeps the running sum and count of converted amounts
 per (transfer_date, county, district, city, currency). There is no
 watermark: a sale months after its day still updates its group. Each
-micro-batch rewrites the result table with the complete aggregate.
+micro-batch appends only the groups it changed to a changelog table; the
+current statistics are the latest row of each group.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dayledger.operators import pricing
 from dayledger.session import use_utc
 from dayledger.sources.schemas import SALES
-from dayledger.streaming.runner import overwrite_batch, read_stream, run_available, use_rocksdb_state
+from dayledger.streaming.runner import changelog_batch, read_latest, read_stream, run_available, use_rocksdb_state
 
 
 def run_price_statistics_stream(
@@ -33,11 +34,12 @@ def run_price_statistics_stream(
     sales = read_stream(spark, sales_source, SALES, max_files=max_files)
     pairs = pricing.priced_pairs(sales, side)
     stats = pricing.average_by(pairs, ["transfer_date", *pricing.PLACE_KEYS, "currency"])
-    writer = stats.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
-    run_available(writer.foreachBatch(overwrite_batch(output)))
+    writer = stats.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+    run_available(writer.foreachBatch(changelog_batch(output)))
     return output
 
 
 def read_statistics(spark: SparkSession, output: str) -> DataFrame:
-    """Read the current statistics written by the stream."""
-    return spark.read.parquet(output).select(*pricing.OUTPUT_COLUMNS)
+    """The current statistics: the latest row of each group in the changelog."""
+    keys = ["transfer_date", *pricing.PLACE_KEYS, "currency"]
+    return read_latest(spark, output, keys, pricing.OUTPUT_COLUMNS)

@@ -36,17 +36,23 @@ def read_stream(spark, path: str, schema, fmt: str = "parquet", max_files: int |
     return reader.load(path)
 
 
-def overwrite_batch(path: str, partition_cols: list[str] | None = None):
-    """A ``foreachBatch`` function that replaces ``path`` with each batch.
-
-    For complete-mode aggregations every batch holds the whole result, and a
-    replayed batch rewrites the same content, so the sink is idempotent.
-    """
+def changelog_batch(path: str):
+    """A ``foreachBatch`` function for update-mode aggregations: each batch's
+    changed groups go to ``<path>/batch_id=<n>``. A replayed batch overwrites
+    its own folder, so the log holds every batch exactly once; readers take
+    the latest row per group with :func:`read_latest`."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        w = batch.write.mode("overwrite")
-        if partition_cols:
-            w = w.partitionBy(*partition_cols)
-        w.parquet(path)
+        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
     return write
+
+
+def read_latest(spark, path: str, keys: list[str], columns: list[str]) -> DataFrame:
+    """Current value of each group in a changelog written by :func:`changelog_batch`."""
+    from pyspark.sql import functions as F
+
+    log = spark.read.parquet(path)
+    values = [c for c in columns if c not in keys]
+    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
+    return latest.select(*[F.col(c) if c in keys else F.col(f"_v.{c}").alias(c) for c in columns])

@@ -94,7 +94,7 @@ def test_hourly_counts_keep_late_rows(spark, scratch, scale):
     src, out, ckpt = (os.path.join(scratch, n) for n in ("src", "out", "ckpt"))
     for _ in _deliver(log.orderBy(F.rand(5)), src):
         counts.run_hourly_event_counts(spark, src, out, ckpt)
-    got = spark.read.parquet(out)
+    got = counts.read_hourly_counts(spark, out)
     assert got.agg(F.sum("events")).first()[0] == log.count()
     assert_same_rows(spark_rows(got), spark_rows(counts.hourly_event_counts(log)), "hourly")
 
