@@ -11,6 +11,7 @@ from dayledger.plans import loads, pricing
 
 def test_price_statistics_main(spark, scratch):
     sales, rates = os.path.join(scratch, "sales.json"), os.path.join(scratch, "rates.json")
+    # A made-up sale and rate document.
     with open(sales, "w") as f:
         f.write(json.dumps({"county": "C", "district": "D", "city": "X", "price": 10, "transfer_date": 1709251200}) + "\n")
     with open(rates, "w") as f:
@@ -24,6 +25,7 @@ def test_price_statistics_main(spark, scratch):
 
 def test_typed_load_main(spark, scratch):
     lines = os.path.join(scratch, "lines")
+    # Two made-up raw lines, one of them not JSON.
     spark.createDataFrame(
         [(1, "f", 1, '{"transaction": "t", "price": 1}'), (2, "f", 2, "oops")],
         "line_id long, source_file string, line_no long, line string",

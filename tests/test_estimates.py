@@ -17,6 +17,7 @@ SCALE = "sf0.01"
 
 
 def test_indicator_and_scaled_estimate_on_points(spark):
+    # Made-up points, one of them on the unit circle.
     points = spark.createDataFrame([(0, 0.0, 0.0), (1, 1.0, 0.0), (2, 1.0, 1.0), (3, -0.5, 0.5)], "id long, x double, y double")
     inside = (F.col("x") * F.col("x") + F.col("y") * F.col("y")) <= 1
     assert [r[0] for r in points.orderBy("id").select(indicator(inside)).collect()] == [1, 1, 0, 1]

@@ -19,6 +19,8 @@ def _sale(t, status, price):
 
 
 def test_merge_rules_and_rerun(spark, scratch):
+    # Made-up records: a change, an identical repeat, a delete, an unknown
+    # status and a missing transaction id.
     batch = spark.createDataFrame(
         [
             _sale("a", "A", 1.0),
