@@ -69,25 +69,34 @@ def current_landings(landings: DataFrame) -> DataFrame:
     )
 
 
-def launches_of(body: Column) -> Column:
-    """The ``launches`` elements of a valid document as array<variant>, else NULL.
+def launches_in(doc: Column) -> Column:
+    """The ``launches`` elements of a parsed document as array<variant>, or
+    NULL unless the document is an object whose ``launches`` array holds
+    only elements with a string ``name``.
 
     ``$.name`` of an element that is not an object is absent, so checking
     that every element has a string name also checks they are objects.
     """
-    doc = J.single_object(J.strip_space(body))
     items = F.try_variant_get(J.field(doc, "launches"), "$", "array<variant>")
     each_named = F.forall(items, lambda x: F.coalesce(J.kind(J.field(x, "name")) == "string", F.lit(False)))
     return F.when(items.isNotNull() & each_named, items)
 
 
+def launches_of(body: Column) -> Column:
+    """The ``launches`` elements of a valid document text, else NULL."""
+    return launches_in(J.single_object(J.strip_space(body)))
+
+
 def judge(docs: DataFrame, body: str = "body", ds: str = "ds", location: Column | None = None) -> DataFrame:
     """Add status, n, names and message for each document row.
 
     ``location`` is what the message of an empty day names (the landed
     file's path, or the request URL for a landing not stored as a file).
+    The launches are parsed into their own column first, so each document
+    is parsed once however many outputs read them.
     """
-    items = launches_of(F.col(body))
+    parsed = docs.select("*", launches_of(F.col(body)).alias("_items"))
+    items = F.col("_items")
     names = F.transform(items, lambda x: F.variant_get(x, "$.name", "string"))
     n = F.size(items)
     joined = F.array_join(names, NAME_SEPARATOR)
@@ -96,8 +105,8 @@ def judge(docs: DataFrame, body: str = "body", ds: str = "ds", location: Column
         n > 0, F.format_string(LAUNCH_MESSAGE, n, F.col(ds).cast("string"), joined)
     ).otherwise(F.concat(F.lit(EMPTY_MESSAGE_PREFIX), where))
     valid = items.isNotNull()
-    return docs.select(
-        "*",
+    return parsed.select(
+        *[F.col(c) for c in docs.columns],
         F.when(valid, n).cast("int").alias("n"),
         F.when(valid, joined).alias("names"),
         F.when(valid, message).alias("message"),
@@ -158,24 +167,25 @@ def status_by_month(digested: DataFrame) -> DataFrame:
     )
 
 
-def body_kind(body: Column) -> Column:
-    """What a landed body holds: empty, html, launches, other_json, unparseable."""
-    stripped = J.strip_space(body)
-    value = J.single_json(stripped)
+def body_kind(stripped: Column, value: Column) -> Column:
+    """What a landed body holds: empty, html, launches, other_json,
+    unparseable; from its stripped text and its parsed JSON value."""
+    is_object = F.substring(stripped, 1, 1) == "{"
     return (
         F.when(stripped == "", "empty")
         .when(stripped.startswith("<"), "html")
-        .when(launches_of(body).isNotNull(), "launches")
+        .when(is_object & launches_in(value).isNotNull(), "launches")
         .when(value.isNotNull(), "other_json")
         .otherwise("unparseable")
     )
 
 
 def landing_status_audit(landings: DataFrame) -> DataFrame:
-    """Landings per feed, HTTP status and kind of body."""
-    return landings.groupBy("feed", "http_status", body_kind(F.col("body")).alias("kind")).agg(
-        F.count(F.lit(1)).alias("landings")
-    )
+    """Landings per feed, HTTP status and kind of body (each body parsed once)."""
+    stripped = landings.select("feed", "http_status", J.strip_space(F.col("body")).alias("_text"))
+    parsed = stripped.select("feed", "http_status", "_text", J.single_json(F.col("_text")).alias("_value"))
+    kinds = parsed.select("feed", "http_status", body_kind(F.col("_text"), F.col("_value")).alias("kind"))
+    return kinds.groupBy("feed", "http_status", "kind").agg(F.count(F.lit(1)).alias("landings"))
 
 
 def missing_days(feed_windows: DataFrame, landed: DataFrame) -> DataFrame:

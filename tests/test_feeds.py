@@ -187,3 +187,30 @@ def test_launch_items_against_python(spark, scale):
             is_int = isinstance(raw, NumberText) and raw.lstrip("-").isdigit() and -(2**63) <= int(raw) < 2**63
             expected.append((feed, ds, pos, int(raw) if is_int else None, str(item["name"])))
     assert got == sorted(expected)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_landing_audit_against_python(spark, scale):
+    from collections import Counter
+
+    from tests.pyjson import loads
+
+    landings = load(spark, data_dir(scale), "launch_landings")
+    got = {(r["feed"], r["http_status"], r["kind"]): r["landings"] for r in ops.landing_status_audit(landings).collect()}
+    expected = Counter()
+    for r in landings.collect():
+        text = r["body"].strip(" \t\n\r\x0b\x0c")
+        if text == "":
+            kind = "empty"
+        elif text.startswith("<"):
+            kind = "html"
+        elif launches(r["body"]) is not None:
+            kind = "launches"
+        else:
+            try:
+                loads(text)
+                kind = "other_json"
+            except (ValueError, RecursionError):
+                kind = "unparseable"
+        expected[(r["feed"], r["http_status"], kind)] += 1
+    assert got == dict(expected)
