@@ -6,6 +6,7 @@ import os
 import random
 
 import pandas as pd
+import pytest
 
 from dayledger.operators import merge
 from dayledger.operators.scans import running_aggregates
@@ -107,3 +108,31 @@ def test_repeat_sales_index_recovers_known_growth(spark):
     assert abs(got["2024-01-01"] - 100.0) < 1e-9
     assert abs(got["2024-02-01"] - 110.0) < 1e-6
     assert abs(got["2024-03-01"] - 132.0) < 1e-6
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_current_state_against_python(spark, scratch, scale):
+    from dayledger.sources.tables import load
+    from tests.conftest import data_dir
+
+    sales = load(spark, data_dir(scale), "price_paid")
+    root = os.path.join(scratch, "state")
+    merge.upsert(spark, root, sales)
+    got = {r["transaction"]: tuple(r) for r in merge.read_state(spark, root).collect()}
+    candidates, deleted = {}, set()
+    for r in sales.collect():
+        t = r["transaction"]
+        if t is None:
+            continue
+        if r["record_status"] == "D":
+            deleted.add(t)
+        elif r["record_status"] in ("A", "C"):
+            candidates.setdefault(t, []).append(tuple(r))
+    expected = {}
+    for t, rows in candidates.items():
+        if t in deleted:
+            continue
+        changes = [row for row in rows if row[-1] == "C"]
+        expected[t] = changes or [row for row in rows if row[-1] == "A"]
+    assert set(got) == set(expected)
+    assert all(got[t] in expected[t] for t in got)
