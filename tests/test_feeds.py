@@ -166,27 +166,48 @@ def test_backfill_with_url_fetch(spark, scratch):
     assert codes["2024-03-01"] == 200 and codes["2024-03-03"] == 599
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
-def test_launch_items_against_python(spark, scale):
+def _python_items(landings):
+    """Launch items of current valid documents, worked out in plain Python."""
     from tests.pyjson import NumberText, loads
 
-    landings = load(spark, data_dir(scale), "launch_landings")
-    got = sorted(tuple(r) for r in ops.launch_items(ops.current_landings(landings)).select(
-        "feed", F.col("ds").cast("string"), "pos", "launch_id", "name").collect())
     current = {}
     for r in landings.collect():
         k = (r["feed"], r["ds"])
         if k not in current or (r["fetched_at"], r["landing_id"]) > (current[k]["fetched_at"], current[k]["landing_id"]):
             current[k] = r
-    expected = []
+    items = []
     for (feed, ds), r in current.items():
         if launches(r["body"]) is None:
             continue
         for pos, item in enumerate(loads(r["body"].strip())["launches"], start=1):
             raw = item.get("id")
             is_int = isinstance(raw, NumberText) and raw.lstrip("-").isdigit() and -(2**63) <= int(raw) < 2**63
-            expected.append((feed, ds, pos, int(raw) if is_int else None, str(item["name"])))
-    assert got == sorted(expected)
+            items.append((feed, ds, pos, int(raw) if is_int else None, str(item["name"])))
+    return items
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_launch_items_against_python(spark, scale):
+    landings = load(spark, data_dir(scale), "launch_landings")
+    got = sorted(tuple(r) for r in ops.launch_items(ops.current_landings(landings)).select(
+        "feed", F.col("ds").cast("string"), "pos", "launch_id", "name").collect())
+    assert got == sorted(_python_items(landings))
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_name_reports_against_python(spark, scale):
+    landings = load(spark, data_dir(scale), "launch_landings")
+    items = ops.launch_items(ops.current_landings(landings))
+    freq = {r["name"]: (r["launches"], r["days"]) for r in ops.name_frequency(items).collect()}
+    seen = {r["name"]: (str(r["first_ds"]), str(r["last_ds"]), r["feeds"]) for r in ops.name_first_seen(items).collect()}
+    expected_freq, expected_seen = {}, {}
+    for feed, ds, _, _, name in _python_items(landings):
+        n, days = expected_freq.get(name, (0, set()))
+        expected_freq[name] = (n + 1, days | {(feed, ds)})
+        lo, hi, feeds_seen = expected_seen.get(name, (ds, ds, set()))
+        expected_seen[name] = (min(lo, ds), max(hi, ds), feeds_seen | {feed})
+    assert freq == {k: (n, len(d)) for k, (n, d) in expected_freq.items()}
+    assert seen == {k: (lo, hi, len(f)) for k, (lo, hi, f) in expected_seen.items()}
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
