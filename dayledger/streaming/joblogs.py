@@ -4,13 +4,17 @@ Both line streams are unioned into one stream keyed by (run_id, poll key),
 with poll key -1 for submit output. A stateful aggregation keeps, per key,
 only order-independent summaries (last/first match by line number, last
 state line, whether the poll failed), so lines may arrive in any order.
-Each micro-batch then rebuilds the outcome table from those summaries and
-the static runs table.
+
+Each micro-batch (update mode) appends the summaries it changed to a
+changelog partitioned by a hash bucket of ``run_id``, then recomputes the
+outcome of only the runs it touched, reading just the log partitions of
+their buckets, and appends those outcomes to an outcome changelog. :func:`read_outcomes` returns the latest outcome per
+run, with runs that never logged anything filled in from the runs table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dayledger.functions import joblogs as L
@@ -59,6 +63,19 @@ def outcomes_from_summaries(runs: DataFrame, summaries: DataFrame) -> DataFrame:
     return ops.outcomes_from(runs, ids, tracking).select(*ops.OUTCOME_COLUMNS)
 
 
+SUMMARY_BUCKETS = 64
+
+
+def _bucket(run_id: Column) -> Column:
+    return F.pmod(F.xxhash64(run_id), F.lit(SUMMARY_BUCKETS)).cast("int")
+
+
+def _latest_summaries(log: DataFrame) -> DataFrame:
+    cols = ["application_id", "driver_pod", "exit_code", "driver_id", "poll_state", "failed"]
+    latest = log.groupBy("run_id", "poll_key").agg(F.max_by(F.struct(*cols), "batch_id").alias("_v"))
+    return latest.select("run_id", "poll_key", *[F.col(f"_v.{c}").alias(c) for c in cols])
+
+
 def run_outcomes_stream(
     spark: SparkSession,
     runs: DataFrame,
@@ -68,16 +85,50 @@ def run_outcomes_stream(
     checkpoint: str,
     max_files: int | None = None,
 ) -> str:
-    """Process lines added since the last run and rewrite the outcome table."""
+    """Process lines added since the last run; append the new outcomes of
+    the runs they touch (read them with :func:`read_outcomes`)."""
     use_utc(spark)
     use_rocksdb_state(spark)
     lines = read_stream(spark, lines_source, SUBMIT_LINES, max_files=max_files)
     polls = read_stream(spark, polls_source, STATUS_POLLS, max_files=max_files)
     summaries = summarize(line_events(lines, polls))
+    summary_log = f"{output}/_summaries"
+    outcome_log = f"{output}/outcomes"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        outcomes_from_summaries(runs, batch).write.mode("overwrite").parquet(output)
+        changed = batch.withColumn("bucket", _bucket(F.col("run_id"))).persist()
+        try:
+            changed.write.mode("overwrite").partitionBy("bucket").parquet(f"{summary_log}/batch_id={batch_id}")
+            touched = changed.select("bucket", "run_id").distinct()
+            # At most SUMMARY_BUCKETS values: filtering on them prunes the
+            # log to the touched buckets when it is listed.
+            buckets = [r["bucket"] for r in touched.select("bucket").distinct().collect()]
+            in_touched = spark.read.parquet(summary_log).where(F.col("bucket").isin(buckets))
+            relevant = in_touched.join(touched, ["bucket", "run_id"], "left_semi")
+            touched_runs = runs.join(touched.select("run_id"), "run_id", "left_semi")
+            outcomes = outcomes_from_summaries(touched_runs, _latest_summaries(relevant))
+            outcomes.write.mode("overwrite").parquet(f"{outcome_log}/batch_id={batch_id}")
+        finally:
+            changed.unpersist()
 
-    writer = summaries.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
+    writer = summaries.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
     run_available(writer.foreachBatch(write))
     return output
+
+
+def read_outcomes(spark: SparkSession, runs: DataFrame, output: str) -> DataFrame:
+    """Current outcome of every run: the latest computed outcome, or for a
+    run with no submit output and no polls yet, its outcome from no lines."""
+    from dayledger.streaming.runner import read_latest
+
+    try:
+        latest = read_latest(spark, f"{output}/outcomes", ["run_id"], ops.OUTCOME_COLUMNS)
+    except Exception:
+        latest = None
+    empty = spark.createDataFrame(
+        [], "run_id long, poll_key long, application_id string, driver_pod string, exit_code int, "
+        "driver_id string, poll_state string, failed int",
+    )
+    quiet_runs = runs if latest is None else runs.join(latest.select("run_id"), "run_id", "left_anti")
+    quiet = outcomes_from_summaries(quiet_runs, empty)
+    return quiet if latest is None else latest.unionByName(quiet)

@@ -85,7 +85,7 @@ def test_outcome_stream_equals_batch_in_any_order(spark, scratch, scale):
         joblogs.run_outcomes_stream(spark, runs, lsrc, psrc, out, ckpt)
     joblogs.run_outcomes_stream(spark, runs, lsrc, psrc, out, ckpt)
     expected = batch_joblogs.job_run_outcomes(runs, lines, polls)
-    assert_same_rows(spark_rows(spark.read.parquet(out)), spark_rows(expected), "outcomes")
+    assert_same_rows(spark_rows(joblogs.read_outcomes(spark, runs, out)), spark_rows(expected), "outcomes")
 
 
 @pytest.mark.parametrize("scale", SCALES)
