@@ -63,7 +63,7 @@ def outcomes_from_summaries(runs: DataFrame, summaries: DataFrame) -> DataFrame:
     return ops.outcomes_from(runs, ids, tracking).select(*ops.OUTCOME_COLUMNS)
 
 
-SUMMARY_BUCKETS = 64
+SUMMARY_BUCKETS = 32
 
 
 def _bucket(run_id: Column) -> Column:
@@ -98,12 +98,16 @@ def run_outcomes_stream(
     def write(batch: DataFrame, batch_id: int) -> None:
         changed = batch.withColumn("bucket", _bucket(F.col("run_id"))).persist()
         try:
-            changed.write.mode("overwrite").partitionBy("bucket").parquet(f"{summary_log}/batch_id={batch_id}")
+            # One file per touched bucket rather than one per task and bucket.
+            changed.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(
+                f"{summary_log}/batch_id={batch_id}"
+            )
             touched = changed.select("bucket", "run_id").distinct()
-            # At most SUMMARY_BUCKETS values: filtering on them prunes the
-            # log to the touched buckets when it is listed.
+            # At most SUMMARY_BUCKETS values: only the log folders of the
+            # touched buckets are listed and read.
             buckets = [r["bucket"] for r in touched.select("bucket").distinct().collect()]
-            in_touched = spark.read.parquet(summary_log).where(F.col("bucket").isin(buckets))
+            paths = [f"{summary_log}/batch_id=*/bucket={b}" for b in buckets]
+            in_touched = spark.read.option("basePath", summary_log).parquet(*paths)
             relevant = in_touched.join(touched, ["bucket", "run_id"], "left_semi")
             touched_runs = runs.join(touched.select("run_id"), "run_id", "left_semi")
             outcomes = outcomes_from_summaries(touched_runs, _latest_summaries(relevant))
