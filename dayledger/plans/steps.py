@@ -30,15 +30,18 @@ def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def temp_view_sql(spark: SparkSession, tables_dir: str, currency: str = "EUR") -> DataFrame:
-    """Price statistics written as one Spark SQL statement over temp views."""
-    _t(spark, tables_dir, "price_paid").createOrReplaceTempView("price_paid")
-    pricing.conversion_rates(_t(spark, tables_dir, "rate_docs"), currency).createOrReplaceTempView("currencies")
+    """Price statistics written as one Spark SQL statement over temp views
+    (named with this package's prefix, so a session's own views are left alone)."""
+    _t(spark, tables_dir, "price_paid").createOrReplaceTempView("dayledger_sales")
+    pricing.conversion_rates(_t(spark, tables_dir, "rate_docs"), currency).createOrReplaceTempView(
+        "dayledger_currencies"
+    )
     return spark.sql(
         """
         SELECT date_from_unix_date(CAST(floor(transfer_date / 86400) AS INT)) AS transfer_date,
                county, district, city, `to` AS currency, avg(price * conversion_rate) AS price
-        FROM price_paid
-        JOIN currencies ON currencies.date = date_from_unix_date(CAST(floor(transfer_date / 86400) AS INT))
+        FROM dayledger_sales
+        JOIN dayledger_currencies c ON c.date = date_from_unix_date(CAST(floor(transfer_date / 86400) AS INT))
         GROUP BY 1, county, district, city, currency
         ORDER BY county, district, city, currency, transfer_date
         """
