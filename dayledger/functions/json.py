@@ -2,10 +2,9 @@
 expressions (no Python per row).
 
 ``try_parse_json`` accepts a value followed by trailing text, so
-:func:`single_json` parses the text wrapped in brackets, requires exactly
-one element, and requires the text to end the way that element's kind
-ends. A whole document's kind is read from its first character, which costs
-far less than deriving a full variant schema.
+:func:`single_json` parses the text inside brackets and checks that it was
+consumed whole. A whole document's kind is read from its first character,
+which costs far less than deriving a full variant schema.
 """
 
 from __future__ import annotations
@@ -49,7 +48,12 @@ def single_json(stripped: Column) -> Column:
     """The one JSON value held by already-stripped text, as a variant.
 
     NULL when the text is not exactly one JSON value (blank, truncated,
-    several values, trailing text).
+    several values, trailing text). The parser stops at the first complete
+    value, so the text is parsed wrapped as ``[text]`` (one element, and the
+    text ends the way that element's kind ends). A ``]`` inside the text
+    could close that wrapper early, so such text is parsed once more as
+    ``[text,0]``, which holds two elements only if the text was consumed
+    whole.
     """
     wrapped = F.try_parse_json(F.concat(F.lit("["), stripped, F.lit("]")))
     only = F.try_variant_get(wrapped, "$[0]", "variant")
@@ -62,7 +66,12 @@ def single_json(stripped: Column) -> Column:
         .when(first.isin("t", "f", "n"), last.isin("e", "l"))
         .otherwise(last.rlike("[0-9]"))
     )
-    return F.when(second.isNull() & ends_right, only)
+    sentinel = F.try_parse_json(F.concat(F.lit("["), stripped, F.lit(",0]")))
+    consumed_whole = F.try_variant_get(sentinel, "$[1]", "variant").isNotNull() & F.try_variant_get(
+        sentinel, "$[2]", "variant"
+    ).isNull()
+    whole = ~stripped.contains("]") | consumed_whole
+    return F.when(second.isNull() & ends_right & whole, only)
 
 
 def single_object(stripped: Column) -> Column:

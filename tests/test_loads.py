@@ -31,6 +31,9 @@ LINES = [
     (10, "f", 10, '{"newly_built":"Y"}'),
     (11, "f", 11, '{"street":true}'),
     (12, "f", 12, '{"a":1} x'),
+    (13, "f", 13, '{"price":1}]}'),
+    (14, "f", 14, '{"price":1}, {"price":2}'),
+    (15, "f", 15, '{"street": "a]b", "paon": "[1]"}'),
 ]
 
 
@@ -47,6 +50,7 @@ def test_reasons_on_made_up_lines(spark, lines_path):
     assert got == {
         1: None, 2: None, 3: "wrong_type", 4: "unknown_field", 5: "malformed", 6: None,
         7: "malformed", 8: "malformed", 9: "malformed", 10: "wrong_type", 11: "wrong_type", 12: "malformed",
+        13: "malformed", 14: "malformed", 15: None,
     }
 
 
@@ -64,13 +68,13 @@ def test_load_appends_and_sets_rejects_aside(spark, lines_path, scratch):
     reject = os.path.join(scratch, "rejects")
     kwargs = dict(reject_path=reject, table_location=os.path.join(scratch, "table"))
     name = loads.typed_json_load(spark, lines_path, "test_loads", "sales_a", **kwargs)
-    assert read_table(spark, "test_loads", "sales_a").count() == 3
+    assert read_table(spark, "test_loads", "sales_a").count() == 4
     loads.typed_json_load(spark, lines_path, "test_loads", "sales_a", **kwargs)
     table = read_table(spark, "test_loads", "sales_a")
-    assert table.count() == 6
+    assert table.count() == 8
     assert table.columns == SALE_FIELDS
     assert str(table.schema["price"].dataType) == "DecimalType(38,9)"
-    assert spark.read.parquet(reject).count() == 18
+    assert spark.read.parquet(reject).count() == 22
     assert name.endswith("`sales_a`")
 
 
