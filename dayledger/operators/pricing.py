@@ -152,7 +152,7 @@ def average_by(pairs: DataFrame, keys: list[str | Column], exact: bool = False)
     amount = F.col("price").cast(EXACT_PRICE) * F.col("conversion_rate").cast(EXACT_RATE)
     grouped = pairs.groupBy(*keys).agg(F.sum(amount).alias("_total"), F.count(amount).alias("_n"))
     mean = F.try_divide(F.col("_total").cast("double"), F.col("_n").cast("double"))
-    return grouped.select(*[k for k in keys], mean.alias("price"))
+    return grouped.select(*keys, mean.alias("price"))
 
 
 def price_statistics(
