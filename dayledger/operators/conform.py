@@ -82,14 +82,21 @@ def accepted_records(judged: DataFrame) -> DataFrame:
     only match the key itself.
     """
     ok = judged.where(F.col("reason").isNull())
+    as_text = ", ".join(f"{n} string" for n in schemas.NUMERIC_SALE_FIELDS)
     decoded = ok.select(
-        "_text", F.from_json("_text", schemas.TYPED_SALES, {"mode": "PERMISSIVE"}).alias("record")
+        "_text",
+        F.from_json("_text", schemas.TYPED_SALES, {"mode": "PERMISSIVE"}).alias("record"),
+        F.from_json("_text", as_text, {"mode": "PERMISSIVE"}).alias("texts"),
     )
     cols = []
     for f in schemas.TYPED_SALES.fields:
         value = F.col(f"record.{f.name}")
         if f.name in schemas.STRING_SALE_FIELDS:
             value = F.coalesce(_number_text(F.col("_text"), f.name), value)
+        elif f.name in schemas.NUMERIC_SALE_FIELDS:
+            # A number inside a string may carry surrounding spaces, which the
+            # JSON decimal reader refuses but the string-to-decimal cast trims.
+            value = F.coalesce(value, F.col(f"texts.{f.name}").try_cast(NUMERIC_TYPE))
         cols.append(value.cast(f.dataType).alias(f.name))
     return decoded.select(*cols)
 

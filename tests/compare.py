@@ -15,9 +15,9 @@ def _key(value):
     if isinstance(value, float):
         if math.isnan(value):
             return (2, "nan")
-        return (2, f"{value:.9g}")
+        return (2, f"{value + 0.0:.9g}")
     if isinstance(value, (int, Decimal)):
-        return (3, f"{float(value):.15g}")
+        return (3, f"{float(value) + 0.0:.15g}")
     if isinstance(value, (dt.date, dt.datetime)):
         return (4, value.isoformat())
     return (5, str(value))

@@ -34,6 +34,7 @@ LINES = [
     (13, "f", 13, '{"price":1}]}'),
     (14, "f", 14, '{"price":1}, {"price":2}'),
     (15, "f", 15, '{"street": "a]b", "paon": "[1]"}'),
+    (16, "f", 16, '{"transaction": "t16", "price": " 12 ", "transfer_date": "1e3"}'),
 ]
 
 
@@ -50,7 +51,7 @@ def test_reasons_on_made_up_lines(spark, lines_path):
     assert got == {
         1: None, 2: None, 3: "wrong_type", 4: "unknown_field", 5: "malformed", 6: None,
         7: "malformed", 8: "malformed", 9: "malformed", 10: "wrong_type", 11: "wrong_type", 12: "malformed",
-        13: "malformed", 14: "malformed", 15: None,
+        13: "malformed", 14: "malformed", 15: None, 16: None,
     }
 
 
@@ -62,16 +63,17 @@ def test_values_keep_every_digit_and_number_text(spark, lines_path):
     assert rows["t1"]["street"] is None
     assert Decimal("12345678901234567890.123456789") in [r["price"] for r in rows.values()]
     assert rows["12.50"]["price"] == Decimal("17.500000000")
+    assert (rows["t16"]["price"], rows["t16"]["transfer_date"]) == (Decimal("12.000000000"), Decimal("1000.000000000"))
 
 
 def test_load_appends_and_sets_rejects_aside(spark, lines_path, scratch):
     reject = os.path.join(scratch, "rejects")
     kwargs = dict(reject_path=reject, table_location=os.path.join(scratch, "table"))
     name = loads.typed_json_load(spark, lines_path, "test_loads", "sales_a", **kwargs)
-    assert read_table(spark, "test_loads", "sales_a").count() == 4
+    assert read_table(spark, "test_loads", "sales_a").count() == 5
     loads.typed_json_load(spark, lines_path, "test_loads", "sales_a", **kwargs)
     table = read_table(spark, "test_loads", "sales_a")
-    assert table.count() == 8
+    assert table.count() == 10
     assert table.columns == SALE_FIELDS
     assert str(table.schema["price"].dataType) == "DecimalType(38,9)"
     assert spark.read.parquet(reject).count() == 22
@@ -98,3 +100,44 @@ def test_against_python_rules(spark, scale):
             expected_rows.append(tuple(record[f] for f in SALE_FIELDS))
     assert_same_rows(spark_rows(conform.rejected_lines(judged)), expected_rejects, "rejects")
     assert_same_rows(spark_rows(conform.accepted_records(judged)), expected_rows, "accepted")
+
+
+def test_random_lines_against_python_rules(spark):
+    import json
+    import random
+
+    rng = random.Random(20240101)
+    # Made-up values, chosen to sit on the edges of the acceptance rules.
+    values = [
+        None, True, False, 0, -7, 12.5, 1e3, 12345678901234567890.5, "x", "", " 12 ", "1e3", "+5", ".5",
+        "5.", "0x10", "abc", "12,5", "-0", "été", "a]b", [1], {"k": 1}, "NaN",
+    ]
+    from dayledger.sources.schemas import SALE_FIELDS as FIELDS
+
+    lines = []
+    for i in range(600):
+        record = {}
+        for name in rng.sample(FIELDS, rng.randint(0, 6)):
+            record[name] = rng.choice(values)
+        if rng.random() < 0.05:
+            record["colour"] = "red"
+        text = json.dumps(record, separators=rng.choice([(",", ":"), (", ", ": ")]), ensure_ascii=rng.random() < 0.5)
+        roll = rng.random()
+        if roll < 0.03:
+            text = text[: max(1, len(text) // 2)]
+        elif roll < 0.06:
+            text = text + " }"
+        elif roll < 0.10:
+            text = " \t" + text + "\r"
+        lines.append((i, "f", i, text))
+    df = spark.createDataFrame(lines, "line_id long, source_file string, line_no long, line string")
+    judged = conform.judge_lines(df)
+    expected_rejects, expected_rows = [], []
+    for line_id, source, line_no, text in lines:
+        reason, record = judge_line(text)
+        if reason:
+            expected_rejects.append((line_id, source, line_no, reason))
+        else:
+            expected_rows.append(tuple(record[f] for f in SALE_FIELDS))
+    assert_same_rows(spark_rows(conform.rejected_lines(judged)), expected_rejects, "rejects")
+    assert_same_rows(spark_rows(conform.accepted_records(judged)), expected_rows, "accepted")
