@@ -104,3 +104,47 @@ def test_longest_failure_streak_ignores_gaps(spark):
     df = spark.createDataFrame([(3, p, p, "x", c) for p, c in codes.items()], POLLS)
     stats = joblogs.poll_failure_stats(df).first()
     assert (stats["polls"], stats["failed"], stats["longest_streak"]) == (9, 7, 4)
+
+
+def test_random_log_lines_against_python(spark):
+    import random
+    import re
+
+    from pyspark.sql import functions as F
+
+    from dayledger.functions import joblogs as L
+
+    rng = random.Random(7)
+    # Made-up fragments of submit output and status lines.
+    pieces = [
+        "INFO ", "application_1684948_6781", "application_", "application_12_", "pod name: job-ab12-driver",
+        "pod name: a-b-c1-driver-x-9z-driver", "pod name: -driver", "pod name: x-Ab-driver", "Exit code: 0",
+        "Exit code: 137", "Exit code: ", "Exit code: 99999999999", "driver-20240101-0001", "driver--",
+        '"driverState" : "RUNNING",', '"driverState" : RUNNING', '"driverState": "X"', " : ", ",", '"',
+        "\t", "  ", "\n", "text", "-", "_", "7",
+    ]
+    lines = ["".join(rng.choice(pieces) for _ in range(rng.randint(0, 6))) for _ in range(800)]
+    df = spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "i long, line string")
+    line = F.col("line")
+    got = {
+        r["i"]: tuple(r)[1:]
+        for r in df.select(
+            "i", L.application_id(line), L.driver_pod(line), L.exit_code(line), L.driver_id(line),
+            F.when(L.is_state_line(line), L.driver_state(line)),
+        ).collect()
+    }
+
+    def python_view(text):
+        app = re.search(r"(application[0-9_]+)", text)
+        pod = re.search(r"\s*pod name: ((.+?)-([a-z0-9]+)-driver)", text)
+        code = re.search(r"\s*Exit code: ([0-9]+)", text)
+        drv = re.search(r"(driver-[0-9\-]+)", text)
+        exit_code = int(code.group(1)) if code and int(code.group(1)) < 2**31 else None
+        state = None
+        if "driverState" in text:
+            parts = text.strip().split(" : ")
+            state = parts[1].replace(",", "").replace('"', "").strip() if len(parts) > 1 else None
+        return (app and app.group(1), pod and pod.group(1), exit_code, drv and drv.group(1), state)
+
+    for i, text in enumerate(lines):
+        assert got[i] == python_view(text), (text, got[i], python_view(text))
