@@ -235,3 +235,42 @@ def test_landing_audit_against_python(spark, scale):
                 kind = "unparseable"
         expected[(r["feed"], r["http_status"], kind)] += 1
     assert got == dict(expected)
+
+
+def test_random_documents_against_python(spark):
+    import json
+    import random
+
+    rng = random.Random(3)
+    # Made-up launch items and document shapes.
+    items = [
+        {"name": "A"}, {"name": "B & C"}, {"name": ""}, {"name": None}, {"name": 5}, {"id": 1}, {"name": "é]"},
+        {"name": "X", "id": 2.5}, "str", 3, None, [], {"name": ["a"]},
+    ]
+    bodies = []
+    for _ in range(500):
+        roll = rng.random()
+        if roll < 0.6:
+            doc = {"launches": [rng.choice(items) for _ in range(rng.randint(0, 4))], "count": 1}
+        elif roll < 0.7:
+            doc = {"msg": "x"}
+        elif roll < 0.8:
+            doc = {"launches": rng.choice([None, "x", {"name": "A"}, 3])}
+        else:
+            doc = rng.choice([[], None, "text", 1])
+        text = json.dumps(doc, indent=rng.choice([None, 2]), ensure_ascii=rng.random() < 0.5)
+        tail = rng.random()
+        if tail < 0.05:
+            text = "<html>" + text
+        elif tail < 0.1:
+            text = text + "]}"
+        elif tail < 0.15:
+            text = text[: len(text) // 2]
+        bodies.append(text)
+    df = spark.createDataFrame([("f", f"2024-01-{i % 28 + 1:02d}", str(i), b) for i, b in enumerate(bodies)],
+                               "feed string, ds string, url string, body string")
+    got = {r["url"]: (r["status"], r["n"], r["names"]) for r in ops.judge(df, location=F.col("url")).collect()}
+    for i, body in enumerate(bodies):
+        names = launches(body)
+        want = ("invalid", None, None) if names is None else ("ok", len(names), " & ".join(names))
+        assert got[str(i)] == want, (body, got[str(i)], want)
