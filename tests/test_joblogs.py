@@ -148,3 +148,53 @@ def test_random_log_lines_against_python(spark):
 
     for i, text in enumerate(lines):
         assert got[i] == python_view(text), (text, got[i], python_view(text))
+
+
+def test_random_poll_histories_against_tracking_loop(spark):
+    import random
+
+    rng = random.Random(5)
+    states = ["RUNNING", "SUBMITTED", "RELAUNCHING", "FINISHED", "FAILED", "UNKNOWN", "KILLED", "ERROR"]
+    rows, histories = [], {}
+    for run in range(60):
+        poll_no, line_no, history = 0, 0, []
+        for _ in range(rng.randint(0, 40)):
+            # Spread poll numbers so some runs cross the prefix-scan blocks.
+            poll_no += rng.choice([1, 1, 1, 2, 700])
+            failed = rng.random() < 0.4
+            reported = None
+            for _ in range(rng.randint(0, 3)):
+                line_no += 1
+                if rng.random() < 0.6:
+                    s = rng.choice(states)
+                    rows.append((run, poll_no, line_no, f'  "driverState" : "{s}",', 1 if failed else 0))
+                    reported = s
+                else:
+                    rows.append((run, poll_no, line_no, "some other line", 1 if failed else 0))
+            if not any(r[0] == run and r[1] == poll_no for r in rows[-3:]):
+                line_no += 1
+                rows.append((run, poll_no, line_no, "{", 1 if failed else 0))
+            history.append((poll_no, reported, failed))
+        histories[run] = history
+
+    def loop(history):
+        state, failures, timeline = "SUBMITTED", 0, []
+        for poll_no, reported, failed in history:
+            state = reported if reported is not None else state
+            failures += 1 if failed else 0
+            timeline.append((poll_no, state, failures))
+            if state in ("FINISHED", "UNKNOWN", "KILLED", "FAILED", "ERROR") or failures >= 11:
+                break
+        return timeline
+
+    polls = spark.createDataFrame(rows, POLLS)
+    got = {}
+    for r in joblogs.poll_state_timeline(polls).collect():
+        got.setdefault(r["run_id"], []).append((r["poll_no"], r["state"], r["failed_polls"]))
+    for run, history in histories.items():
+        assert sorted(got.get(run, [])) == loop(history), run
+    ends = {r["run_id"]: (r["end_state"], r["end_failed"]) for r in joblogs.tracking_from_summary(joblogs.poll_summary(polls)).collect()}
+    for run, history in histories.items():
+        timeline = loop(history)
+        if timeline:
+            assert ends[run] == (timeline[-1][1], timeline[-1][2]), run
