@@ -123,3 +123,63 @@ def test_properties_partitioning_and_rate_scaling(spark):
             assert doubled[r[:5]] is None
         else:
             assert abs(doubled[r[:5]] - 2 * r[5]) <= 1e-9 * abs(r[5])
+
+
+def test_random_sales_and_documents_against_python(spark):
+    import datetime as dt
+    import random
+
+    from dayledger.operators import pricing
+    from dayledger.sources.schemas import RATE_DOCS, SALES
+    from tests.compare import assert_same_rows, spark_rows
+
+    rng = random.Random(9)
+    days = ["2024-03-01", "2024-03-02", "2024-03-03", "2024-03-04"]
+    epoch = {"2024-03-01": 1709251200, "2024-03-02": 1709337600, "2024-03-03": 1709424000, "2024-03-04": 1709510400}
+    # Made-up rate documents: missing days, two documents a day, lower-case codes, NULL rates.
+    docs = []
+    for i in range(rng.randint(2, 7)):
+        end = rng.choice(days)
+        code = rng.choice(["EUR", "eur", "USD"])
+        rate = rng.choice([None, 1.25, 1.5, 0.8])
+        docs.append((i, "GBP", end, end, {end: {code: rate, "JPY": 150.0}, rng.choice(days): {"EUR": 9.0}}))
+    if not any(d[4][d[3]].get("EUR") or d[4][d[3]].get("eur") for d in docs):
+        docs.append((99, "GBP", days[0], days[0], {days[0]: {"EUR": 1.1}}))
+    # Made-up sales with NULL places, prices and dates, some at the last half second of a day.
+    sales = []
+    for i in range(300):
+        day = rng.choice(days + [None])
+        when = None if day is None else float(epoch[day] + rng.choice([0, 3600, 86399.5]))
+        row = {f.name: None for f in SALES.fields}
+        row.update(transaction=f"t{i}", record_status="A", transfer_date=when,
+                   price=rng.choice([None, 100.0, 250.5, 1e6]), county=rng.choice(["A", None]),
+                   district=rng.choice(["D", "E"]), city=rng.choice(["X", None]))
+        sales.append(tuple(row[f.name] for f in SALES.fields))
+
+    got = pricing.price_statistics(spark.createDataFrame(sales, SALES), spark.createDataFrame(docs, RATE_DOCS), "EUR")
+
+    def rate_of(doc):
+        day_rates = doc[4].get(doc[3]) or {}
+        if "EUR" in day_rates:
+            exact = day_rates["EUR"]
+            if exact is not None:
+                return exact
+        folded = [v for k, v in day_rates.items() if k.upper() == "EUR"]
+        return folded[0] if folded else None
+
+    groups = {}
+    for s in sales:
+        row = dict(zip([f.name for f in SALES.fields], s))
+        if row["transfer_date"] is None:
+            continue
+        day = (dt.date(1970, 1, 1) + dt.timedelta(days=int(row["transfer_date"] // 86400))).isoformat()
+        for doc in docs:
+            if doc[3] != day:
+                continue
+            key = (dt.date.fromisoformat(day), row["county"], row["district"], row["city"], "EUR")
+            amounts = groups.setdefault(key, [])
+            rate = rate_of(doc)
+            if row["price"] is not None and rate is not None:
+                amounts.append(row["price"] * rate)
+    expected = [(*k, (sum(v) / len(v)) if v else None) for k, v in groups.items()]
+    assert_same_rows(spark_rows(got), expected, "random pricing")
