@@ -43,3 +43,21 @@ def test_no_python_in_table_jobs(spark):
 def test_top_k_is_limited_before_the_shuffle(spark):
     plan = _plan(sales.top_districts_by_mean_price(spark, data_dir("sf0.001")))
     assert "WindowGroupLimit" in plan
+
+
+def test_no_python_in_json_and_feed_steps(spark):
+    from dayledger.operators import conform
+    from dayledger.operators import feeds as feed_ops
+    from dayledger.sources.tables import load
+
+    tables = data_dir("sf0.001")
+    judged = conform.judge_lines(load(spark, tables, "price_paid_lines"))
+    current = feed_ops.current_landings(load(spark, tables, "launch_landings"))
+    for df in [
+        conform.rejected_lines(judged),
+        conform.accepted_records(judged),
+        feed_ops.launch_items(current),
+        feed_ops.landing_status_audit(load(spark, tables, "launch_landings")),
+        steps.window_template(spark, tables),
+    ]:
+        assert not PYTHON_NODES.search(_plan(df))
