@@ -51,7 +51,9 @@ def judge_documents(
         pairs = F.size(F.array_distinct(F.expr(_PAIRS)))
         trusted = (F.col("n_words") >= 100) & (F.col("n_symbols") * 100 <= F.col("n_words")) & (pairs * 2 >= F.col("n_words"))
     counted = _counted(docs, id_col, text_col)
-    grams = counted.select(trusted.cast("int").alias("_trusted"), F.explode(_grams()).alias("_gram"))
+    # Both are columns before the grams are exploded, so they are computed once a text.
+    marked = counted.select(trusted.cast("int").alias("_trusted"), _grams().alias("_grams"))
+    grams = marked.select("_trusted", F.explode("_grams").alias("_gram"))
     ratios = _log_ratios(grams.groupBy("_gram").agg(F.count(F.lit(1)).alias("_raw"), F.sum("_trusted").alias("_good")))
 
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
