@@ -44,6 +44,18 @@ def field(v: Column, name: str) -> Column:
     return F.try_variant_get(v, f"$.{name}", "variant")
 
 
+# Shorter text always fits in a variant.
+_SURELY_FITS = 16 << 20
+
+
+def _parsed(text: Column) -> Column:
+    """The text's first JSON value; NULL if there is none. Fails for a value that is
+    valid but too large for a variant, which the parser alone would call invalid."""
+    valid = (F.octet_length(text) > _SURELY_FITS) & F.get_json_object(text, "$").isNotNull()
+    too_large = F.raise_error(F.lit("a JSON document is valid but too large to be read")).cast("variant")
+    return F.coalesce(F.try_parse_json(text), F.when(valid, too_large))
+
+
 def single_json(stripped: Column) -> Column:
     """The one JSON value held by already-stripped text, as a variant.
 
@@ -55,7 +67,7 @@ def single_json(stripped: Column) -> Column:
     ``[text,0]``, which holds two elements only if the text was consumed
     whole.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), stripped, F.lit("]")))
+    wrapped = _parsed(F.concat(F.lit("["), stripped, F.lit("]")))
     only = F.try_variant_get(wrapped, "$[0]", "variant")
     second = F.try_variant_get(wrapped, "$[1]", "variant")
     first, last = F.substring(stripped, 1, 1), F.substring(stripped, -1, 1)
@@ -66,7 +78,7 @@ def single_json(stripped: Column) -> Column:
         .when(first.isin("t", "f", "n"), last.isin("e", "l"))
         .otherwise(last.rlike("[0-9]"))
     )
-    sentinel = F.try_parse_json(F.concat(F.lit("["), stripped, F.lit(",0]")))
+    sentinel = _parsed(F.concat(F.lit("["), stripped, F.lit(",0]")))
     consumed_whole = F.try_variant_get(sentinel, "$[1]", "variant").isNotNull() & F.try_variant_get(
         sentinel, "$[2]", "variant"
     ).isNull()

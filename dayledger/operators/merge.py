@@ -1,20 +1,20 @@
 """Current state of each sale from addition, change and delete records.
 
 Per transaction: any delete record removes the sale; otherwise a change
-record wins over the addition. The batch is reduced with one aggregation
+record wins over the addition. Each batch is reduced with one aggregation
 per transaction (combined map-side, so a transaction delivered very many
-times is never gathered whole), then merged into a versioned Parquet state
-table: rows of transactions the batch touches are replaced or removed,
-other rows are carried over unchanged. Applying a batch again yields the
-same state.
+times is never gathered whole) and appended to the state table. The reduced
+rows keep deletions and which kind of record won, and reading combines them by
+the same rule. So the order and the split of deliveries don't matter, and
+applying a batch again changes nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dayledger.sources.committed import commit_folder, committed_folders, write_folder
 from dayledger.sources.schemas import SALE_FIELDS, SALES
 
 # Which record wins when a transaction has no delete record.
@@ -42,46 +42,33 @@ def reduce_batch(batch: DataFrame) -> DataFrame:
     )
 
 
-def merge_state(state: DataFrame, batch: DataFrame) -> DataFrame:
-    """The state after applying a batch of records."""
-    reduced = reduce_batch(batch)
-    touched = reduced.where(F.col("deleted") | F.col("row").isNotNull()).select("transaction")
-    kept = state.join(touched, "transaction", "left_anti")
-    upserts = reduced.where(~F.col("deleted") & F.col("row").isNotNull()).select(
-        *[F.col(f"row.{c}").alias(c) for c in SALE_FIELDS]
-    )
-    return kept.select(*SALE_FIELDS).unionByName(upserts)
-
-
-def _versions(spark: SparkSession, root: str) -> DataFrame:
-    schema = "path string, modificationTime timestamp, length long, content binary, version long"
-    return spark.read.format("binaryFile").schema(schema).load(root)
+def combine(reduced: DataFrame) -> DataFrame:
+    """One reduced row per transaction from those of several batches."""
+    return reduced.groupBy("transaction").agg(F.max("deleted").alias("deleted"), F.max("row").alias("row"))
 
 
-def latest_version(spark: SparkSession, root: str) -> int:
-    """The newest state version under ``root`` (0 when there is none)."""
-    try:
-        row = _versions(spark, root).agg(F.max("version").alias("v")).first()
-    except AnalysisException:
-        return 0
-    return int(row["v"]) if row and row["v"] is not None else 0
+def _reduced(spark: SparkSession, folders: list[str]) -> DataFrame:
+    return combine(spark.read.parquet(*folders))
 
 
 def read_state(spark: SparkSession, root: str) -> DataFrame:
-    """The latest version of the state table (empty before the first merge)."""
-    version = latest_version(spark, root)
-    if version == 0:
+    """The current sales (empty before the first batch)."""
+    folders = committed_folders(spark, root)
+    if not folders:
         return spark.createDataFrame([], SALES)
-    return spark.read.schema(SALES).parquet(f"{root}/version={version}")
+    current = _reduced(spark, folders).where(~F.col("deleted") & F.col("row").isNotNull())
+    return current.select(*[F.col(f"row.{c}").alias(c) for c in SALE_FIELDS])
 
 
-def upsert(spark: SparkSession, root: str, batch: DataFrame) -> int:
-    """Merge ``batch`` into the state table at ``root``; returns the new version.
+def upsert(spark: SparkSession, root: str, batch: DataFrame) -> None:
+    """Add a batch of records to the state table at ``root``. Only the reduced
+    batch is written; an unfinished write is never read."""
+    commit_folder(spark, root, write_folder(reduce_batch(batch), root))
 
-    The new state is written as a new version folder; earlier versions stay
-    readable, so a failed write never damages the current state.
-    """
-    version = latest_version(spark, root)
-    merged = merge_state(read_state(spark, root), batch)
-    merged.write.mode("overwrite").parquet(f"{root}/version={version + 1}")
-    return version + 1
+
+def compact(spark: SparkSession, root: str) -> None:
+    """Combine all batches so far into one folder, so that reads stay fast.
+    Run it now and then, but not while another compaction runs."""
+    folders = committed_folders(spark, root)
+    if len(folders) > 1:
+        commit_folder(spark, root, write_folder(_reduced(spark, folders), root), replaces=folders)

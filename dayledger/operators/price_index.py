@@ -7,7 +7,8 @@ squares fit of the monthly levels ``b`` is found from the normal equations
 ``X'y``, so Spark sums those contributions per (county, month, month) in an
 ordinary distributed aggregation; only the resulting small matrix (months
 by months, independent of the number of sales) is solved per county. The
-first month of a county is the base: index 100.
+first month of a county is the base: index 100. Months that no chain of resales
+links to it have no common base, so their index is NULL.
 """
 
 from __future__ import annotations
@@ -78,10 +79,14 @@ def repeat_sales_index(sales: DataFrame) -> DataFrame:
         # The first month is the base (level 0); solve for the others.
         beta = np.zeros(size)
         beta[1:] = np.linalg.lstsq(xtx[1:, 1:], xty[1:], rcond=None)[0]
-        return pd.DataFrame(
-            {"county": county, "month_no": months, "index": 100.0 * np.exp(beta), "pairs": pairs}
-        )
+        linked = np.zeros(size, dtype=bool)
+        reached = np.arange(size) == 0
+        while (reached & ~linked).any():
+            linked = reached
+            reached = linked | (xtx[linked] != 0).any(axis=0)
+        index = np.where(linked, 100.0 * np.exp(beta), np.nan)
+        return pd.DataFrame({"county": county, "month_no": months, "index": index, "pairs": pairs})
 
     solved = terms.groupBy("county").applyInPandas(_solve, "county string, month_no long, index double, pairs long")
     month = F.make_date((F.col("month_no") / 12).cast("int"), (F.col("month_no") % 12 + 1).cast("int"), F.lit(1))
-    return solved.select("county", month.alias("month"), "index", "pairs")
+    return solved.select("county", month.alias("month"), F.nanvl("index", F.lit(None).cast("double")).alias("index"), "pairs")

@@ -181,7 +181,7 @@ def sort_statistics(stats: DataFrame) -> DataFrame:
 
 def monthly_statistics(sales: DataFrame, rate_docs: DataFrame, currency: str = "EUR") -> DataFrame:
     """Mean converted price and priced-sale count per (month, county)."""
-    side = prepare_rates(rate_docs, [currency])
+    side = prepare_rates(rate_docs, [currency], require=False)
     pairs = priced_pairs(sales, side)
     return (
         pairs.groupBy(month_start("transfer_date").alias("month"), "county")
@@ -196,7 +196,7 @@ def statistics_rollup(sales: DataFrame, rate_docs: DataFrame, currency: str = "E
     One grouping-sets aggregation over the priced pairs: the grouping id
     tells a subtotal's NULL apart from a NULL place.
     """
-    side = prepare_rates(rate_docs, [currency])
+    side = prepare_rates(rate_docs, [currency], require=False)
     pairs = priced_pairs(sales, side)
     gid = F.col("gid")
     level = (

@@ -30,11 +30,12 @@ class RejectedLinesError(ValueError):
 
 def read_lines(spark: SparkSession, input_path: str, input_format: str = "parquet") -> DataFrame:
     """Sale lines: a table ``(line_id, source_file, line_no, line)`` in
-    Parquet, or plain text files (one line per row, no line ids)."""
+    Parquet, or plain text files. Their lines get ids that are unique in this
+    load and rise within each file."""
     if input_format == "text":
         df = read_text_lines(spark, input_path)
         return df.select(
-            F.lit(None).cast("long").alias("line_id"),
+            F.monotonically_increasing_id().alias("line_id"),
             "source_file",
             F.lit(None).cast("long").alias("line_no"),
             F.col("value").alias("line"),
@@ -101,11 +102,11 @@ def typed_json_load_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def main(argv: list[str]) -> None:
-    """Command-line entry point: INPUT DATASET TABLE [REJECT_PATH]."""
+    """Command-line entry point: INPUT DATASET TABLE [REJECT_PATH]; the input is JSON lines."""
     if len(argv) < 3:
         raise SystemExit("usage: INPUT DATASET TABLE [REJECT_PATH]")
     reject = argv[3] if len(argv) > 3 else None
-    typed_json_load(build_session("typed_json_load"), argv[0], argv[1], argv[2], reject)
+    typed_json_load(build_session("typed_json_load"), argv[0], argv[1], argv[2], reject, input_format="text")
 
 
 if __name__ == "__main__":

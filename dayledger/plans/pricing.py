@@ -68,7 +68,9 @@ def run_price_statistics_daily(
         & (F.col("transfer_date") < F.lit(hi * SECONDS_PER_DAY))
     )
     stats = pricing.price_statistics(in_range, rate_docs, currency)
-    parquet_partition_overwrite(stats, target_path, ["transfer_date"])
+    day = F.col("transfer_date").cast("date")
+    covers = (day >= F.lit(start).cast("date")) & (day < F.lit(end).cast("date"))
+    parquet_partition_overwrite(stats, target_path, ["transfer_date"], covers)
     return target_path
 
 

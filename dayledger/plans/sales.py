@@ -121,14 +121,17 @@ def current_sales_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     return merge.read_state(spark, root)
 
 
-def export_sales_by_month(sales: DataFrame, target: str, months: list[str] | None = None) -> None:
+def export_sales_by_month(sales: DataFrame, target: str, months: list[str | None] | None = None) -> None:
     """Write sales partitioned by UTC sale month (``month=YYYY-MM-01``; NULL
     months in their own folder). With ``months`` only those months are
-    rewritten; every other month folder is left byte for byte."""
+    rewritten (None names the NULL month); every other month folder is left byte
+    for byte. A rewritten month without any sales left becomes empty."""
     with_month = sales.select(*SALE_FIELDS, month_start(epoch_to_date("transfer_date")).alias("month"))
+    wanted = F.lit(True)
     if months is not None:
-        with_month = with_month.where(F.col("month").isin([F.lit(m).cast("date") for m in months]))
-    parquet_partition_overwrite(with_month, target, ["month"])
+        dated = [F.lit(m).cast("date") for m in months if m is not None]
+        wanted = F.coalesce(F.col("month").cast("date").isin(dated), F.lit(None in months))
+    parquet_partition_overwrite(with_month.where(wanted), target, ["month"], covers=wanted)
 
 
 def read_sales_by_month(spark: SparkSession, target: str) -> DataFrame:

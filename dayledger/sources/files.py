@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
+def is_missing_path(error: AnalysisException) -> bool:
+    """Whether a read failed because there is nothing at its path."""
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
 def read_json_lines(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """JSON lines; with a schema no inference pass is run over the input."""
     reader = spark.read
@@ -38,15 +45,22 @@ def parquet_overwrite(df: DataFrame, path: str, compression: str | None = None)
     writer.parquet(path)
 
 
-def parquet_partition_overwrite(df: DataFrame, path: str, partition_cols: list[str]) -> None:
+def parquet_partition_overwrite(
+    df: DataFrame, path: str, partition_cols: list[str], covers: Column | None = None
+) -> None:
     """Write Parquet partitioned by ``partition_cols``, replacing only the
     partitions present in ``df`` and leaving all other partitions untouched.
 
+    ``covers`` is a condition on the partition columns (as text) that says which
+    partitions ``df`` is the whole of. Those that exist but get no rows are
+    emptied.
+
     The rebalance hint lets adaptive execution size the write tasks: small
     partitions are merged, and a partition value holding a large share of
     the rows is split over several tasks (several files in its folder)
     instead of landing in one task.
     """
+    before = set() if covers is None else _partition_files(df.sparkSession, path, partition_cols, covers)
     (
         df.hint("rebalance", *partition_cols)
         .write.mode("overwrite")
@@ -54,3 +68,22 @@ def parquet_partition_overwrite(df: DataFrame, path: str, partition_cols: list[s
         .partitionBy(*partition_cols)
         .parquet(path)
     )
+    if before:
+        # A partition that got rows has new files only.
+        stale = before & _partition_files(df.sparkSession, path, partition_cols, covers)
+        empty = df.sparkSession.createDataFrame([], df.drop(*partition_cols).schema)
+        for folder in sorted({file.rsplit("/", 1)[0] for file in stale}):
+            empty.write.mode("overwrite").parquet(folder)
+
+
+def _partition_files(spark: SparkSession, path: str, partition_cols: list[str], covers: Column) -> set[str]:
+    """Files of the partitions that meet a condition; only lists them."""
+    columns = "path string, modificationTime timestamp, length long, content binary"
+    schema = ", ".join([columns, *[f"`{c}` string" for c in partition_cols]])
+    try:
+        files = spark.read.format("binaryFile").schema(schema).load(path)
+    except AnalysisException as error:
+        if is_missing_path(error):
+            return set()
+        raise
+    return {row["path"] for row in files.where(covers).select(F.col("path")).collect()}

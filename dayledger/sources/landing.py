@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dayledger.session import parallelism
+from dayledger.sources.files import is_missing_path
 
 DOCUMENT_SCHEMA = T.StructType(
     [
@@ -50,7 +51,9 @@ def read_documents(spark: SparkSession, root: str) -> DataFrame:
     """One row per landed document: feed, ds (text), location, body."""
     try:
         df = spark.read.schema(DOCUMENT_SCHEMA).text(root, wholetext=True)
-    except AnalysisException:
+    except AnalysisException as error:
+        if not is_missing_path(error):
+            raise
         return spark.createDataFrame([], "feed string, ds string, location string, body string")
     return df.select(
         "feed", "ds", F.col("_metadata.file_path").alias("location"), F.col("value").alias("body")
@@ -67,5 +70,7 @@ def landed_days(spark: SparkSession, root: str) -> DataFrame:
     try:
         files = spark.read.format("binaryFile").schema(schema).load(root)
         return files.select("feed", F.col("ds").cast("date").alias("ds")).distinct()
-    except AnalysisException:
+    except AnalysisException as error:
+        if not is_missing_path(error):
+            raise
         return spark.createDataFrame([], "feed string, ds date")

@@ -14,12 +14,14 @@ run, with runs that never logged anything filled in from the runs table.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dayledger.functions import joblogs as L
 from dayledger.operators import joblogs as ops
 from dayledger.session import use_utc
+from dayledger.sources.files import is_missing_path
 from dayledger.sources.schemas import STATUS_POLLS, SUBMIT_LINES
 from dayledger.streaming.runner import read_stream, run_available, use_rocksdb_state
 
@@ -127,7 +129,9 @@ def read_outcomes(spark: SparkSession, runs: DataFrame, output: str) -> DataFram
 
     try:
         latest = read_latest(spark, f"{output}/outcomes", ["run_id"], ops.OUTCOME_COLUMNS)
-    except Exception:
+    except AnalysisException as error:
+        if not is_missing_path(error):
+            raise
         latest = None
     empty = spark.createDataFrame(
         [], "run_id long, poll_key long, application_id string, driver_pod string, exit_code int, "

@@ -10,6 +10,7 @@ import pytest
 
 from dayledger.operators import merge
 from dayledger.operators.scans import running_aggregates
+from dayledger.sources.committed import committed_folders, write_folder
 from dayledger.sources.schemas import SALES
 
 
@@ -48,6 +49,22 @@ def test_merge_rules_and_rerun(spark, scratch):
     assert {r["transaction"]: r["price"] for r in merge.read_state(spark, root).collect()} == {"a": 2.0, "e": 7.0}
 
 
+def test_state_does_not_depend_on_delivery_order_or_unfinished_writes(spark, scratch):
+    # Made-up records, each delivered alone, in every order.
+    records = [_sale("a", "D", None), _sale("a", "A", 1.0), _sale("b", "C", 2.0), _sale("b", "A", 3.0)]
+    for n, order in enumerate([[0, 1, 2, 3], [3, 2, 1, 0], [1, 3, 0, 2]]):
+        root = os.path.join(scratch, f"ordered{n}")
+        for i in order:
+            merge.upsert(spark, root, spark.createDataFrame([records[i]], SALES))
+        # A write that was stopped before its commit.
+        write_folder(merge.reduce_batch(spark.createDataFrame([_sale("z", "A", 9.0)], SALES)), root)
+        assert [(r["transaction"], r["price"]) for r in merge.read_state(spark, root).collect()] == [("b", 2.0)]
+        merge.compact(spark, root)
+        assert len(committed_folders(spark, root)) == 1
+        merge.upsert(spark, root, spark.createDataFrame([_sale("a", "A", 5.0)], SALES))
+        assert [(r["transaction"], r["price"]) for r in merge.read_state(spark, root).collect()] == [("b", 2.0)]
+
+
 def test_running_aggregates_match_pandas_across_blocks(spark):
     rng = random.Random(7)
     rows = []
