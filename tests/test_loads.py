@@ -141,3 +141,13 @@ def test_random_lines_against_python_rules(spark):
             expected_rows.append(tuple(record[f] for f in SALE_FIELDS))
     assert_same_rows(spark_rows(conform.rejected_lines(judged)), expected_rejects, "rejects")
     assert_same_rows(spark_rows(conform.accepted_records(judged)), expected_rows, "accepted")
+
+
+def test_rejected_text_lines_can_be_told_apart(spark, scratch):
+    path = os.path.join(scratch, "lines.txt")
+    with open(path, "w") as f:
+        f.write("{}\nnot json\nnot json\n")  # made-up lines
+    lines = loads.read_lines(spark, path, "text")
+    rejects = conform.judge_lines(lines).where("reason is not null").collect()
+    assert len(rejects) == len({r["line_id"] for r in rejects}) == 2
+    assert all(r["source_file"].endswith("lines.txt") for r in rejects)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dayledger.operators import sales as ops
+from dayledger.operators.price_index import repeat_sales_index
 from dayledger.sources.schemas import SALES
 
 DAY = 86400.0
@@ -71,3 +72,15 @@ def test_median_even_count_and_nulls(spark):
                {"county": "C", "district": None, "price": 3.0})
     got = {r["district"]: (r["n"], r["median_price"], r["min_price"], r["max_price"]) for r in ops.median_price_by_district(df).collect()}
     assert got == {"D": (4, 3.0, 1.0, 10.0), None: (1, 3.0, 3.0, 3.0)}
+
+
+def test_price_index_has_no_value_without_a_link_to_the_base_month(spark):
+    # Made-up sales: one house sold in January and February, another in June and July.
+    sold = [("1", 0, 100.0), ("1", 40, 200.0), ("2", 160, 100.0), ("2", 190, 400.0)]
+    rows = [
+        dict(transaction=str(i), county="K", postcode="AB1 2CD", paon=house, street="A ROAD",
+             transfer_date=JAN1 + day * DAY, price=price)
+        for i, (house, day, price) in enumerate(sold)
+    ]
+    found = repeat_sales_index(_rows(spark, *rows)).orderBy("month").collect()
+    assert [r["index"] and round(r["index"], 6) for r in found] == [100.0, 200.0, None, None]
