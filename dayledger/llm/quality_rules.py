@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dayledger.session import materialize
+
 #: Buckets for one-word and for two-word sequences.
 BUCKETS = 1 << 16
 #: Added to each count, so that unseen sequences have a share.
@@ -57,20 +59,28 @@ def judge_documents(
     ratios = _log_ratios(grams.groupBy("_gram").agg(F.count(F.lit(1)).alias("_raw"), F.sum("_trusted").alias("_good")))
 
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
-    numbered = counted.withColumn("_row", F.monotonically_increasing_id()).select(
-        "_row", F.col(id_col).alias("_id"), *counts, F.explode_outer(_grams()).alias("_gram")
-    )
-    judged = (
-        numbered.join(F.broadcast(ratios), "_gram", "left")
-        .groupBy("_row")
-        .agg(F.first("_id").alias(id_col), *[F.first(c).alias(c) for c in counts], F.round(F.avg("_ratio"), 9).alias("log_ratio"))
-    )
+    judged = counted.select(F.col(id_col).alias("_id"), *counts, _grams().alias("_grams"))
+    judged = judged.select(F.col("_id").alias(id_col), *counts, _mean_ratio(F.col("_grams"), ratios).alias("log_ratio"))
     good = F.coalesce(F.col("log_ratio") >= least_ratio, F.lit(True))
-    return judged.drop("_row").withColumn("kept", ~F.col("base_failed") & good)
+    return judged.withColumn("kept", ~F.col("base_failed") & good)
+
+
+def _mean_ratio(grams: Column, ratios: DataFrame) -> Column:
+    """The mean log ratio of a text's grams, null without any. The ratios are a
+    table of fixed size, two times ``BUCKETS`` numbers, so they go into the plan
+    as one constant array with the gram as position."""
+    known = {r["_gram"]: r["_ratio"] for r in ratios.where("_ratio is not null").collect()}
+    if not known:
+        return F.lit(None).cast("double")
+    numbers = ",".join(f"{known.get(gram, 0.0):.9g}" for gram in range(2 * BUCKETS))
+    table = F.split(F.lit(numbers), ",").cast("array<double>")
+    total = F.aggregate(grams, F.lit(0.0), lambda sum_, gram: sum_ + F.get(table, gram))
+    return F.when(F.size(grams) > 0, F.round(total / F.size(grams), 9))
 
 
 def _log_ratios(counts: DataFrame) -> DataFrame:
     """Log of trusted over raw share for each gram; at most two times ``BUCKETS`` rows."""
+    counts = materialize(counts)
     total = counts.agg(F.sum("_raw").alias("_all_raw"), F.sum("_good").alias("_all_good"))
     share = lambda n, of: F.log((F.col(n) + PRIOR) / (F.col(of) + 2 * BUCKETS * PRIOR))
     ratio = F.when(F.col("_all_good") > 0, share("_good", "_all_good") - share("_raw", "_all_raw"))
