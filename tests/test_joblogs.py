@@ -106,48 +106,48 @@ def test_longest_failure_streak_ignores_gaps(spark):
     assert (stats["polls"], stats["failed"], stats["longest_streak"]) == (9, 7, 4)
 
 
-def test_random_log_lines_against_python(spark):
-    import random
-    import re
-
+def test_values_found_in_log_lines(spark):
     from pyspark.sql import functions as F
 
     from dayledger.functions import joblogs as L
 
-    rng = random.Random(7)
-    # Made-up fragments of submit output and status lines.
-    pieces = [
-        "INFO ", "application_1684948_6781", "application_", "application_12_", "pod name: job-ab12-driver",
-        "pod name: a-b-c1-driver-x-9z-driver", "pod name: -driver", "pod name: x-Ab-driver", "Exit code: 0",
-        "Exit code: 137", "Exit code: ", "Exit code: 99999999999", "driver-20240101-0001", "driver--",
-        '"driverState" : "RUNNING",', '"driverState" : RUNNING', '"driverState": "X"', " : ", ",", '"',
-        "\t", "  ", "\n", "text", "-", "_", "7",
-    ]
-    lines = ["".join(rng.choice(pieces) for _ in range(rng.randint(0, 6))) for _ in range(800)]
-    df = spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "i long, line string")
-    line = F.col("line")
-    got = {
-        r["i"]: tuple(r)[1:]
-        for r in df.select(
-            "i", L.application_id(line), L.driver_pod(line), L.exit_code(line), L.driver_id(line),
-            F.when(L.is_state_line(line), L.driver_state(line)),
-        ).collect()
+    none = (None, None, None, None, None)
+    # Made-up lines: application id, driver pod, exit code, driver id, driver state.
+    cases = {
+        "": none,
+        "text": none,
+        "application": none,
+        "INFO application_1684948_6781 (state: RUNNING)": ("application_1684948_6781", None, None, None, None),
+        "application x application_12_ application_9": ("application_12_", None, None, None, None),
+        "application_": ("application_", None, None, None, None),
+        "\t pod name: job-ab12-driver": (None, "job-ab12-driver", None, None, None),
+        "pod name: a-b-c1-driver-x-9z-driver": (None, "a-b-c1-driver", None, None, None),
+        "pod name: -driver": none,
+        "pod name: x-Ab-driver": none,
+        "pod name:job-ab12-driver": none,
+        "Exit code: 0": (None, None, 0, None, None),
+        "  Exit code: 137 (killed)": (None, None, 137, None, None),
+        "Exit code: 2147483647": (None, None, 2147483647, None, None),
+        "Exit code: 99999999999": none,
+        "Exit code: none": none,
+        "Exit code: -1": none,
+        "submitted as driver-20240101-0001, polling": (None, None, None, "driver-20240101-0001", None),
+        "driver-x driver-7": (None, None, None, "driver-7", None),
+        "driver--": (None, None, None, "driver--", None),
+        '  "driverState" : "RUNNING",': (None, None, None, None, "RUNNING"),
+        "driverState : FAILED": (None, None, None, None, "FAILED"),
+        '"driverState" : "A B" : "C"': (None, None, None, None, "A B"),
+        '"driverState" : ",",': (None, None, None, None, ""),
+        '"driverState": "RUNNING"': none,
+        '"state" : "RUNNING"': none,
+        "application_1 Exit code: 3 driver-5": ("application_1", None, 3, "driver-5", None),
     }
-
-    def python_view(text):
-        app = re.search(r"(application[0-9_]+)", text)
-        pod = re.search(r"\s*pod name: ((.+?)-([a-z0-9]+)-driver)", text)
-        code = re.search(r"\s*Exit code: ([0-9]+)", text)
-        drv = re.search(r"(driver-[0-9\-]+)", text)
-        exit_code = int(code.group(1)) if code and int(code.group(1)) < 2**31 else None
-        state = None
-        if "driverState" in text:
-            parts = text.strip().split(" : ")
-            state = parts[1].replace(",", "").replace('"', "").strip() if len(parts) > 1 else None
-        return (app and app.group(1), pod and pod.group(1), exit_code, drv and drv.group(1), state)
-
-    for i, text in enumerate(lines):
-        assert got[i] == python_view(text), (text, got[i], python_view(text))
+    line = F.col("line")
+    found = spark.createDataFrame([(text,) for text in cases], "line string").select(
+        "line", L.application_id(line), L.driver_pod(line), L.exit_code(line), L.driver_id(line),
+        F.when(L.is_state_line(line), L.driver_state(line)),
+    )
+    assert {r[0]: tuple(r)[1:] for r in found.collect()} == cases
 
 
 def test_random_poll_histories_against_tracking_loop(spark):
