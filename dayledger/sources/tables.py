@@ -7,6 +7,11 @@ from pyspark.sql import functions as F
 
 from dayledger.sources.schemas import TABLE_SCHEMAS
 
+# Identical rows that are numbered at once.
+_BLOCK = 10_000
+# Stand between values and for NULL in a row key.
+_BETWEEN, _NULL = "\x1f", "\x1e"
+
 
 def table_path(tables_dir: str, name: str) -> str:
     """Path of table ``name`` in a folder of tables."""
@@ -27,12 +32,16 @@ def load(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def load_with_row_key(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Like :func:`load`, plus ``_row_key``: the source file name and the
-    row's position in it, a row identity that does not depend on how the
-    scan is split into partitions."""
-    df = spark.read.parquet(table_path(tables_dir, name))
-    key = F.concat_ws(":", F.col("_metadata.file_name"), F.col("_metadata.row_index").cast("string"))
-    schema = TABLE_SCHEMAS[name]
-    return df.select(
-        *[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields], key.alias("_row_key")
-    )
+    """Like :func:`load`, plus ``_row_key``: the row's values and its number
+    among identical rows, so a row keeps its key however the table is split
+    into files. Identical rows are counted before they are shuffled, and
+    numbered in blocks, so that no array holds all of a very common row."""
+    df = load(spark, tables_dir, name)
+    counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    blocks = counted.withColumn("_first", F.explode(F.expr(f"sequence(1L, _n, {_BLOCK}L)")))
+    numbered = blocks.withColumn("_number", F.explode(F.expr(f"sequence(_first, least(_n, _first + {_BLOCK - 1}L))")))
+    # Engines write doubles differently as text, but not decimals.
+    plain = [F.col(c).try_cast("decimal(38,6)") if kind == "double" else F.col(c) for c, kind in df.dtypes]
+    values = [F.coalesce(value.cast("string"), F.lit(_NULL)) for value in plain]
+    key = F.concat_ws(_BETWEEN, *values, F.col("_number").cast("string"))
+    return numbered.select(*df.columns, key.alias("_row_key"))

@@ -134,11 +134,13 @@ def test_top_streets_bounds(spark, scale):
 def test_row_samples_reproduced_exactly_outside_spark(spark, scale):
     tables = data_dir(scale)
     path = table_path(tables, "price_paid")
+    types = dict(load(spark, tables, "price_paid").dtypes)
+    columns = list(types)
+    plain = [f"TRY_CAST({c} AS DECIMAL(38, 6))" if types[c] == "double" else c for c in columns]
+    values = ", ".join(f"coalesce(CAST({value} AS VARCHAR), chr(30))" for value in plain)
     kept = f"""
-        SELECT * FROM (
-          SELECT *, CAST('0x' || substr(md5('42:' || parse_filename(filename) || ':' || CAST(file_row_number AS VARCHAR)), 1, 8)
-                   AS BIGINT) / 4294967296.0 AS u
-          FROM read_parquet('{path}', filename = true, file_row_number = true))
+        SELECT *, CAST('0x' || substr(md5('42:' || concat_ws(chr(31), {values}, number)), 1, 8) AS BIGINT) / 4294967296.0 AS u
+        FROM (SELECT *, row_number() OVER (PARTITION BY {', '.join(columns)}) AS number FROM '{path}')
     """
     share = duckdb.sql(
         f"SELECT count(*), count(*) FILTER (WHERE newly_built) FROM ({kept}) WHERE u < 0.25"
@@ -155,3 +157,13 @@ def test_row_samples_reproduced_exactly_outside_spark(spark, scale):
     for r in got_means:
         n, m = means[r["county"]]
         assert r["sampled"] == n and math.isclose(r["mean_est"], m, rel_tol=1e-9)
+
+
+def test_row_keys_do_not_depend_on_files(spark, tmp_path):
+    sales = load(spark, data_dir("odd"), "price_paid")
+    sales = sales.unionByName(sales.limit(3))
+    sales.repartition(1).write.parquet(table_path(str(tmp_path / "one"), "price_paid"))
+    sales.repartition(5, "price").write.parquet(table_path(str(tmp_path / "five"), "price_paid"))
+    one, five = [load_with_row_key(spark, str(tmp_path / name), "price_paid") for name in ("one", "five")]
+    assert one.exceptAll(five).count() == 0 and one.count() == five.count() == sales.count()
+    assert one.select("_row_key").distinct().count() == one.count()
