@@ -4,8 +4,9 @@ Simple counts reject texts that are too short or repeat themselves. The rest is
 judged by language: hashed one- and two-word sequences are counted over the
 whole corpus, and over its trusted part. The mean logarithm of the ratio of
 their shares says whether a text reads like the trusted part or like what only
-the raw corpus has. A fixed threshold decides, so equal texts always get equal
-verdicts.
+the raw corpus has. The number of hash buckets grows with the number of distinct
+sequences, so a ratio means the same in a small and in a large corpus. A fixed
+threshold decides, so equal texts always get equal verdicts.
 """
 
 from __future__ import annotations
@@ -13,12 +14,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dayledger.operators.broadcast import broadcast_if_small
 from dayledger.session import materialize
 
-#: Buckets for one-word and for two-word sequences.
-BUCKETS = 1 << 16
-#: Added to each count, so that unseen sequences have a share.
-PRIOR = 0.5
+#: Distinct sequences that share a bucket on average.
+SEQUENCES_PER_BUCKET = 4
+#: The fewest buckets for one-word and for two-word sequences each.
+LEAST_BUCKETS = 1 << 13
+#: Occurrences with the corpus's average trusted share that each bucket has
+#: besides its own, so that rare sequences say little.
+PRIOR = 4.0
+#: Distinct sequences are counted among one in so many hashes.
+SAMPLED_HASHES = 64
+#: Neighbouring buckets that are joined as one row, and how many such rows are
+#: sent to every task at most (about 150 bytes each).
+BLOCK = 32
+BROADCAST_BLOCKS = 700_000
 #: The least mean log ratio of a document that is kept.
 LEAST_RATIO = -0.35
 
@@ -53,42 +64,51 @@ def judge_documents(
         pairs = F.size(F.array_distinct(F.expr(_PAIRS)))
         trusted = (F.col("n_words") >= 100) & (F.col("n_symbols") * 100 <= F.col("n_words")) & (pairs * 2 >= F.col("n_words"))
     counted = _counted(docs, id_col, text_col)
+    buckets = _bucket_numbers(counted)
     # Both are columns before the grams are exploded, so they are computed once a text.
-    marked = counted.select(trusted.cast("int").alias("_trusted"), _grams().alias("_grams"))
+    marked = counted.select(trusted.cast("int").alias("_trusted"), _grams(*buckets).alias("_grams"))
     grams = marked.select("_trusted", F.explode("_grams").alias("_gram"))
-    ratios = _log_ratios(grams.groupBy("_gram").agg(F.count(F.lit(1)).alias("_raw"), F.sum("_trusted").alias("_good")))
+    seen = materialize(grams.groupBy("_gram").agg(F.count(F.lit(1)).alias("_raw"), F.sum("_trusted").alias("_good")))
 
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
-    judged = counted.select(F.col(id_col).alias("_id"), *counts, _grams().alias("_grams"))
-    judged = judged.select(F.col("_id").alias(id_col), *counts, _mean_ratio(F.col("_grams"), ratios).alias("log_ratio"))
+    judged = counted.select(F.col(id_col).alias("_id"), "_key", *counts)
+    ratios = materialize(_mean_ratios(counted.select("_key", _grams(*buckets).alias("_grams")), seen, sum(buckets)))
+    judged = judged.join(broadcast_if_small(ratios, ratios.count()), "_key", "left")
+    judged = judged.select(F.col("_id").alias(id_col), *counts, "log_ratio")
     good = F.coalesce(F.col("log_ratio") >= least_ratio, F.lit(True))
     return judged.withColumn("kept", ~F.col("base_failed") & good)
 
 
-def _mean_ratio(grams: Column, ratios: DataFrame) -> Column:
-    """The mean log ratio of a text's grams, null without any. The ratios are a
-    table of fixed size, two times ``BUCKETS`` numbers, so they go into the plan
-    as one constant array with the gram as position."""
-    known = {r["_gram"]: r["_ratio"] for r in ratios.where("_ratio is not null").collect()}
-    if not known:
-        return F.lit(None).cast("double")
-    numbers = ",".join(f"{known.get(gram, 0.0):.9g}" for gram in range(2 * BUCKETS))
-    table = F.split(F.lit(numbers), ",").cast("array<double>")
-    total = F.aggregate(grams, F.lit(0.0), lambda sum_, gram: sum_ + F.get(table, gram))
-    return F.when(F.size(grams) > 0, F.round(total / F.size(grams), 9))
-
-
-def _log_ratios(counts: DataFrame) -> DataFrame:
-    """Log of trusted over raw share for each gram; at most two times ``BUCKETS`` rows."""
-    counts = materialize(counts)
-    total = counts.agg(F.sum("_raw").alias("_all_raw"), F.sum("_good").alias("_all_good"))
-    share = lambda n, of: F.log((F.col(n) + PRIOR) / (F.col(of) + 2 * BUCKETS * PRIOR))
-    ratio = F.when(F.col("_all_good") > 0, share("_good", "_all_good") - share("_raw", "_all_raw"))
-    return counts.join(F.broadcast(total)).select("_gram", ratio.alias("_ratio"))
+def _bucket_numbers(counted: DataFrame) -> tuple[int, int]:
+    """How many buckets the one-word and the two-word sequences get."""
+    sampled = lambda hashes, words: F.expr(
+        f"transform(filter({hashes}, x -> x & {SAMPLED_HASHES - 1} = 0), x -> struct({words} as words, x as hash))"
+    )
+    found = counted.select(F.explode(F.concat(sampled("_hashes", 1), sampled(_PAIRS, 2))).alias("_found"))
+    distinct = {r["words"]: r["count"] for r in found.distinct().groupBy("_found.words").count().collect()}
+    one, two = (distinct.get(words, 0) * SAMPLED_HASHES // SEQUENCES_PER_BUCKET for words in (1, 2))
+    return max(one, LEAST_BUCKETS), max(two, LEAST_BUCKETS)
+
+
+def _mean_ratios(texts: DataFrame, seen: DataFrame, buckets: int) -> DataFrame:
+    """``log_ratio`` of each ``_key`` with words: the mean over its ``_grams`` of
+    the log of trusted over raw share. Null if nothing is trusted."""
+    total = seen.agg(F.sum("_raw").alias("raw"), F.sum("_good").alias("good")).first()
+    share = (total["good"] or 0) / (total["raw"] or 1)
+    ratio = F.log((F.col("_good") + PRIOR * share) / (F.col("_raw") + PRIOR) / share) if share else F.lit(None)
+    block, place = F.floor(F.col("_gram") / BLOCK).alias("_block"), F.col("_gram") % BLOCK
+    blocks = seen.select(block, place.alias("_place"), ratio.cast("float").alias("_ratio")).groupBy("_block")
+    blocks = blocks.agg(*[F.max(F.when(F.col("_place") == i, F.col("_ratio"))).alias(f"_{i}") for i in range(BLOCK)])
+    blocks = blocks.select("_block", F.array(*[f"_{i}" for i in range(BLOCK)]).alias("_ratios"))
+    grams = texts.select("_key", F.explode("_grams").alias("_gram")).select("_key", block, place.cast("int").alias("_place"))
+    found = grams.join(broadcast_if_small(blocks, buckets // BLOCK + 1, BROADCAST_BLOCKS), "_block")
+    mean = F.avg(F.get("_ratios", F.col("_place")).cast("double"))
+    return found.groupBy("_key").agg(F.round(mean, 9).alias("log_ratio"))
 
 
 def _counted(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """The rule counts, with the word hashes of each text in ``_hashes``."""
+    """The rule counts, with the word hashes of each text in ``_hashes`` and
+    the same ``_key`` for equal texts."""
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     plain = text
     for symbol in SYMBOLS:
@@ -96,6 +116,7 @@ def _counted(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     own = docs.drop("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
     rows = own.select(
         "*",
+        F.xxhash64(text, F.length(text)).alias("_key"),
         F.array_remove(F.split(text, f"[{_BLANKS}]+"), "").alias("_words"),
         F.filter(F.split(text, "\n"), lambda x: x.rlike(f"[^{_BLANKS}]")).alias("_lines"),
         (F.length(text) - F.length(plain)).cast("long").alias("n_symbols"),
@@ -140,6 +161,7 @@ def _with_repeats(rows: DataFrame) -> DataFrame:
     return rows.withColumn("n_repeat_words", F.expr(covered)).drop("_runs", "_bits", "_sorted", "_places")
 
 
-def _grams() -> Column:
-    """Buckets of all one- and two-word sequences of a text."""
-    return F.expr(f"concat(transform(_hashes, x -> int(x & {BUCKETS - 1})), transform({_PAIRS}, x -> int(x & {BUCKETS - 1}) + {BUCKETS}))")
+def _grams(one: int, two: int) -> Column:
+    """Buckets of all one-word sequences of a text, and after them of its two-word
+    sequences, out of so many."""
+    return F.expr(f"concat(transform(_hashes, x -> pmod(x, {one}L)), transform({_PAIRS}, x -> pmod(x, {two}L) + {one}L))")

@@ -106,6 +106,15 @@ def test_rule_counts_match_plain_python(docs):
         assert not (row["base_failed"] and row["kept"])
 
 
+def test_junk_is_rejected_whatever_the_size_of_the_vocabulary(spark):
+    # Made-up texts: ordinary words from a large vocabulary, and junk with words of its own.
+    text = lambda n, word: f"array_join(transform(sequence(1, {n}), i -> {word}), ' ') text"
+    good = spark.range(3000).selectExpr("id doc_id", text(800, "concat('w', id * 800 + i)"))
+    junk = spark.range(10_000, 10_150).selectExpr("id doc_id", text(400, "concat('#x', (id * 37 + i) % 5000)"))
+    kept = judge_documents(good.union(junk)).groupBy((F.col("doc_id") >= 10_000).alias("junk"), "kept").count()
+    assert {(r["junk"], r["kept"]): r["count"] for r in kept.collect()} == {(False, True): 3000, (True, False): 150}
+
+
 def test_byte_bpe_equals_tiktoken_and_decodes_to_the_text(docs):
     ranks = byte_bpe.read_ranks()
     reference = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=byte_bpe._ranks(ranks), special_tokens={})
