@@ -4,7 +4,8 @@ A line's spread is the number of distinct sites that have it. Each line hash
 gets a HyperLogLog sketch of its sites. Sketches merge, so partial ones are
 built where the lines are read, and a line that half of the corpus has costs no
 more than a rare one. Where the estimate lies so near the threshold that its
-error could decide, the sites are counted exactly.
+error could decide, the sites are counted exactly. Copies of one document bring
+its lines to many sites too, so a line must also be in as many distinct texts.
 """
 
 from __future__ import annotations
@@ -25,14 +26,13 @@ def remove_shared_lines(
     text_col: str = "text",
     site_col: str = "source",
     min_sites: int = 10,
-    most_removed: float = 0.5,
 ) -> DataFrame:
-    """Remove lines that at least ``min_sites`` distinct sites have.
+    """Remove lines that at least ``min_sites`` distinct sites have, in at least as
+    many distinct texts.
 
     Lines end at ``\\n`` and are compared without surrounding blanks; lines that
-    are blank stay. A text that would lose more than ``most_removed`` of its
-    characters is left whole: such a text is a copy of a shared document, not a
-    page with a notice, and is a matter for document deduplication.
+    are blank stay. A text without any line of its own is left whole: nothing would
+    remain of it, and it is a matter for document deduplication.
 
     Returns all columns with the new text, and ``n_lines`` (of the old text) and
     ``n_removed``; columns of those names are replaced. Null texts stay null and
@@ -44,7 +44,10 @@ def remove_shared_lines(
     lines = lines.where(line != "").select("_key", "_site", "_at", F.xxhash64(line, F.length(line)).alias("_hash"))
 
     shared = materialize(_shared_lines(lines, min_sites))
-    found = lines.join(broadcast_if_small(shared, shared.count()), "_hash")
+    found = materialize(lines.select("_key", "_at", "_hash").join(broadcast_if_small(shared, shared.count()), "_hash"))
+    texts = found.groupBy("_hash", "_key").agg(F.count(F.lit(1))).groupBy("_hash").agg(F.count("_key").alias("_n"))
+    texts = materialize(texts.where(F.col("_n") >= min_sites).select("_hash"))
+    found = found.join(broadcast_if_small(texts, texts.count()), "_hash")
     removals = materialize(found.groupBy("_key").agg(F.collect_set("_at").alias("_removed")))
 
     # The lines pass the join as an array, so that they are split once a text.
@@ -53,7 +56,7 @@ def remove_shared_lines(
     places = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), "_removed")
     kept = F.array_join(F.transform(places, lambda i: F.col("_lines")[i]), "\n")
     joined = joined.withColumn("_kept", F.when(F.col("_removed").isNotNull(), kept))
-    enough = F.length("_kept") >= F.length(text_col) * (1 - most_removed)
+    enough = F.trim(F.replace("_kept", F.lit("\n"), F.lit(""))) != ""
     return joined.select(
         *[
             F.when(enough, F.col("_kept")).otherwise(F.col(c)).alias(c) if c == text_col else F.col(f"`{c}`")

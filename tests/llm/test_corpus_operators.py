@@ -204,6 +204,15 @@ def test_only_widely_shared_lines_go(spark):
     assert (found[90]["text"], found[91]["text"], found[92]["text"]) == ("All rights reserved", None, "")
 
 
+def test_short_pages_lose_shared_lines_and_copies_stay_whole(spark):
+    notice = "All rights reserved by the owners of this site\nHome and contact and help"
+    pages = [(i, f"page {i}\n{notice}", f"site{i}") for i in range(12)]
+    copies = [(i, "A story that many sites print\nwith an end\nown words", f"site{i}") for i in range(20, 32)]
+    found = _by_id(remove_shared_lines(spark.createDataFrame(pages + copies, "doc_id long, text string, source string")))
+    assert all((found[i]["text"], found[i]["n_removed"]) == (f"page {i}", 2) for i in range(12))
+    assert all((found[i]["text"], found[i]["n_removed"]) == (text, 0) for i, text, _ in copies)
+
+
 def test_quality_model_separates_held_out_rows(spark):
     data = os.environ["TEST_DATA_DIR"] + "/sf0.01"
     docs, labels = spark.read.parquet(f"{data}/documents.parquet"), spark.read.parquet(f"{data}/labels.parquet")
