@@ -7,7 +7,8 @@ positions at once, and around each hit Myers' bit-parallel algorithm computes
 the edit distance in words between the item and the closest part of the text.
 
 Words are runs of letters and digits in lower case, so punctuation and spacing
-make no difference.
+make no difference. In scripts that don't put spaces between words, such as
+Chinese and Thai, each character is a word.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dayledger.llm.text import hash_spans, letter_runs, slices
+from dayledger.llm.text import hash_spans, slices, words_of_any_script
 
 #: Words of a piece that are looked up.
 SEED_WORDS = 5
@@ -70,7 +71,7 @@ class _Index:
         seeds: dict[int, dict[int, list[tuple[int, int]]]] = defaultdict(lambda: defaultdict(list))
         for name, text in items:
             for texts in slices(pc.utf8_lower(pa.array([text]))):
-                hashes = letter_runs(texts).hashes
+                hashes = words_of_any_script(texts).hashes
             length = len(hashes)
             if not length:
                 continue
@@ -116,7 +117,7 @@ def _searcher(index: _Index):
         for batch in batches:
             found = []
             for texts in slices(pc.utf8_lower(batch.column(1))):
-                words = letter_runs(texts)
+                words = words_of_any_script(texts)
                 seen: dict[tuple[int, int], tuple[int, int]] = {}
                 for width, table in tables.items():
                     at = np.arange(max(len(words.hashes) - width + 1, 0))

@@ -11,6 +11,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cache
+from unicodedata import category
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +32,17 @@ _KINDS[_SPACE] = 0
 _KINDS[[*range(65, 91), *range(97, 123), *range(128, 256)]] = 1
 _KINDS[48:58] = 2
 
+# Kinds of code points: between words, part of a word, a word of its own, and
+# invisible ones that make no difference.
+_BETWEEN, _PART, _OWN, _NOTHING = range(4)
+#: Blocks of the scripts without spaces between words: Thai, Lao, Myanmar, Khmer,
+#: Tai, Balinese, Javanese, Japanese, Chinese and Yi.
+_UNSPACED = [
+    (0x0E00, 0x0EFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x1950, 0x19FF), (0x1A20, 0x1AAF), (0x1B00, 0x1B7F),
+    (0x2E80, 0x312F), (0x31A0, 0x4DBF), (0x4E00, 0xA4CF), (0xA980, 0xA9FF), (0xAA60, 0xAADF), (0xF900, 0xFAFF),
+    (0xFF66, 0xFF9F), (0x1AFF0, 0x1B16F), (0x20000, 0x3FFFF),
+]
+
 _BASE = 0x9E3779B97F4A7C15
 _powers: list[np.ndarray] = []
 
@@ -113,6 +126,53 @@ def letter_runs(texts: Texts, symbols: bool = False) -> Words:
     return Words(starts, ends, hash_spans(texts.data, starts, ends), np.searchsorted(starts, texts.bounds))
 
 
+def words_of_any_script(texts: Texts) -> Words:
+    """Runs of letters, marks and digits, whatever stands between them; each
+    character of a script without spaces is a word of its own. Spans are those in
+    the text without its invisible characters, such as soft hyphens."""
+    data, bounds = texts.data, texts.bounds
+    table = _point_kinds()
+    kinds = table[data]
+    edge = np.ones(len(data) + 1, dtype=bool)
+    leads = np.flatnonzero(data >= 0xC0)
+    if len(leads):
+        first = data[leads].astype(np.int64)
+        sizes = 2 + (first >= 0xE0) + (first >= 0xF0)
+        points = first & (0x7F >> sizes)
+        for i in range(1, 4):
+            longer = sizes > i
+            points[longer] = points[longer] << 6 | data[leads[longer] + i] & 0x3F
+        found = table[points]
+        for i in range(4):
+            kinds[leads[sizes > i] + i] = found[sizes > i]
+        if (found == _NOTHING).any():
+            seen = kinds != _NOTHING
+            bounds = np.concatenate([[0], np.cumsum(seen)])[bounds]
+            return words_of_any_script(Texts(texts.first, data[seen], bounds))
+    edge[1:-1] = kinds[1:] != kinds[:-1]
+    if len(leads):
+        edge[leads[found == _OWN]] = True
+    edge[bounds] = True
+    cuts = np.flatnonzero(edge)
+    starts, ends = cuts[:-1], cuts[1:]
+    real = kinds[starts] != _BETWEEN
+    starts, ends = starts[real], ends[real]
+    return Words(starts, ends, hash_spans(data, starts, ends), np.searchsorted(starts, bounds))
+
+
+@cache
+def _point_kinds() -> np.ndarray:
+    """The kind of every code point."""
+    groups = [category(chr(point)) for point in range(0x110000)]
+    kinds = np.array([_PART if group[0] in "LMN" else _NOTHING if group == "Cf" else _BETWEEN for group in groups], dtype=np.uint8)
+    for first, last in _UNSPACED:
+        block = kinds[first : last + 1]
+        block[block == _PART] = _OWN
+    kinds[0x200B] = _BETWEEN  # the zero-width space
+    kinds[0xFE00:0xFE10] = kinds[0xE0100:0xE01F0] = _NOTHING  # variants of the character before
+    return kinds
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit values (the MurmurHash3 finalizer)."""
     x = x ^ (x >> np.uint64(33))

@@ -171,6 +171,20 @@ def test_leaks_are_found_up_to_the_error_budget(spark):
     assert found == {(0, 7): 0, (1, 7): 3}
 
 
+def test_leaks_are_found_in_any_script_and_punctuation(spark):
+    items = [(1, "今天天气很好我们去公园散步"), (2, "what is the oldest bridge"), (3, "สะพานเก่าที่สุดอยู่ที่ไหน"), (4, "une île très éloignée")]
+    texts = [
+        "他说今天天气很好，我们去公园散步吧。",
+        "He asked “What is the\u00a0oldest—bridge”… twice",
+        "เขาถามว่าสะพานเก่าที่สุดอยู่ที่ไหนเมื่อวาน",
+        "C’est «une île très éloi\u00adgnée»",
+        "what is the oldest bridgehead, 今天很好",
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts, 1)), "doc_id long, text string")
+    found = find_leaks(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["item_id"], r["n_errors"]) for r in found) == [(i, i, 0) for i in range(1, 5)]
+
+
 def test_word_distance_equals_dynamic_programming():
     rng = np.random.default_rng(4)
     for _ in range(200):
