@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dayledger.llm import byte_bpe, token_files
+from dayledger.llm import byte_bpe, pair_checked_bpe, token_files
 from dayledger.llm.decontaminate import find_leaks
 from dayledger.llm.licences import find_licences, fit_licences
 from dayledger.llm.line_dedup import remove_shared_lines
@@ -97,6 +97,17 @@ def byte_bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def checked_bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Encode every document by guessed and checked tokens, decode the ids, and give
+    digests of both."""
+    tokenizer = pair_checked_bpe.read_vocabulary()
+    encoded = pair_checked_bpe.encode(_documents(spark, tables_dir).select("doc_id", "text"), tokenizer).drop("text")
+    decoded = pair_checked_bpe.decode(encoded, tokenizer)
+    return decoded.select(
+        "doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+    )
+
+
 def licence_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licence notices in the documents, with family and probability."""
     docs = _documents(spark, tables_dir)
