@@ -21,7 +21,6 @@ from __future__ import annotations
 import heapq
 import json
 import os
-from collections.abc import Callable, Iterator
 from functools import lru_cache
 from pathlib import Path
 
@@ -29,9 +28,8 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from dayledger.llm.arrow_columns import add_columns
 from dayledger.llm.byte_bpe import piece_starts
 from dayledger.llm.text import Texts, ranges, slices
 
@@ -259,7 +257,7 @@ def encode(docs: DataFrame, tokenizer: bytes, text_col: str = "text") -> DataFra
 
         return convert
 
-    return _with_columns(docs, text_col, start, "n_tokens long, token_ids binary")
+    return add_columns(docs, text_col, start, "n_tokens long, token_ids binary")
 
 
 def decode(encoded: DataFrame, tokenizer: bytes, ids_col: str = "token_ids") -> DataFrame:
@@ -280,28 +278,4 @@ def decode(encoded: DataFrame, tokenizer: bytes, ids_col: str = "token_ids") ->
 
         return convert
 
-    return _with_columns(encoded, ids_col, start, "decoded string")
-
-
-def _with_columns(rows: DataFrame, source: str, start: Callable[[], Callable], added: str) -> DataFrame:
-    """Add columns made of one column. ``start`` is called once in each task and
-    returns a function that converts an array, a few rows at a time. The other
-    columns pass through as one struct."""
-    fields = StructType.fromDDL(added).fields
-    names = [field.name for field in fields]
-    others = [F.col(f"`{c}`") for c in rows.columns if c not in names]
-    if source in names:
-        raise ValueError(f"the column {source} would be replaced by the result")
-    packed = rows.select(F.struct(*others).alias("row"), F.col(f"`{source}`").alias("value"))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        convert = start()
-        for batch in batches:
-            done = 0
-            for columns in convert(batch.column(1)):
-                row = batch.column(0).slice(done, len(columns[0]))
-                done += len(row)
-                yield pa.RecordBatch.from_arrays([row, *columns], names=["row", *names])
-
-    out = packed.mapInArrow(run, StructType([packed.schema["row"], *fields]))
-    return out.select("row.*", *names)
+    return add_columns(encoded, ids_col, start, "decoded string")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from dayledger.llm import byte_bpe, pair_checked_bpe, token_files
 from dayledger.llm.decontaminate import find_leaks
+from dayledger.llm.importance_resampling import bucket_gains, draw_by_weight, feature_counts, weigh
 from dayledger.llm.licences import find_licences, fit_licences
 from dayledger.llm.line_dedup import remove_shared_lines
 from dayledger.llm.near_dedup import near_duplicates
@@ -108,6 +109,15 @@ def checked_bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def target_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Importance of every document for a corpus like the benchmark texts, and the
+    tenth of the documents of 20 words or more that is drawn by it."""
+    docs = _documents(spark, tables_dir).select("doc_id", "text")
+    gains = bucket_gains(feature_counts(docs), feature_counts(spark.read.parquet(f"{tables_dir}/benchmark.parquet")))
+    drawn = draw_by_weight(weigh(docs, gains).drop("text"), percent=10, least_words=20, seed=2024)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
 def licence_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licence notices in the documents, with family and probability."""
     docs = _documents(spark, tables_dir)
