@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dayledger.llm import byte_bpe, pair_checked_bpe, token_files
+from dayledger.llm.conversation_repair import apply_edits, digest_conversations, find_edits, turn_gaps
 from dayledger.llm.decontaminate import find_leaks
 from dayledger.llm.importance_resampling import bucket_gains, draw_by_weight, feature_counts, weigh
 from dayledger.llm.licences import find_licences, fit_licences
@@ -20,7 +21,7 @@ from dayledger.llm.quality_classifier import fit_quality, held_out, score_qualit
 from dayledger.llm.quality_rules import judge_documents
 from dayledger.llm.sharding import stratified_shards
 from dayledger.llm.substring_dedup import remove_repeated_passages
-from dayledger.session import work_path
+from dayledger.session import materialize, work_path
 
 #: Texts that score less are rejected.
 LEAST_QUALITY = 0.3
@@ -118,6 +119,24 @@ def target_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
     return drawn.select("doc_id", "n_features", "weight", "score", "rank")
 
 
+def conversation_repairs(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Faults and cheapest repair of all ``conversations`` (ids, repeats allowed), and
+    a checksum of the repaired messages. Those without ``turns`` have no faults."""
+    edits = materialize(find_edits(turns))
+    digests = digest_conversations(apply_edits(turns, edits))
+    found = conversations.select("conv_id").distinct()
+    for part in (turn_gaps(turns), edits, digests):
+        part = part.withColumnRenamed("conv_id", "_id")
+        found = found.join(part, F.col("conv_id").eqNullSafe(F.col("_id")), "left").drop("_id")
+    numbers = ["gaps", "blank", "duplicate", "truncated", "illegal", "cost"]
+    return found.select(
+        "conv_id",
+        *[F.coalesce(name, F.lit(0).cast("long")).alias(name) for name in numbers],
+        F.coalesce("audit", F.lit("")).alias("audit"),
+        F.coalesce("sha256", F.sha2(F.lit(b""), 256)).alias("repaired_sha256"),
+    )
+
+
 def licence_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licence notices in the documents, with family and probability."""
     docs = _documents(spark, tables_dir)
