@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dayledger.operators import merge, sales as ops
+from dayledger.operators import history, merge, sales as ops
 from dayledger.operators.price_index import repeat_sales_index
 from dayledger.session import use_utc, work_path
 from dayledger.sources.files import parquet_partition_overwrite
@@ -152,6 +152,21 @@ def repeat_sales_price_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     return repeat_sales_index(_sales(spark, tables_dir))
 
 
+def sales_state_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Add the sale deliveries to a fresh history table and read every version of each sale."""
+    use_utc(spark)
+    root = work_path(spark, "sales_state_history")
+    history.add_delivery(spark, root, load(spark, tables_dir, "sale_deliveries"))
+    return history.read_history(spark, root)
+
+
+def price_revisions_by_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each delivery revised the sales count and mean price of every month and county."""
+    use_utc(spark)
+    deliveries = load(spark, tables_dir, "sale_deliveries")
+    return history.price_revisions(history.versions(history.reduce_delivery(deliveries)), deliveries)
+
+
 # Reference SQL (DuckDB dialect) over the tables registered as views.
 
 SALE_DAY_SQL = "(DATE '1970-01-01' + CAST(floor(transfer_date / 86400) AS INTEGER))"
@@ -276,3 +291,39 @@ SELECT {_SALE_COLUMNS} FROM price_paid
 WHERE transaction IS NOT NULL
   AND CAST('0x' || substr(md5('42:' || transaction), 1, 8) AS BIGINT) / 4294967296.0 < 0.1
 """
+
+SALES_STATE_HISTORY_SQL = f"""
+WITH records AS (
+  SELECT *, CASE record_status WHEN 'D' THEN 3 WHEN 'C' THEN 2 ELSE 1 END AS priority
+  FROM sale_deliveries WHERE record_status IN ('A', 'C', 'D')
+), deletions AS (
+  SELECT transaction, min(delivered_at) AS deleted_at FROM records WHERE record_status = 'D' GROUP BY 1
+), moments AS (
+  SELECT DISTINCT r.transaction, r.delivered_at AS moment
+  FROM records r LEFT JOIN deletions d USING (transaction) WHERE d.deleted_at IS NULL OR r.delivered_at <= d.deleted_at
+), states AS (
+  SELECT m.transaction AS id, moment, arg_max(r, (priority, r.delivered_at, record_id)) AS r
+  FROM moments m JOIN records r ON m.transaction = r.transaction AND r.delivered_at <= m.moment GROUP BY 1, 2
+), compared AS (
+  SELECT id, moment, {", ".join(f"r.{c}" for c in SALE_FIELDS)},
+         row({", ".join(f"r.{c}" for c in SALE_FIELDS)}) AS now, lag(now) OVER (PARTITION BY id ORDER BY moment) AS before
+  FROM states
+)
+SELECT {_SALE_COLUMNS}, CAST(row_number() OVER w AS INTEGER) AS version, moment AS valid_from, lead(moment) OVER w AS valid_to
+FROM compared WHERE before IS NULL OR now IS DISTINCT FROM before
+WINDOW w AS (PARTITION BY id ORDER BY moment)
+"""
+
+PRICE_REVISIONS_BY_DELIVERY_SQL = f"""
+WITH history AS ({SALES_STATE_HISTORY_SQL}), deliveries AS (
+  SELECT delivered_at, lag(delivered_at) OVER (ORDER BY delivered_at) AS previous
+  FROM (SELECT DISTINCT delivered_at FROM sale_deliveries)
+), grouped AS (
+  SELECT delivered_at, {SALE_MONTH_SQL} AS month, county, count(*) AS sales, avg(price) AS mean_price
+  FROM deliveries JOIN history ON valid_from <= delivered_at AND (valid_to IS NULL OR valid_to > delivered_at)
+  WHERE record_status <> 'D' AND price IS NOT NULL AND transfer_date IS NOT NULL GROUP BY 1, 2, 3
+)
+SELECT g.delivered_at, g.month, g.county, g.sales, g.mean_price, p.sales AS prev_sales, p.mean_price AS prev_mean_price
+FROM grouped g JOIN deliveries d USING (delivered_at)
+LEFT JOIN grouped p ON p.delivered_at = d.previous AND p.month = g.month AND p.county IS NOT DISTINCT FROM g.county
+"""

@@ -134,7 +134,17 @@ TASK_LOG = T.StructType(
     ]
 )
 
+# Sales as dated update files: each record with its number and delivery time.
+SALE_DELIVERIES = T.StructType(
+    [
+        T.StructField("record_id", T.LongType(), True),
+        T.StructField("delivered_at", T.TimestampNTZType(), True),
+        *SALES.fields,
+    ]
+)
+
 TABLE_SCHEMAS = {
+    "sale_deliveries": SALE_DELIVERIES,
     "price_paid": SALES,
     "price_paid_lines": SALE_LINES,
     "rate_docs": RATE_DOCS,

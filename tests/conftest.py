@@ -24,6 +24,7 @@ TABLES = [
     "submit_lines",
     "status_polls",
     "task_log",
+    "sale_deliveries",
 ]
 
 
