@@ -7,7 +7,7 @@ A task attempt logs ``running`` and then ``success``, ``failed`` or
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dayledger.functions.dates import seconds_between, timestamp_day
@@ -17,6 +17,7 @@ END_EVENTS = ["success", "failed"]
 # A log row counts as late when it arrives this many days after its run day.
 LATE_AFTER_DAYS = 2
 MICROS_PER_DAY = 86_400_000_000
+MICROS_PER_MINUTE = 60_000_000
 
 
 def event_counts_by_day(log: DataFrame) -> DataFrame:
@@ -109,3 +110,64 @@ def retry_chains(log: DataFrame) -> DataFrame:
         "dag_id", "task_id", "execution_date", "attempts", "retries", "succeeded", "first_start", "last_end",
         F.when(F.col("last_end") >= F.col("first_start"), seconds_between("first_start", "last_end")).alias("total_seconds"),
     )
+
+
+def concurrency_by_day(attempts: DataFrame, limit: int) -> DataFrame:
+    """How many attempts (``started``, ``ended``) run at once, per UTC day in which one runs.
+
+    An attempt runs from its start up to but excluding its end. ``peak`` is the
+    largest number at one moment of the day, ``peak_at`` the earliest such moment
+    (midnight if carried over), and ``seconds_at_limit`` how long ``limit`` or more ran.
+
+    Starts and ends are first summed per moment, then per minute and per day. The
+    number running at any moment is the sum over earlier days, earlier minutes of the
+    day and earlier moments of the minute, so no task orders more than one minute, one
+    day's minutes or the list of days.
+    """
+    micros = lambda c: F.unix_micros(F.col(c).cast("timestamp"))
+    spans = attempts.select(micros("started").alias("from"), micros("ended").alias("to")).where(F.col("from") < F.col("to"))
+    changes = spans.select(
+        F.explode(F.array(F.struct(F.col("from").alias("at"), F.lit(1).alias("change")),
+                          F.struct(F.col("to").alias("at"), F.lit(-1).alias("change")))).alias("c")
+    ).select("c.*")
+    # Every midnight is a moment too: what runs then counts for the new day.
+    day_of = lambda c: F.floor(F.col(c) / F.lit(MICROS_PER_DAY))
+    days = spans.agg(F.min(day_of("from")).alias("first"), F.max(day_of("to")).alias("last")).where("first IS NOT NULL")
+    midnights = days.select(F.explode(F.sequence("first", "last")).alias("day"))
+    midnights = midnights.select((F.col("day") * MICROS_PER_DAY).alias("at"), F.lit(0).alias("change"))
+    moments = (
+        changes.unionByName(midnights)
+        .groupBy("at")
+        .agg(F.sum("change").alias("change"))
+        .select("at", "change", day_of("at").alias("day"), F.floor(F.col("at") / F.lit(MICROS_PER_MINUTE)).alias("minute"))
+    )
+
+    earlier = lambda window: F.coalesce(F.sum("change").over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    minutes = moments.groupBy("day", "minute").agg(F.sum("change").alias("change"))
+    # One row a day.
+    carried = minutes.groupBy("day").agg(F.sum("change").alias("change"))
+    carried = carried.select("day", earlier(Window.orderBy("day")).alias("before_day"))
+    minutes = minutes.select("day", "minute", earlier(Window.partitionBy("day").orderBy("minute")).alias("before_minute"))
+    within = F.sum("change").over(Window.partitionBy("day", "minute").orderBy("at"))
+    running = (
+        moments.withColumn("within", within)
+        .join(minutes, ["day", "minute"])
+        .join(carried, "day")
+        .select("day", "at", "change", (F.col("before_day") + F.col("before_minute") + F.col("within")).alias("running"))
+    )
+
+    # Time at the limit: the moments that leave it less those that reach it.
+    now, before = F.col("running") >= limit, F.col("running") - F.col("change") >= limit
+    into_day = F.col("at") - F.col("day") * MICROS_PER_DAY
+    passed = F.when(before & ~now, into_day).when(now & ~before, -into_day).otherwise(0)
+    daily = running.groupBy("day").agg(
+        F.min(F.struct(-F.col("running"), F.col("at"))).alias("top"),
+        F.sum(passed).alias("passed"),
+        F.max_by(F.when(now, MICROS_PER_DAY).otherwise(0), "at").alias("rest"),
+    )
+    return daily.select(
+        F.date_from_unix_date(F.col("day").cast("int")).alias("day"),
+        (-F.col("top.col1")).alias("peak"),
+        F.timestamp_micros("top.at").cast("timestamp_ntz").alias("peak_at"),
+        ((F.col("passed") + F.col("rest")) / 1e6).alias("seconds_at_limit"),
+    ).where(F.col("peak") > 0)

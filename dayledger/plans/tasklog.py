@@ -44,6 +44,12 @@ def task_retry_chains(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.retry_chains(_log(spark, tables_dir))
 
 
+def task_concurrency_by_day(spark: SparkSession, tables_dir: str, limit: int = 32) -> DataFrame:
+    """Per day, the most task attempts that ran at once, when, and the seconds that
+    ``limit`` (the scheduler's number of parallel tasks) or more ran."""
+    return ops.concurrency_by_day(ops.attempt_durations(_log(spark, tables_dir)), limit)
+
+
 # Reference SQL (DuckDB dialect) over the tables registered as views.
 
 TASK_EVENT_COUNTS_BY_DAY_SQL = """
@@ -103,3 +109,21 @@ SELECT *, CASE WHEN last_end >= first_start
                THEN CAST(floor(date_diff('microsecond', first_start, last_end) / 1000000) AS BIGINT) END AS total_seconds
 FROM agg WHERE attempts > 0
 """
+
+TASK_CONCURRENCY_BY_DAY_SQL = f"""
+WITH spans AS (
+  SELECT started, ended FROM ({TASK_ATTEMPT_DURATIONS_SQL}) WHERE started < ended
+), changes AS (
+  SELECT started AS moment, 1 AS change FROM spans
+  UNION ALL SELECT ended, -1 FROM spans
+  UNION ALL SELECT unnest(generate_series(min(date_trunc('day', started)), max(ended), INTERVAL 1 DAY)), 0 FROM spans
+), moments AS (
+  SELECT moment, sum(sum(change)) OVER (ORDER BY moment) AS running,
+         coalesce(lead(moment) OVER (ORDER BY moment), moment) AS next_moment
+  FROM changes GROUP BY moment
+)
+SELECT CAST(moment AS DATE) AS day, CAST(max(running) AS BIGINT) AS peak,
+       arg_min(moment, (-running, moment)) AS peak_at,
+       coalesce(sum(date_diff('microsecond', moment, next_moment)) FILTER (WHERE running >= 32), 0) / 1e6 AS seconds_at_limit
+FROM moments GROUP BY 1 HAVING max(running) > 0
+"""

@@ -67,3 +67,40 @@ def test_failed_names_in_id_order(spark):
     ]
     got = ops.daily_failed_names(_log(spark, rows)).first()
     assert (str(got["day"]), got["n"], got["names"]) == ("2024-01-01", 3, "d1.x & d1.x & d2")
+
+
+def _concurrency(spark, spans, limit):
+    rows = spark.createDataFrame(spans, "started timestamp_ntz, ended timestamp_ntz")
+    return [tuple(r) for r in ops.concurrency_by_day(rows, limit).orderBy("day").collect()]
+
+
+def test_concurrency_over_midnight_and_at_borders(spark):
+    at = lambda day, hour, micros=0: datetime(2024, 3, day, hour, 0, 0, micros)
+    # Made-up attempts: one over two midnights, two that touch, one of no length.
+    spans = [(at(1, 23), at(3, 1)), (at(2, 4), at(2, 5)), (at(2, 5), at(2, 6, 500_000)), (at(5, 7), at(5, 7)), (at(7, 0), at(8, 0))]
+    assert _concurrency(spark, spans, 2) == [
+        (at(1, 0).date(), 1, at(1, 23), 0.0),
+        (at(2, 0).date(), 2, at(2, 4), 7200.5),
+        (at(3, 0).date(), 1, at(3, 0), 0.0),
+        (at(7, 0).date(), 1, at(7, 0), 0.0),
+    ]
+    assert _concurrency(spark, [], 2) == []
+
+
+def test_concurrency_of_random_attempts(spark):
+    import random
+
+    rng = random.Random(6)
+    start = datetime(2023, 12, 30)
+    moment = lambda: start + timedelta(seconds=rng.randrange(4 * 86400 // 600) * 600)
+    spans = [(a, a + timedelta(minutes=rng.choice([0, 10, 60, 700, 3000]))) for a in (moment() for _ in range(120))]
+    running = lambda t: sum(a <= t < b for a, b in spans)
+    expected = []
+    for i in range(9):
+        day = start + timedelta(days=i)
+        # All starts and ends lie on whole tens of minutes.
+        counts = [(running(day + timedelta(minutes=m)), -m) for m in range(0, 1440, 10)]
+        peak, minute = max(counts)
+        if peak:
+            expected.append((day.date(), peak, day - timedelta(minutes=minute), 600.0 * sum(n >= 7 for n, _ in counts)))
+    assert _concurrency(spark, spans, 7) == expected
