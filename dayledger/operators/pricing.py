@@ -68,6 +68,33 @@ def flat_rate_table(rate_docs: DataFrame) -> DataFrame:
     )
 
 
+def cross_rates(rate_docs: DataFrame) -> DataFrame:
+    """Rates between the currencies of each document at its own day, through its base.
+
+    One row per document and ordered pair of currencies, which are written in upper
+    case. Of codes that differ only by case the first in code-point order counts.
+    Currencies without a rate above 0 and the base itself are left out."""
+    code = lambda entry: F.upper(entry["key"])
+    entries = F.array_sort(F.map_entries(F.try_element_at("rates", F.col("end_at"))))
+    codes = rate_docs.select("doc_id", "base", "end_at", entries.alias("entries"))
+    # A document holds one entry a currency, so its arrays stay short.
+    firsts = F.transform(
+        F.array_distinct(F.transform("entries", code)),
+        lambda c: F.struct(c.alias("code"), F.filter("entries", lambda e: code(e) == c)[0]["value"].alias("rate")),
+    )
+    usable = F.filter(firsts, lambda r: (r["rate"] > 0) & ~r["code"].eqNullSafe(F.upper("base")))
+    quoted = codes.select("doc_id", "base", "end_at", usable.alias("quoted"))
+    pairs = quoted.select("*", F.explode("quoted").alias("source")).select("*", F.explode("quoted").alias("target"))
+    return pairs.where(F.col("source.code") != F.col("target.code")).select(
+        "doc_id",
+        "base",
+        F.col("source.code").alias("from"),
+        string_to_date("end_at").alias("date"),
+        (F.col("target.rate") / F.col("source.rate")).alias("conversion_rate"),
+        F.col("target.code").alias("to"),
+    )
+
+
 @dataclass
 class RateSide:
     """Rate rows for one or more currencies, with their checked size."""

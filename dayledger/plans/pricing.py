@@ -186,6 +186,12 @@ def sales_without_rate(spark: SparkSession, tables_dir: str, currency: str = "EU
     return pricing.sales_without_rate(sales, docs, currency)
 
 
+def rate_triangulation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rates between any two currencies of each rate document, through its base."""
+    _, docs = _inputs(spark, tables_dir)
+    return pricing.cross_rates(docs)
+
+
 def rate_daily_change(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily mean rate per currency and its change from the previous rated day."""
     _, docs = _inputs(spark, tables_dir)
@@ -333,3 +339,15 @@ SELECT day AS transfer_date, county, district, city, 'EUR' AS currency,
        CASE WHEN count(amount) = 0 THEN NULL ELSE CAST(sum(amount) AS DOUBLE) / CAST(count(amount) AS DOUBLE) END AS price
 FROM amounts GROUP BY ALL
 """
+
+RATE_TRIANGULATION_SQL = """
+WITH entries AS (
+  SELECT doc_id, base, end_at, unnest(map_entries(rates[end_at])) AS e FROM rate_docs
+), codes AS (
+  SELECT doc_id, base, end_at, upper(e.key) AS code, arg_min_null(e.value, e.key) AS rate FROM entries GROUP BY ALL
+), usable AS (
+  SELECT * FROM codes WHERE rate > 0 AND code IS DISTINCT FROM upper(base)
+)
+SELECT f.doc_id, f.base, f.code AS "from", TRY_CAST(f.end_at AS DATE) AS date, t.rate / f.rate AS conversion_rate, t.code AS "to"
+FROM usable f JOIN usable t ON f.doc_id = t.doc_id AND f.code <> t.code
+"""

@@ -8,8 +8,9 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
-from dayledger.operators.pricing import MissingCurrencyError
+from dayledger.operators.pricing import MissingCurrencyError, cross_rates
 from dayledger.plans.pricing import run_price_statistics
+from dayledger.sources.schemas import RATE_DOCS
 
 # Sales: t3 has no price, t4 no city, t6 falls on a day without a rate
 # document, t7 has no date; t2 is the last half second of 2024-03-01.
@@ -183,3 +184,19 @@ def test_random_sales_and_documents_against_python(spark):
                 amounts.append(row["price"] * rate)
     expected = [(*k, (sum(v) / len(v)) if v else None) for k, v in groups.items()]
     assert_same_rows(spark_rows(got), expected, "random pricing")
+
+
+def test_cross_rates_multiply_and_ignore_case(spark):
+    rates = {"2024-03-01": {"EUR": 1.2, "eur": 9.0, "usd": 1.25, "SEK": 13.0, "gbp": 1.0, "CHF": None, "NOK": 0.0, "chf": 2.0}}
+    # Made-up documents: codes in both cases, unusable rates, and one currency alone.
+    docs = [
+        (1, "GBP", "2024-03-01", "2024-03-01", rates), (2, "GBP", "2024-03-01", "2024-03-01", {"2024-03-01": {"EUR": 1.1}}),
+        (3, "GBP", "2024-03-01", "2024-03-02", rates), (4, "GBP", "2024-03-01", "2024-03-01", None),
+    ]
+    found = {(r["doc_id"], r["from"], r["to"]): r["conversion_rate"] for r in cross_rates(spark.createDataFrame(docs, RATE_DOCS)).collect()}
+    currencies = ("EUR", "USD", "SEK")
+    assert found.keys() == {(1, a, b) for a in currencies for b in currencies if a != b}
+    assert found[1, "EUR", "USD"] == 1.25 / 1.2
+    for a, b in ((a, b) for _, a, b in found):
+        assert abs(found[1, a, b] * found[1, b, a] - 1) < 1e-12
+    assert abs(found[1, "EUR", "USD"] * found[1, "USD", "SEK"] - found[1, "EUR", "SEK"]) < 1e-12
