@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from dayledger.functions import json as J
 from dayledger.functions.dates import month_start, string_to_date
+from dayledger.operators.scans import next_in_order
 
 # The digest's one-line messages: a day with launches, and a day without.
 LAUNCH_MESSAGE = "%d rocket launch(es) on %s (%s)."
@@ -69,6 +70,11 @@ def current_landings(landings: DataFrame) -> DataFrame:
     )
 
 
+def latest_landings(landings: DataFrame) -> DataFrame:
+    """Like :func:`current_landings` without urls and bodies, which are then not shuffled."""
+    return current_landings(landings.select("landing_id", "feed", "ds", "fetched_at", "http_status"))
+
+
 def launches_in(doc: Column) -> Column:
     """The ``launches`` elements of a parsed document as array<variant>, or
     NULL unless the document is an object whose ``launches`` array holds
@@ -138,6 +144,33 @@ def launch_items(current: DataFrame) -> DataFrame:
     )
 
 
+def launch_changes(landings: DataFrame) -> DataFrame:
+    """Launch names whose number differs between a landing of a feed day and the valid
+    landing of that day before it (by ``fetched_at``, then ``landing_id``).
+
+    Landings of one day are paired per day of fetching and not in one sorted group,
+    and the names of each pair are counted before they are shuffled."""
+    names = F.transform(launches_of(F.col("body")), lambda x: F.variant_get(x, "$.name", "string"))
+    valid = landings.select("landing_id", "feed", "ds", "fetched_at", names.alias("names")).where(F.col("names").isNotNull())
+    # From the latest landing back, so that the next one in this order is the one before.
+    back = valid.select(
+        "landing_id", "feed", "ds", "names",
+        (-F.unix_micros(F.col("fetched_at").cast("timestamp"))).alias("time"), (-F.col("landing_id")).alias("number"),
+        (-F.unix_date(F.col("fetched_at").cast("date"))).alias("day"),
+    )
+    pairs = next_in_order(back, ["feed", "ds"], ["time", "number"], F.col("day"), ["landing_id", "names"], "prev_")
+    count = lambda column, before, after: F.transform(
+        column, lambda name: F.struct(name.alias("name"), F.lit(before).alias("before"), F.lit(after).alias("after"))
+    )
+    each = F.explode(F.concat(count("prev_names", 1, 0), count("names", 0, 1)))
+    keys = ["landing_id", "prev_landing_id", "feed", string_to_date("ds").alias("ds")]
+    counts = pairs.where("_has_next").select(*keys, each.alias("n")).select("landing_id", "prev_landing_id", "feed", "ds", "n.*")
+    counts = counts.groupBy("landing_id", "prev_landing_id", "feed", "ds", "name").agg(
+        F.sum("before").alias("n_before"), F.sum("after").alias("n_after")
+    )
+    return counts.where(F.col("n_before") != F.col("n_after"))
+
+
 def name_frequency(items: DataFrame) -> DataFrame:
     """Items per launch name and the number of feed days it occurs on."""
     return items.groupBy("name").agg(

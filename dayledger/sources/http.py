@@ -1,12 +1,16 @@
 """Fetching one GET response per request row.
 
 Requests are spread over ``parallelism`` tasks; each task fetches its rows
-one by one with the standard library and returns status and body, landing
-the body whatever the status, as the feed delivers it.
+one by one with the standard library and returns status and body, whatever the
+status. A request that gets no response (no connection, or none in time) has a null
+status and the reason as its body.
 """
 
 from __future__ import annotations
 
+import urllib.error
+import urllib.request
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -17,34 +21,27 @@ RESPONSE_SCHEMA = (
 )
 
 
+def get(url: str, timeout: float) -> tuple[int | None, str]:
+    """Status and body of one request."""
+    try:
+        with urllib.request.urlopen(url, timeout=timeout) as response:
+            # Non-HTTP URLs (file://) carry no status; a successful read is a 200.
+            status = getattr(response, "status", None) or 200
+            return status, response.read().decode("utf-8", errors="replace")
+    except urllib.error.HTTPError as error:
+        return error.code, error.read().decode("utf-8", errors="replace")
+    except OSError as error:
+        return None, str(error)
+
+
 def http_fetch(parallelism: int = 8, timeout: float = 60.0):
-    """A fetch function: requests ``(feed, ds, url, attempt)`` -> responses.
-
-    The per-batch function is defined here so it reaches the Python workers
-    by value, needing only the standard library and pandas there.
-    """
-
-    def _get(url: str, timeout: float) -> tuple[int, str]:
-        import urllib.error
-        import urllib.request
-
-        try:
-            with urllib.request.urlopen(url, timeout=timeout) as resp:
-                # Non-HTTP URLs (file://) carry no status; a successful read is a 200.
-                status = getattr(resp, "status", None) or 200
-                return status, resp.read().decode("utf-8", errors="replace")
-        except urllib.error.HTTPError as err:
-            return err.code, err.read().decode("utf-8", errors="replace")
-        except (urllib.error.URLError, TimeoutError, OSError) as err:
-            return 599, str(err)
+    """A fetch function: requests ``(feed, ds, url, attempt)`` -> responses."""
 
     def fetch_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        import zlib
-
         for batch in batches:
-            got = [_get(u, timeout) for u in batch["url"]]
+            got = [get(u, timeout) for u in batch["url"]]
             out = batch[["feed", "ds", "url", "attempt"]].copy()
-            out["http_status"] = [g[0] for g in got]
+            out["http_status"] = pd.array([g[0] for g in got], dtype="Int32")
             out["body"] = [g[1] for g in got]
             out["response_id"] = [zlib.crc32(f"{u}#{a}".encode()) for u, a in zip(batch["url"], batch["attempt"])]
             yield out

@@ -2,14 +2,22 @@
 
 from __future__ import annotations
 
+import glob
+import io
 import os
+import urllib.error
+import urllib.request
+from collections import Counter
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from dayledger.operators import feeds as ops
 from dayledger.plans import feeds
+from dayledger.sources.http import get
 from dayledger.sources.landing import land_documents, landed_days, read_documents
+from dayledger.sources.schemas import LANDINGS
 from dayledger.sources.tables import load
 from tests.conftest import data_dir
 from tests.pyjson import launches
@@ -102,19 +110,19 @@ def test_backfill_fetches_missing_days_once(spark, scratch):
     template = "http://feed.invalid/?from={ds}&to={tomorrow_ds}&feed={feed}"
     out = feeds.feed_backfill(spark, feeds_df, "2024-03-01", "2024-03-05", root, _service(answers), template)
     rows = {str(r["ds"]): r for r in out.collect()}
-    assert [rows[d]["status"] for d in sorted(rows)] == ["ok", "ok", "missing", "missing"]
+    assert [rows[d]["status"] for d in sorted(rows)] == ["ok", "ok", "invalid", "missing"]
     assert rows["2024-03-01"]["names"] == "A"
     sent = spark.read.parquet(os.path.join(root, "_requests", "*", "requests")).select("ds", "url").collect()
     assert sorted(str(r["ds"]) for r in sent) == ["2024-03-02", "2024-03-03", "2024-03-04"]
     assert any(r["url"] == "http://feed.invalid/?from=2024-03-02&to=2024-03-03&feed=f" for r in sent)
     feeds.feed_backfill(spark, feeds_df, "2024-03-01", "2024-03-05", root, _service(answers), template)
     resent = spark.read.parquet(os.path.join(root, "_requests", "*", "requests")).count()
-    assert resent == 3 + 2
+    assert resent == 3 + 1
     refreshed = feeds.feed_backfill(
         spark, feeds_df, "2024-03-01", "2024-03-05", root, _service(answers), template, refresh=True
     )
     assert {str(r["ds"]): r["names"] for r in refreshed.collect()}["2024-03-01"] == "Z"
-    assert landed_days(spark, root).count() == 2
+    assert landed_days(spark, root).count() == 3
 
 
 def test_backfill_rounds_until_complete(spark, scratch):
@@ -163,7 +171,66 @@ def test_backfill_with_url_fetch(spark, scratch):
     rows = {str(r["ds"]): (r["status"], r["names"]) for r in out.collect()}
     assert rows == {"2024-03-01": ("ok", "A & B"), "2024-03-02": ("invalid", None), "2024-03-03": ("missing", None)}
     codes = {str(r["ds"]): r["http_status"] for r in spark.read.parquet(os.path.join(root, "_requests", "*", "responses")).collect()}
-    assert codes["2024-03-01"] == 200 and codes["2024-03-03"] == 599
+    assert codes["2024-03-01"] == 200 and codes["2024-03-03"] is None
+
+
+def test_error_responses_keep_status_and_body(monkeypatch):
+    def refuse(url, timeout):
+        # A made-up answer of a feed that is down.
+        raise urllib.error.HTTPError(url, 503, "down", None, io.BytesIO(b'{"error": "later"}'))
+
+    monkeypatch.setattr(urllib.request, "urlopen", refuse)
+    assert get("http://feed.invalid/", 1.0) == (503, '{"error": "later"}')
+
+
+def test_only_changed_days_are_landed_again(spark, scratch):
+    root = os.path.join(scratch, "feed")
+    # Made-up landings; one day is landed again later.
+    rows = [(i, "f", f"2024-03-0{i}", datetime(2024, 3, i, 9), "u", 200, '{"launches": []}') for i in range(1, 5)]
+    again = (9, "f", "2024-03-02", datetime(2024, 4, 1), "u", 200, '{"launches": [{"name": "New"}]}')
+    files = lambda: {f: os.stat(f).st_mtime_ns for f in glob.glob(f"{root}/feed=f/*/*.txt")}
+    assert feeds.land_changed_days(spark, spark.createDataFrame(rows, LANDINGS), root) == 4
+    first = files()
+    assert feeds.land_changed_days(spark, spark.createDataFrame(rows, LANDINGS), root) == 0
+    assert files() == first
+    assert feeds.land_changed_days(spark, spark.createDataFrame([*rows, again], LANDINGS), root) == 1
+    assert {os.path.dirname(f) for f, _ in files().items() - first.items()} == {f"{root}/feed=f/ds=2024-03-02"}
+    assert {str(r["ds"]): r["n"] for r in feeds.digest_landed(spark, root).collect()}["2024-03-02"] == 1
+
+
+def _changes(landings):
+    """Changed names between valid landings of a day, worked out in plain Python."""
+    days = {}
+    for r in landings:
+        names = launches(r["body"])
+        if names is not None:
+            days.setdefault((r["feed"], r["ds"]), []).append((r["fetched_at"], r["landing_id"], Counter(names)))
+    out = set()
+    for (feed, ds), found in days.items():
+        found.sort(key=lambda x: x[:2])
+        for (_, old, before), (_, new, after) in zip(found, found[1:]):
+            out |= {(new, old, feed, ds, n, before[n], after[n]) for n in before.keys() | after.keys() if before[n] != after[n]}
+    return out
+
+
+def test_launch_changes_on_relanding(spark):
+    body = lambda *names: '{"launches": [%s]}' % ", ".join('{"name": "%s"}' % n for n in names)
+    at = datetime(2024, 3, 2)
+    # Made-up landings: repeats, an empty list, an unreadable one between, and equal times.
+    bodies = [body("A", "B", "B"), body("B", "A"), "<html>", body(), body("b", "Ä"), body("Ä", "b")]
+    rows = [(i, "f", "2024-03-01", at + timedelta(hours=i // 2), "u", 200, b) for i, b in enumerate(bodies)]
+    rows.append((7, "g", "2024-03-01", at, "u", 200, body("A")))
+    frame = spark.createDataFrame(rows, LANDINGS)
+    found = {(r[0], r[1], r[2], str(r[3]), *r[4:]) for r in ops.launch_changes(frame).collect()}
+    assert found == _changes(frame.collect())
+    assert (1, 0, "f", "2024-03-01", "B", 2, 1) in found and len(found) == 5
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_launch_changes_of_all_landings(spark, scale):
+    found = feeds.launch_changes_on_relanding(spark, data_dir(scale)).collect()
+    expected = _changes(load(spark, data_dir(scale), "launch_landings").collect())
+    assert {(r[0], r[1], r[2], str(r[3]), *r[4:]) for r in found} == expected and len(found) == len(expected)
 
 
 def _python_items(landings):
