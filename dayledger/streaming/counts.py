@@ -55,7 +55,7 @@ def run_hourly_event_counts(
     use_rocksdb_state(spark)
     counts = hourly_event_counts(read_stream(spark, source, TASK_LOG, max_files=max_files))
     writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-    run_available(writer.foreachBatch(changelog_batch(output)))
+    run_available(writer.foreachBatch(changelog_batch(output, ["window_start", "event"])))
     return output
 
 

@@ -1,81 +1,67 @@
 """Job outcomes updated as submit output and poll lines stream in.
 
-Both line streams are unioned into one stream keyed by (run_id, poll key),
-with poll key -1 for submit output. A stateful aggregation keeps, per key,
-only order-independent summaries (last/first match by line number, last
-state line, whether the poll failed), so lines may arrive in any order.
-
-Each micro-batch (update mode) appends the summaries it changed to a
-changelog partitioned by a hash bucket of ``run_id``, then recomputes the
-outcome of only the runs it touched, reading just the log partitions of
-their buckets, and appends those outcomes to an outcome changelog. :func:`read_outcomes` returns the latest outcome per
-run, with runs that never logged anything filled in from the runs table.
+Both line streams become one stream of what single lines say about a run: an id, an
+exit code, a driver state, or that a poll failed. A stateful aggregation keeps, per
+run, the first or last id of each kind by line number and the set of its polls'
+states and failures, so lines may arrive in any order and more than once.
+
+Each micro-batch gets the whole summary of the runs it touched from that state,
+works out their outcomes and appends them to a changelog. So a batch reads only the
+state of its own runs, however many batches came before. :func:`read_outcomes`
+returns the latest outcome per run, with runs that never logged anything filled in
+from the runs table.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dayledger.functions import joblogs as L
 from dayledger.operators import joblogs as ops
 from dayledger.session import use_utc
-from dayledger.sources.files import is_missing_path
 from dayledger.sources.schemas import STATUS_POLLS, SUBMIT_LINES
-from dayledger.streaming.runner import read_stream, run_available, use_rocksdb_state
+from dayledger.streaming.runner import changelog_batch, read_latest, read_stream, run_available, use_rocksdb_state
 
-SUBMIT_KEY = -1
+IDS = {
+    "application_id": L.application_id,
+    "driver_pod": L.driver_pod,
+    "exit_code": L.exit_code,
+    "driver_id": L.driver_id,
+}
 
 
 def line_events(lines: DataFrame, polls: DataFrame) -> DataFrame:
-    """Submit lines and poll lines as one stream keyed by (run_id, poll key)."""
-    submit = lines.select(
-        "run_id", F.lit(SUBMIT_KEY).cast("long").alias("poll_key"), "line_no", "line",
-        F.lit(None).cast("int").alias("return_code"),
-    )
-    polled = polls.select("run_id", F.col("poll_no").alias("poll_key"), "line_no", "line", "return_code")
-    return submit.unionByName(polled)
+    """What each line says, leaving out lines that say nothing: the ids in submit
+    output, and a poll's state or failure."""
+    line = F.col("line")
+    found = lines.select("run_id", "line_no", *[match(line).alias(name) for name, match in IDS.items()])
+    found = found.where(" OR ".join(f"{name} IS NOT NULL" for name in IDS))
+    state = F.when(L.is_state_line(line), L.driver_state(line))
+    # A failure is the same on all lines of its poll, so it is kept once.
+    poll = F.struct("poll_no", F.when(state.isNotNull(), F.col("line_no")).alias("line_no"), state.alias("state"),
+                    F.when(F.col("return_code") != 0, 1).otherwise(0).alias("failed"))
+    polled = polls.select("run_id", poll.alias("poll")).where("poll.state IS NOT NULL OR poll.failed = 1")
+    return found.unionByName(polled, allowMissingColumns=True)
 
 
 def summarize(events: DataFrame) -> DataFrame:
-    """Order-independent summaries per (run_id, poll key)."""
-    line, order = F.col("line"), F.col("line_no")
-    is_submit = F.col("poll_key") == SUBMIT_KEY
-    state = F.when(~is_submit & L.is_state_line(line), L.driver_state(line))
-    return events.groupBy("run_id", "poll_key").agg(
-        ops.last_by(F.when(is_submit, L.application_id(line)), order).alias("application_id"),
-        ops.last_by(F.when(is_submit, L.driver_pod(line)), order).alias("driver_pod"),
-        ops.last_by(F.when(is_submit, L.exit_code(line)), order).alias("exit_code"),
-        ops.first_by(F.when(is_submit, L.driver_id(line)), order).alias("driver_id"),
-        ops.last_by(state, order).alias("poll_state"),
-        F.max(F.when(~is_submit, F.when(F.col("return_code") != 0, 1).otherwise(0))).alias("failed"),
+    """One row per run: its ids, and the states and failures of its polls."""
+    order = F.col("line_no")
+    return events.groupBy("run_id").agg(
+        *[(ops.first_by if name == "driver_id" else ops.last_by)(F.col(name), order).alias(name) for name in IDS],
+        F.collect_set("poll").alias("polls"),
     )
 
 
 def outcomes_from_summaries(runs: DataFrame, summaries: DataFrame) -> DataFrame:
-    """Outcome rows from the current summaries and the runs table."""
-    ids = summaries.where(F.col("poll_key") == SUBMIT_KEY).select(
-        "run_id", "application_id", "driver_pod", "exit_code", "driver_id"
-    )
-    polls = summaries.where(F.col("poll_key") != SUBMIT_KEY).select(
-        "run_id", F.col("poll_key").alias("poll_no"), "poll_state", "failed"
+    """Outcome rows from the summaries of :func:`summarize` and the runs table."""
+    polls = summaries.select("run_id", F.explode("polls").alias("p")).select("run_id", "p.*")
+    polls = polls.groupBy("run_id", "poll_no").agg(
+        ops.last_by(F.col("state"), F.col("line_no")).alias("poll_state"), F.max("failed").alias("failed")
     )
     tracking = ops.tracking_from_summary(polls)
-    return ops.outcomes_from(runs, ids, tracking).select(*ops.OUTCOME_COLUMNS)
-
-
-SUMMARY_BUCKETS = 32
-
-
-def _bucket(run_id: Column) -> Column:
-    return F.pmod(F.xxhash64(run_id), F.lit(SUMMARY_BUCKETS)).cast("int")
-
-
-def _latest_summaries(log: DataFrame) -> DataFrame:
-    cols = ["application_id", "driver_pod", "exit_code", "driver_id", "poll_state", "failed"]
-    latest = log.groupBy("run_id", "poll_key").agg(F.max_by(F.struct(*cols), "batch_id").alias("_v"))
-    return latest.select("run_id", "poll_key", *[F.col(f"_v.{c}").alias(c) for c in cols])
+    return ops.outcomes_from(runs, summaries.drop("polls"), tracking).select(*ops.OUTCOME_COLUMNS)
 
 
 def run_outcomes_stream(
@@ -93,30 +79,18 @@ def run_outcomes_stream(
     use_rocksdb_state(spark)
     lines = read_stream(spark, lines_source, SUBMIT_LINES, max_files=max_files)
     polls = read_stream(spark, polls_source, STATUS_POLLS, max_files=max_files)
-    summaries = summarize(line_events(lines, polls))
-    summary_log = f"{output}/_summaries"
-    outcome_log = f"{output}/outcomes"
+    append = changelog_batch(output, ["run_id"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.withColumn("bucket", _bucket(F.col("run_id"))).persist()
+        # The batch is read several times, but its state must be updated once.
+        changed = batch.persist()
         try:
-            # One file per touched bucket rather than one per task and bucket.
-            changed.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(
-                f"{summary_log}/batch_id={batch_id}"
-            )
-            touched = changed.select("bucket", "run_id").distinct()
-            # At most SUMMARY_BUCKETS values: only the log folders of the
-            # touched buckets are listed and read.
-            buckets = [r["bucket"] for r in touched.select("bucket").distinct().collect()]
-            paths = [f"{summary_log}/batch_id=*/bucket={b}" for b in buckets]
-            in_touched = spark.read.option("basePath", summary_log).parquet(*paths)
-            relevant = in_touched.join(touched, ["bucket", "run_id"], "left_semi")
-            touched_runs = runs.join(touched.select("run_id"), "run_id", "left_semi")
-            outcomes = outcomes_from_summaries(touched_runs, _latest_summaries(relevant))
-            outcomes.write.mode("overwrite").parquet(f"{outcome_log}/batch_id={batch_id}")
+            touched = runs.join(changed.select("run_id"), "run_id", "left_semi")
+            append(outcomes_from_summaries(touched, changed), batch_id)
         finally:
             changed.unpersist()
 
+    summaries = summarize(line_events(lines, polls))
     writer = summaries.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
     run_available(writer.foreachBatch(write))
     return output
@@ -124,19 +98,10 @@ def run_outcomes_stream(
 
 def read_outcomes(spark: SparkSession, runs: DataFrame, output: str) -> DataFrame:
     """Current outcome of every run: the latest computed outcome, or for a
-    run with no submit output and no polls yet, its outcome from no lines."""
-    from dayledger.streaming.runner import read_latest
-
-    try:
-        latest = read_latest(spark, f"{output}/outcomes", ["run_id"], ops.OUTCOME_COLUMNS)
-    except AnalysisException as error:
-        if not is_missing_path(error):
-            raise
-        latest = None
-    empty = spark.createDataFrame(
-        [], "run_id long, poll_key long, application_id string, driver_pod string, exit_code int, "
-        "driver_id string, poll_state string, failed int",
-    )
-    quiet_runs = runs if latest is None else runs.join(latest.select("run_id"), "run_id", "left_anti")
-    quiet = outcomes_from_summaries(quiet_runs, empty)
-    return quiet if latest is None else latest.unionByName(quiet)
+    run whose lines said nothing so far, its outcome from no lines."""
+    latest = read_latest(spark, output, ["run_id"], ops.OUTCOME_COLUMNS)
+    nothing = summarize(line_events(spark.createDataFrame([], SUBMIT_LINES), spark.createDataFrame([], STATUS_POLLS)))
+    if latest is None:
+        return outcomes_from_summaries(runs, nothing)
+    quiet = runs.join(latest.select("run_id"), "run_id", "left_anti")
+    return latest.unionByName(outcomes_from_summaries(quiet, nothing))

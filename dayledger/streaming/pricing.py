@@ -17,6 +17,8 @@ from dayledger.session import use_utc
 from dayledger.sources.schemas import SALES
 from dayledger.streaming.runner import changelog_batch, read_latest, read_stream, run_available, use_rocksdb_state
 
+KEYS = ["transfer_date", *pricing.PLACE_KEYS, "currency"]
+
 
 def run_price_statistics_stream(
     spark: SparkSession,
@@ -33,13 +35,12 @@ def run_price_statistics_stream(
     side = pricing.prepare_rates(rate_docs, [currency])
     sales = read_stream(spark, sales_source, SALES, max_files=max_files)
     pairs = pricing.priced_pairs(sales, side)
-    stats = pricing.average_by(pairs, ["transfer_date", *pricing.PLACE_KEYS, "currency"])
+    stats = pricing.average_by(pairs, KEYS)
     writer = stats.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-    run_available(writer.foreachBatch(changelog_batch(output)))
+    run_available(writer.foreachBatch(changelog_batch(output, KEYS)))
     return output
 
 
 def read_statistics(spark: SparkSession, output: str) -> DataFrame:
     """The current statistics: the latest row of each group in the changelog."""
-    keys = ["transfer_date", *pricing.PLACE_KEYS, "currency"]
-    return read_latest(spark, output, keys, pricing.OUTPUT_COLUMNS)
+    return read_latest(spark, output, KEYS, pricing.OUTPUT_COLUMNS)

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from dayledger.sources.committed import commit_folder, committed_folders, write_folder
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
@@ -36,23 +38,35 @@ def read_stream(spark, path: str, schema, fmt: str = "parquet", max_files: int |
     return reader.load(path)
 
 
-def changelog_batch(path: str):
-    """A ``foreachBatch`` function for update-mode aggregations: each batch's
-    changed groups go to ``<path>/batch_id=<n>``. A replayed batch overwrites
-    its own folder, so the log holds every batch exactly once; readers take
-    the latest row per group with :func:`read_latest`."""
+#: A changelog's batches are combined after this many of them.
+COMPACT_AFTER = 20
+
+
+def changelog_batch(path: str, keys: list[str], compact_after: int = COMPACT_AFTER):
+    """A ``foreachBatch`` function for update-mode aggregations: each batch appends the
+    groups it changed to the log at ``path``, and readers take the latest row of each
+    group with :func:`read_latest`. A repeated batch adds the same rows once more, which
+    changes nothing. Now and then all batches are combined, so what readers read
+    depends on the number of groups and not on that of batches."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        spark = batch.sparkSession
+        commit_folder(spark, path, write_folder(batch.withColumn("batch_id", F.lit(batch_id)), path))
+        folders = committed_folders(spark, path)
+        if len(folders) >= compact_after:
+            latest = _latest(spark.read.parquet(*folders), keys)
+            commit_folder(spark, path, write_folder(latest, path), replaces=folders)
 
     return write
 
 
-def read_latest(spark, path: str, keys: list[str], columns: list[str]) -> DataFrame:
-    """Current value of each group in a changelog written by :func:`changelog_batch`."""
-    from pyspark.sql import functions as F
+def _latest(log: DataFrame, keys: list[str]) -> DataFrame:
+    values = [c for c in log.columns if c not in keys]
+    return log.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v")).select(*keys, "_v.*")
+
 
-    log = spark.read.parquet(path)
-    values = [c for c in columns if c not in keys]
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
-    return latest.select(*[F.col(c) if c in keys else F.col(f"_v.{c}").alias(c) for c in columns])
+def read_latest(spark: SparkSession, path: str, keys: list[str], columns: list[str]) -> DataFrame | None:
+    """Current value of each group in a changelog written by :func:`changelog_batch`;
+    None before the first batch."""
+    folders = committed_folders(spark, path)
+    return _latest(spark.read.parquet(*folders), keys).select(*columns) if folders else None
