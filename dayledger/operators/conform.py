@@ -22,6 +22,7 @@ from dayledger.functions import json as J
 from dayledger.sources import schemas
 
 NUMERIC_TYPE = "decimal(38,9)"
+REASONS = ["malformed", "unknown_field", "wrong_type"]
 
 
 def _number_text(line: Column, name: str) -> Column:
@@ -106,3 +107,15 @@ def rejected_lines(judged: DataFrame) -> DataFrame:
     return judged.where(F.col("reason").isNotNull()).select(
         "line_id", "source_file", "line_no", "reason"
     )
+
+
+def load_report(judged: DataFrame) -> DataFrame:
+    """Per ``source_file``: its lines, how many were accepted and how many rejected for
+    each reason, and the number of its first rejected line."""
+    reason = F.col("reason")
+    return judged.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(reason.isNull()).alias("accepted"),
+        *[F.count_if(F.coalesce(reason == name, F.lit(False))).alias(name) for name in REASONS],
+        F.min(F.when(reason.isNotNull(), F.col("line_no"))).alias("first_reject_line_no"),
+    )

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from dayledger.operators.broadcast import broadcast_if_small
+from dayledger.session import materialize
+
 
 def is_missing_path(error: AnalysisException) -> bool:
     """Whether a read failed because there is nothing at its path."""
@@ -32,9 +35,31 @@ def read_records(
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """One row per line: ``value`` and the ``source_file`` it came from."""
-    df = spark.read.text(path)
-    return df.select("value", df["_metadata.file_path"].alias("source_file"))
+    """One row per line: ``value``, the ``source_file`` it came from, the ``part`` of
+    the file (its first byte) that one task read, and ``line_id``, which is unique and
+    rises within a part. Store the rows before :func:`number_lines` numbers them."""
+    df = spark.read.text(path, lineSep="\n")
+    return df.select(
+        F.monotonically_increasing_id().alias("line_id"),
+        df["_metadata.file_path"].alias("source_file"),
+        df["_metadata.file_block_start"].alias("part"),
+        "value",
+    )
+
+
+def number_lines(stored: DataFrame) -> DataFrame:
+    """Add ``line_no``, each line's number in its file from 1.
+
+    Large files are read by many tasks, and none of them knows how many lines come
+    before its part. So lines are counted per part, and a part's lines are numbered from
+    the sum of the parts before it. The parts of one file are read in any order."""
+    parts = stored.groupBy("source_file", "part").agg(F.min("line_id").alias("_first"), F.count(F.lit(1)).alias("_lines"))
+    before = Window.partitionBy("source_file").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.select("source_file", "part", "_first", F.coalesce(F.sum("_lines").over(before), F.lit(0)).alias("_before"))
+    parts = materialize(parts)
+    numbered = stored.join(broadcast_if_small(parts, parts.count()), ["source_file", "part"])
+    line_no = (F.col("_before") + F.col("line_id") - F.col("_first") + 1).alias("line_no")
+    return numbered.select(*stored.columns, line_no)
 
 
 def parquet_overwrite(df: DataFrame, path: str, compression: str | None = None) -> None:

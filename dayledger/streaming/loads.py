@@ -1,9 +1,11 @@
 """Continuous typed JSON load.
 
-Each micro-batch of raw sale lines is judged once; accepted rows are
-written to ``<table>/batch_id=<n>`` and rejects with their reason to
-``<quarantine>/batch_id=<n>``. A batch replayed after a failure overwrites
-its own folders, so every line is loaded or rejected exactly once.
+Each micro-batch of raw sale lines is judged once. Accepted rows are appended to
+the typed catalog table, the same that batch loads append to, and rejects with
+their reason to a quarantine table. A run can stop after a batch was appended and
+before the checkpoint says so; the batch is then repeated under the same name and
+takes the place of what was appended, so every line is loaded or rejected exactly
+once.
 """
 
 from __future__ import annotations
@@ -13,18 +15,21 @@ from pyspark.sql import functions as F
 
 from dayledger.operators import conform
 from dayledger.session import use_utc
-from dayledger.sources.schemas import SALE_LINES, TYPED_SALES
+from dayledger.sources.catalog import append_once
+from dayledger.sources.schemas import SALE_LINES
 from dayledger.streaming.runner import read_stream, run_available
 
 
-def _load_batch(table: str, quarantine: str):
+def _load_batch(dataset: str, table: str, quarantine: str):
     def write(batch: DataFrame, batch_id: int) -> None:
+        # The query's id is kept in its checkpoint, so it outlives restarts.
+        query = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        load_id = f"{query}-{batch_id}"
         judged = conform.judge_lines(batch).persist()
         try:
-            conform.accepted_records(judged).write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
-            judged.where(F.col("reason").isNotNull()).select(
-                "line_id", "source_file", "line_no", "line", "reason"
-            ).write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
+            append_once(conform.accepted_records(judged), dataset, table, load_id)
+            rejects = judged.where(F.col("reason").isNotNull())
+            append_once(rejects.select("line_id", "source_file", "line_no", "line", "reason"), dataset, quarantine, load_id)
         finally:
             judged.unpersist()
 
@@ -32,16 +37,11 @@ def _load_batch(table: str, quarantine: str):
 
 
 def run_typed_load_stream(
-    spark: SparkSession, source: str, table: str, quarantine: str, checkpoint: str, max_files: int | None = None
-) -> str:
-    """Judge lines added since the last run; append accepted rows and quarantine rejects."""
+    spark: SparkSession, source: str, dataset: str, table: str, quarantine: str, checkpoint: str, max_files: int | None = None
+) -> None:
+    """Judge lines added since the last run; append accepted rows to ``dataset.table``
+    and rejects to ``dataset.quarantine``."""
     use_utc(spark)
     lines = read_stream(spark, source, SALE_LINES, max_files=max_files)
-    writer = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(_load_batch(table, quarantine))
-    run_available(writer)
-    return table
-
-
-def read_loaded(spark: SparkSession, table: str) -> DataFrame:
-    """The typed rows loaded so far."""
-    return spark.read.schema(TYPED_SALES).parquet(table).select(*[f.name for f in TYPED_SALES.fields])
+    load = _load_batch(dataset, table, quarantine)
+    run_available(lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(load))

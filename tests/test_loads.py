@@ -9,7 +9,9 @@ import pytest
 
 from dayledger.operators import conform
 from dayledger.plans import loads
+from dayledger.session import materialize, session_settings
 from dayledger.sources.catalog import read_table
+from dayledger.sources.files import number_lines, read_text_lines
 from dayledger.sources.tables import load
 from tests.compare import assert_same_rows, spark_rows
 from tests.conftest import data_dir
@@ -151,3 +153,32 @@ def test_rejected_text_lines_can_be_told_apart(spark, scratch):
     rejects = conform.judge_lines(lines).where("reason is not null").collect()
     assert len(rejects) == len({r["line_id"] for r in rejects}) == 2
     assert all(r["source_file"].endswith("lines.txt") for r in rejects)
+
+
+def test_lines_are_numbered_across_the_parts_of_a_file(spark, scratch):
+    folder = os.path.join(scratch, "files")
+    os.mkdir(folder)
+    # Made-up lines that say their own number, in files large enough for several tasks.
+    for name, size in (("long", 9_000), ("short", 3), ("other", 5_000)):
+        with open(os.path.join(folder, name), "w") as f:
+            f.writelines(f"{n}{' ' * (n % 50)}\n" for n in range(1, size + 1))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "20000", "spark.sql.files.openCostInBytes": "1"}):
+        stored = materialize(read_text_lines(spark, folder))
+    assert stored.select("source_file", "part").distinct().count() > 10
+    numbered = number_lines(stored).collect()
+    assert len(numbered) == 14_003
+    assert all(int(r["value"]) == r["line_no"] for r in numbered)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_report_by_file_against_python_rules(spark, scale):
+    expected = {}
+    for r in load(spark, data_dir(scale), "price_paid_lines").collect():
+        counts = expected.setdefault(r["source_file"], {"lines": 0, "accepted": 0, "malformed": 0, "unknown_field": 0, "wrong_type": 0, "first": None})
+        reason = judge_line(r["line"])[0]
+        counts["lines"] += 1
+        counts[reason or "accepted"] += 1
+        if reason:
+            counts["first"] = min(r["line_no"], counts["first"] or r["line_no"])
+    found = {r["source_file"]: tuple(r)[1:] for r in loads.load_report_by_file(spark, data_dir(scale)).collect()}
+    assert found == {file: tuple(counts.values()) for file, counts in expected.items()}

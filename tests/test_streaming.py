@@ -4,6 +4,7 @@ repeat nor lose input. Input arrives as several files between runs."""
 from __future__ import annotations
 
 import os
+import uuid
 
 import pytest
 
@@ -12,7 +13,10 @@ from pyspark.sql import functions as F
 from dayledger.operators import joblogs as batch_joblogs
 from dayledger.operators import conform, pricing
 from dayledger.operators import feeds as feed_ops
+from dayledger.plans import loads as batch_load
 from dayledger.streaming import counts, digest, joblogs, loads, pricing as stream_pricing
+from dayledger.streaming.runner import changelog_batch, read_latest
+from dayledger.sources.committed import committed_folders
 from dayledger.sources.tables import load
 from tests.compare import assert_same_rows, spark_rows
 from tests.conftest import data_dir
@@ -51,16 +55,33 @@ def test_incremental_digest_each_landing_once(spark, scratch, scale):
 
 
 @pytest.mark.parametrize("scale", SCALES)
-def test_typed_load_stream_equals_one_load(spark, scratch, scale):
+def test_typed_load_stream_equals_one_load(spark, scratch, scale, monkeypatch):
     lines = load(spark, data_dir(scale), "price_paid_lines")
-    src, table, quarantine, ckpt = (os.path.join(scratch, n) for n in ("src", "table", "q", "ckpt"))
-    for _ in _deliver(lines, src):
-        loads.run_typed_load_stream(spark, src, table, quarantine, ckpt)
-    loads.run_typed_load_stream(spark, src, table, quarantine, ckpt)
+    src, ckpt = (os.path.join(scratch, n) for n in ("src", "ckpt"))
+    table = f"lines_{uuid.uuid4().hex}"
+    run = lambda: loads.run_typed_load_stream(spark, src, "stream_loads", table, f"{table}_rejects", ckpt)
+    append = loads.append_once
+
+    def stop_after_append(df, dataset, name, load_id):
+        append(df, dataset, name, load_id)
+        raise RuntimeError("stopped between append and checkpoint")
+
+    for part in _deliver(lines, src):
+        if part == 1:
+            monkeypatch.setattr(loads, "append_once", stop_after_append)
+            with pytest.raises(Exception, match="stopped between"):
+                run()
+            monkeypatch.setattr(loads, "append_once", append)
+        run()
+    run()
     judged = conform.judge_lines(lines)
-    assert_same_rows(spark_rows(loads.read_loaded(spark, table)), spark_rows(conform.accepted_records(judged)), "rows")
-    rejects = spark.read.parquet(quarantine).select("line_id", "source_file", "line_no", "reason")
+    accepted = spark_rows(conform.accepted_records(judged))
+    assert_same_rows(spark_rows(spark.table(f"stream_loads.{table}")), accepted, "rows")
+    rejects = spark.table(f"stream_loads.{table}_rejects").select("line_id", "source_file", "line_no", "reason")
     assert_same_rows(spark_rows(rejects), spark_rows(conform.rejected_lines(judged)), "rejects")
+    # Batch loads append to the same table.
+    batch_load.typed_json_load(spark, src, "stream_loads", table, reject_path=os.path.join(scratch, "rejects"))
+    assert spark.table(f"stream_loads.{table}").count() == 2 * len(accepted)
 
 
 @pytest.mark.parametrize("scale", SCALES)
@@ -115,3 +136,15 @@ def test_watermark_closes_days_and_drops_late_sales(spark, scratch):
     got = {str(r["sale_day"]): r["sales"] for r in spark.read.parquet(out).collect()}
     assert got["2024-01-01"] == 4
     assert all(v == 4 for v in got.values())
+
+
+def test_compacted_changelog_keeps_the_latest_rows(spark, scratch):
+    path = os.path.join(scratch, "log")
+    write = changelog_batch(path, ["k"], compact_after=3)
+    assert read_latest(spark, path, ["k"], ["k", "v"]) is None
+    # Made-up batches: every one changes one group and adds another; one is repeated.
+    for n in [0, 1, 2, 2, 3, 4, 5, 6]:
+        write(spark.createDataFrame([(0, n), (n + 1, n)], "k int, v int"), n)
+        assert len(committed_folders(spark, path)) < 3
+    found = {r["k"]: r["v"] for r in read_latest(spark, path, ["k"], ["k", "v"]).collect()}
+    assert found == {0: 6, **{n + 1: n for n in range(7)}}
