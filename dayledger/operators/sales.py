@@ -38,14 +38,48 @@ def price_band(price: Column) -> Column:
     return out
 
 
+def price_range(price: Column) -> Column:
+    """The number of the range a price lies in, rising with the price. Ranges are 1/64
+    wide in relation to their prices."""
+    steps = F.floor(F.log1p(F.abs(price)) * 64)
+    # Prices that are no number come last, as in sorting.
+    return F.when(F.isnan(price), F.lit(1 << 40)).otherwise(F.when(price < 0, -steps).otherwise(steps))
+
+
 def median_price_by_district(sales: DataFrame) -> DataFrame:
-    """Exact median, minimum and maximum price per county and district."""
-    priced = sales.where(F.col("price").isNotNull())
-    return priced.groupBy("county", "district").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.median("price").alias("median_price"),
-        F.min("price").alias("min_price"),
-        F.max("price").alias("max_price"),
+    """Exact median, minimum and maximum price per county and district.
+
+    Prices are counted first, then summed per range of prices. Those sums tell which
+    range the middle price is in, and only that range's prices are put in order. So a
+    district with very many sales is spread over many tasks.
+    """
+    place = ["county", "district"]
+    prices = sales.where(F.col("price").isNotNull()).groupBy(*place, "price").agg(F.count(F.lit(1)).alias("n"))
+    prices = prices.withColumn("range", price_range(F.col("price")))
+    ranges = prices.groupBy(*place, "range").agg(F.sum("n").alias("n"), F.min("price").alias("low"), F.max("price").alias("high"))
+    whole, earlier = Window.partitionBy(*place), Window.unboundedPreceding
+    # The middle price, or the two in the middle, by place in the order from 0.
+    middles = ranges.select(
+        *[F.col(c).alias(f"_{c}") for c in place],
+        F.col("range").alias("_range"),
+        F.col("n").alias("_n"),
+        F.coalesce(F.sum("n").over(whole.orderBy("range").rowsBetween(earlier, -1)), F.lit(0)).alias("before"),
+        F.sum("n").over(whole).alias("total"),
+        F.min("low").over(whole).alias("min_price"),
+        F.max("high").over(whole).alias("max_price"),
+    ).withColumns({"first": F.floor((F.col("total") - 1) / 2), "second": F.floor(F.col("total") / 2)})
+    middles = middles.where((F.col("before") <= F.col("second")) & (F.col("before") + F.col("_n") > F.col("first")))
+
+    same = F.col("county").eqNullSafe(F.col("_county")) & F.col("district").eqNullSafe(F.col("_district"))
+    near = prices.join(middles, same & (F.col("range") == F.col("_range")))
+    until = F.col("before") + F.sum("n").over(Window.partitionBy(*place, "range").orderBy("price"))
+    near = near.withColumn("until", until)
+    at = lambda middle: F.max(F.when((F.col("until") - F.col("n") <= F.col(middle)) & (F.col("until") > F.col(middle)), F.col("price")))
+    return near.groupBy(*place).agg(
+        F.first("total").alias("n"),
+        ((at("first") + at("second")) / 2).alias("median_price"),
+        F.first("min_price").alias("min_price"),
+        F.first("max_price").alias("max_price"),
     )
 
 

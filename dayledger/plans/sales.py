@@ -89,19 +89,19 @@ def top_streets_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.top_streets(_sales(spark, tables_dir))
 
 
-def _keyed_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _keyed_sales(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
     use_utc(spark)
-    return load_with_row_key(spark, tables_dir, "price_paid")
+    return load_with_row_key(spark, tables_dir, "price_paid", list(columns))
 
 
 def sampled_mean_price_by_county(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean price per county estimated from a repeatable 5% row sample."""
-    return ops.sampled_mean_price_by_county(_keyed_sales(spark, tables_dir), 0.05, 42)
+    return ops.sampled_mean_price_by_county(_keyed_sales(spark, tables_dir, "county", "price"), 0.05, 42)
 
 
 def sampled_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of new-build sales estimated from a repeatable 25% row sample."""
-    return ops.sampled_share(_keyed_sales(spark, tables_dir), F.col("newly_built"), 0.25, 42, 1.0)
+    return ops.sampled_share(_keyed_sales(spark, tables_dir, "newly_built"), F.col("newly_built"), 0.25, 42, 1.0)
 
 
 def repeatable_sample(spark: SparkSession, tables_dir: str) -> DataFrame:

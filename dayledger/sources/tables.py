@@ -31,17 +31,19 @@ def load(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def load_with_row_key(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Like :func:`load`, plus ``_row_key``: the row's values and its number
-    among identical rows, so a row keeps its key however the table is split
-    into files. Identical rows are counted before they are shuffled, and
-    numbered in blocks, so that no array holds all of a very common row."""
+def load_with_row_key(spark: SparkSession, tables_dir: str, name: str, columns: list[str] | None = None) -> DataFrame:
+    """Some columns of a table (default: all), plus ``_row_key``: a checksum of all the
+    row's values and its number among identical rows, so a row keeps its key however
+    the table is split into files. Only the checksum and the wanted columns are
+    shuffled. Identical rows are counted before that, and numbered in blocks, so that
+    no array holds all of a very common row."""
     df = load(spark, tables_dir, name)
-    counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
-    blocks = counted.withColumn("_first", F.explode(F.expr(f"sequence(1L, _n, {_BLOCK}L)")))
-    numbered = blocks.withColumn("_number", F.explode(F.expr(f"sequence(_first, least(_n, _first + {_BLOCK - 1}L))")))
+    columns = columns or df.columns
     # Engines write doubles differently as text, but not decimals.
     plain = [F.col(c).try_cast("decimal(38,6)") if kind == "double" else F.col(c) for c, kind in df.dtypes]
     values = [F.coalesce(value.cast("string"), F.lit(_NULL)) for value in plain]
-    key = F.concat_ws(_BETWEEN, *values, F.col("_number").cast("string"))
-    return numbered.select(*df.columns, key.alias("_row_key"))
+    keyed = df.select(*columns, F.md5(F.concat_ws(_BETWEEN, *values)).alias("_checksum"))
+    counted = keyed.groupBy("_checksum", *columns).agg(F.count(F.lit(1)).alias("_n"))
+    blocks = counted.withColumn("_first", F.explode(F.expr(f"sequence(1L, _n, {_BLOCK}L)")))
+    numbered = blocks.withColumn("_number", F.explode(F.expr(f"sequence(_first, least(_n, _first + {_BLOCK - 1}L))")))
+    return numbered.select(*columns, F.concat_ws(_BETWEEN, "_checksum", F.col("_number").cast("string")).alias("_row_key"))

@@ -139,7 +139,7 @@ def test_row_samples_reproduced_exactly_outside_spark(spark, scale):
     plain = [f"TRY_CAST({c} AS DECIMAL(38, 6))" if types[c] == "double" else c for c in columns]
     values = ", ".join(f"coalesce(CAST({value} AS VARCHAR), chr(30))" for value in plain)
     kept = f"""
-        SELECT *, CAST('0x' || substr(md5('42:' || concat_ws(chr(31), {values}, number)), 1, 8) AS BIGINT) / 4294967296.0 AS u
+        SELECT *, CAST('0x' || substr(md5('42:' || md5(concat_ws(chr(31), {values})) || chr(31) || number), 1, 8) AS BIGINT) / 4294967296.0 AS u
         FROM (SELECT *, row_number() OVER (PARTITION BY {', '.join(columns)}) AS number FROM '{path}')
     """
     share = duckdb.sql(
@@ -152,7 +152,8 @@ def test_row_samples_reproduced_exactly_outside_spark(spark, scale):
             f"SELECT county, count(*), avg(price) FROM ({kept}) WHERE u < 0.05 AND price IS NOT NULL GROUP BY county"
         ).fetchall()
     )
-    got_means = ops.sampled_mean_price_by_county(load_with_row_key(spark, tables, "price_paid")).collect()
+    few = load_with_row_key(spark, tables, "price_paid", ["county", "price"])
+    got_means = ops.sampled_mean_price_by_county(few).collect()
     assert len(got_means) == len(means)
     for r in got_means:
         n, m = means[r["county"]]

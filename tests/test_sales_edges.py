@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dayledger.operators import sales as ops
 from dayledger.operators.price_index import repeat_sales_index
-from dayledger.sources.schemas import SALES
+from dayledger.sources.schemas import SALE_FIELDS, SALES
 
 DAY = 86400.0
 JAN1 = 1704067200.0  # 2024-01-01 00:00 UTC
@@ -84,3 +84,20 @@ def test_price_index_has_no_value_without_a_link_to_the_base_month(spark):
     ]
     found = repeat_sales_index(_rows(spark, *rows)).orderBy("month").collect()
     assert [r["index"] and round(r["index"], 6) for r in found] == [100.0, 200.0, None, None]
+
+
+def test_median_of_one_huge_and_some_odd_districts(spark):
+    import random
+    import statistics
+
+    rng = random.Random(8)
+    # Made-up prices: negative, zero, repeated, very close and very far ones.
+    places = {
+        ("A", "big"): [rng.choice([rng.uniform(1e5, 2e5), 150000.0, 0.0]) for _ in range(3001)],
+        ("A", None): [-5.0, -1.5, 0.0, 2.5], (None, None): [7.0], ("B", "x"): [1.0, 1e12], ("B", "same"): [3.0] * 10,
+        ("B", "close"): [100.0, 100.0000001, 100.0000002, 100.0000003],
+    }
+    rows = [dict.fromkeys(SALE_FIELDS) | {"county": c, "district": d, "price": p} for (c, d), prices in places.items() for p in [*prices, None]]
+    sales = spark.createDataFrame([tuple(r.values()) for r in rows], SALES).repartition(5)
+    found = {(r["county"], r["district"]): tuple(r)[2:] for r in ops.median_price_by_district(sales).collect()}
+    assert found == {place: (len(p), statistics.median(p), min(p), max(p)) for place, p in places.items()}
