@@ -13,13 +13,14 @@ and adding one again changes nothing.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType, TimestampNTZType
 
 from dayledger.functions.dates import epoch_to_date, month_start
+from dayledger.session import materialize
 from dayledger.sources.committed import commit_folder, committed_folders, write_folder
 from dayledger.sources.schemas import SALE_FIELDS, SALES
 
@@ -151,3 +152,50 @@ def price_revisions(history: DataFrame, deliveries: DataFrame) -> DataFrame:
         F.when(had_sales, F.when(first, F.col("was_sales")).otherwise(F.col("sales"))).alias("prev_sales"),
         F.when(had_sales, F.when(first, F.col("was_mean_price")).otherwise(F.col("mean_price"))).alias("prev_mean_price"),
     )
+
+
+def completeness(deliveries: DataFrame, first_month: date) -> DataFrame:
+    """How many sales of each month from ``first_month`` on are delivered, how many are
+    expected in the end, and the ratio of the two.
+
+    A sale belongs to the month of its earliest addition record, and its delay is the
+    number of months until that was delivered. How much a month grows from one delay to
+    the next is taken over all months that are old enough to tell, and young months
+    grow by the steps they have yet to take (the chain-ladder method). Expected and
+    ratio are null where no month tells how a step grows.
+
+    Only the counts per month and delay go through several steps; there are at most as
+    many as pairs of months."""
+    month_number = lambda day: F.year(day) * 12 + F.month(day)
+    first = F.lit(first_month.year * 12 + first_month.month)
+    # The last month with a delivery, on every row below.
+    last = deliveries.agg(month_number(F.max("delivered_at")).alias("last"))
+    additions = deliveries.where((F.col("record_status") == "A") & F.col("transaction").isNotNull())
+    earliest = F.min_by("transfer_date", F.struct("delivered_at", "record_id")).alias("transfer_date")
+    sales = additions.groupBy("transaction").agg(earliest, F.min("delivered_at").alias("delivered_at"))
+    sold = month_number(epoch_to_date("transfer_date"))
+    delay = F.greatest(month_number("delivered_at") - sold, F.lit(0))
+    cells = sales.select(sold.alias("month"), delay.alias("delay")).groupBy("month", "delay").agg(F.count(F.lit(1)).alias("n"))
+    cells = cells.join(F.broadcast(last), F.col("month").between(first, F.col("last")))
+    cells = materialize(cells)
+
+    # A month tells of step k (from delay k to k + 1) once delay k + 1 has passed.
+    def over_steps(start: Column, name: str) -> DataFrame:
+        steps = F.col("last") - F.col("month") - 1
+        told = cells.where(start <= steps).select("n", F.explode(F.sequence(start, steps)).alias("step"))
+        return told.groupBy("step").agg(F.sum("n").alias(name))
+
+    grown = over_steps(F.greatest(F.col("delay") - 1, F.lit(0)), "after").join(over_steps(F.col("delay"), "before"), "step")
+    grown = grown.select(F.col("step").alias("known_step"), (F.col("after") / F.col("before")).alias("growth"))
+    months = cells.groupBy("month", "last").agg(F.sum("n").alias("delivered"))
+    ahead = F.when(F.col("month") > first, F.sequence(F.col("last") - F.col("month"), F.col("last") - first - 1))
+    steps = months.select("*", F.explode_outer(ahead).alias("step")).join(F.broadcast(grown), F.col("step") == F.col("known_step"), "left")
+    known = F.count_if(F.col("step").isNotNull() & F.col("growth").isNull()) == 0
+    found = steps.groupBy("month", "delivered").agg(known.alias("known"), F.product("growth").alias("growth"))
+    expected = F.when(F.col("known"), F.col("delivered") * F.coalesce("growth", F.lit(1.0)))
+    return found.select(
+        F.make_date(F.floor((F.col("month") - 1) / 12).cast("int"), (F.col("month") - 1) % 12 + 1, F.lit(1)).alias("month"),
+        "delivered",
+        expected.alias("expected"),
+        (F.col("delivered") / expected).alias("completeness"),
+    )

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from dayledger.functions import joblogs as L
 from dayledger.operators.scans import running_aggregates
+from dayledger.session import materialize
 
 
 def last_by(value: Column, order: Column) -> Column:
@@ -274,6 +275,30 @@ def runs_without_logs(runs: DataFrame, lines: DataFrame, polls: DataFrame) -> Da
     return joined.select("run_id", "mode", problem.alias("problem")).where(F.col("problem").isNotNull())
 
 
+def message_of(line: Column) -> Column:
+    """What a line says, without what differs from run to run: its first part that isn't
+    blank, with ``#`` for every stretch of letters and digits that holds a digit. NULL
+    for a blank line."""
+    first = F.regexp_extract(line, r"^[ \t-\r]*([^\r\n]*)", 1)
+    message = F.regexp_replace(F.rtrim(first, F.lit(" \t\v\f")), "[A-Za-z]*[0-9][A-Za-z0-9]*", "#")
+    return F.nullif(message, F.lit(""))
+
+
+def failure_messages(outcomes: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per message in the output of finished runs: how many runs have it, how many of
+    those failed, and ``lift``, how much more often they did than runs on the whole.
+
+    A message counts once a run; copies are dropped before the lines are shuffled."""
+    finished = outcomes.where(F.col("verdict") != "running").select("run_id", (F.col("verdict") != "succeeded").alias("failed"))
+    finished = materialize(finished)
+    share = finished.agg(F.avg(F.col("failed").cast("double"))).first()[0]
+    messages = lines.select("run_id", message_of(F.col("line")).alias("message")).where(F.col("message").isNotNull()).distinct()
+    found = messages.join(finished, "run_id").groupBy("message").agg(
+        F.count(F.lit(1)).alias("runs"), F.count_if("failed").alias("failed_runs")
+    )
+    return found.withColumn("lift", F.try_divide(F.col("failed_runs") / F.col("runs"), F.lit(share).cast("double")))
+
+
 def failed_runs_last_lines(outcomes: DataFrame, lines: DataFrame, n: int = 3) -> DataFrame:
     """The last ``n`` distinct submit-output lines of every failed run."""
     failed = outcomes.where(~F.col("verdict").isin("succeeded", "running")).select("run_id", "verdict")

@@ -18,6 +18,9 @@ END_EVENTS = ["success", "failed"]
 LATE_AFTER_DAYS = 2
 MICROS_PER_DAY = 86_400_000_000
 MICROS_PER_MINUTE = 60_000_000
+# Events that say where a task stands, and those after which it isn't done.
+TASK_EVENTS = ["running", "success", "failed", "up_for_retry", "skipped", "clear"]
+OPEN_EVENTS = ["running", "up_for_retry", "clear"]
 
 
 def event_counts_by_day(log: DataFrame) -> DataFrame:
@@ -171,3 +174,38 @@ def concurrency_by_day(attempts: DataFrame, limit: int) -> DataFrame:
         F.timestamp_micros("top.at").cast("timestamp_ntz").alias("peak_at"),
         ((F.col("passed") + F.col("rest")) / 1e6).alias("seconds_at_limit"),
     ).where(F.col("peak") > 0)
+
+
+def dag_run_outcomes(log: DataFrame, timeout_minutes: int) -> DataFrame:
+    """One row per DAG run (``dag_id``, ``execution_date``): its state, its tasks, when it
+    started and finished, and whether that took longer than the timeout.
+
+    A task stands where its last event says, so one that failed and then succeeded is
+    not a failed task. A run with open tasks is unfinished, and its time counts up to
+    the latest row of the log."""
+    rows = log.where(F.col("task_id").isNotNull() & F.col("execution_date").isNotNull() & F.col("event").isin(*TASK_EVENTS))
+    tasks = rows.groupBy("dag_id", "execution_date", "task_id").agg(
+        F.max_by("event", F.struct("dttm", "id")).alias("last_event"),
+        F.min(F.when(F.col("event") == "running", F.col("dttm"))).alias("started"),
+        F.max("dttm").alias("last"),
+    )
+    runs = tasks.groupBy("dag_id", "execution_date").agg(
+        F.count(F.lit(1)).alias("tasks"),
+        F.count_if(F.col("last_event") == "failed").alias("failed_tasks"),
+        F.max(F.col("last_event").isin(*OPEN_EVENTS)).alias("open"),
+        F.min("started").alias("started"),
+        F.max("last").alias("last"),
+    )
+    latest = F.lit(log.agg(F.max("dttm")).first()[0]).cast("timestamp_ntz")
+    until = F.when(F.col("open"), latest).otherwise(F.col("last"))
+    minutes = (F.unix_micros(until.cast("timestamp")) - F.unix_micros(F.col("started").cast("timestamp"))) / F.lit(MICROS_PER_MINUTE)
+    return runs.select(
+        "dag_id",
+        "execution_date",
+        F.when(F.col("open"), "unfinished").when(F.col("failed_tasks") > 0, "failed").otherwise("success").alias("state"),
+        "tasks",
+        "failed_tasks",
+        "started",
+        F.when(~F.col("open"), F.col("last")).alias("finished"),
+        (minutes > timeout_minutes).alias("timed_out"),
+    )

@@ -78,6 +78,12 @@ def runs_without_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.runs_without_logs(runs, lines, polls)
 
 
+def failure_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages in submit output, and how much more often than others the runs with each failed."""
+    runs, lines, polls = _tables(spark, tables_dir)
+    return ops.failure_messages(ops.job_run_outcomes(runs, lines, polls), lines)
+
+
 def failed_runs_last_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The last three submit-output lines of every failed run."""
     runs, lines, polls = _tables(spark, tables_dir)
@@ -247,3 +253,18 @@ WHERE r.run_id NOT IN (SELECT run_id FROM submit_lines)
    OR ({RUN_MODE_SQL} = 'standalone_cluster' AND r.return_code = 0 AND ids.driver_id IS NOT NULL
        AND r.run_id NOT IN (SELECT run_id FROM status_polls))
 """
+
+FAILURE_MESSAGES_SQL = f"""
+WITH counted AS (
+  SELECT run_id, verdict <> 'succeeded' AS failed FROM ({JOB_RUN_OUTCOMES_SQL}) WHERE verdict <> 'running'
+), messages AS (
+  SELECT DISTINCT run_id, regexp_replace(
+    trim(regexp_extract(line, '^[ \\t-\\r]*([^\\r\\n]*)', 1), ' ' || chr(9) || chr(11) || chr(12)),
+    '[A-Za-z]*[0-9][A-Za-z0-9]*', '#', 'g') AS message
+  FROM submit_lines
+)
+SELECT message, count(*) AS runs, count(*) FILTER (WHERE failed) AS failed_runs,
+       count(*) FILTER (WHERE failed) / count(*)
+         / nullif((SELECT count(*) FILTER (WHERE failed) / count(*) FROM counted), 0) AS lift
+FROM messages JOIN counted USING (run_id) WHERE message <> '' GROUP BY 1
+"""

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dayledger.operators import history, merge, sales as ops
 from dayledger.operators.price_index import repeat_sales_index
+from dayledger.operators.resampling import mean_intervals
 from dayledger.session import use_utc, work_path
 from dayledger.sources.files import parquet_partition_overwrite
 from dayledger.sources.schemas import SALE_FIELDS
@@ -167,6 +170,17 @@ def price_revisions_by_delivery(spark: SparkSession, tables_dir: str) -> DataFra
     return history.price_revisions(history.versions(history.reduce_delivery(deliveries)), deliveries)
 
 
+def sales_completeness(spark: SparkSession, tables_dir: str, first_month: date = date(2023, 1, 1)) -> DataFrame:
+    """Per sale month, sales delivered so far and the number expected in the end."""
+    use_utc(spark)
+    return history.completeness(load(spark, tables_dir, "sale_deliveries"), first_month)
+
+
+def mean_price_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean price per county with the range that 95 % of resampled means lie in."""
+    return mean_intervals(_sales(spark, tables_dir))
+
+
 # Reference SQL (DuckDB dialect) over the tables registered as views.
 
 SALE_DAY_SQL = "(DATE '1970-01-01' + CAST(floor(transfer_date / 86400) AS INTEGER))"
@@ -327,3 +341,27 @@ SELECT g.delivered_at, g.month, g.county, g.sales, g.mean_price, p.sales AS prev
 FROM grouped g JOIN deliveries d USING (delivered_at)
 LEFT JOIN grouped p ON p.delivered_at = d.previous AND p.month = g.month AND p.county IS NOT DISTINCT FROM g.county
 """
+
+SALES_COMPLETENESS_SQL = f"""
+WITH bounds AS (
+  SELECT 2023 * 12 + 1 AS f, year(max(delivered_at)) * 12 + month(max(delivered_at)) AS l FROM sale_deliveries
+), first AS (
+  SELECT arg_min(s, (delivered_at, record_id)) AS s FROM sale_deliveries s WHERE record_status = 'A' GROUP BY transaction
+), sales AS (
+  SELECT year(sold) * 12 + month(sold) AS m, year(d) * 12 + month(d) AS delivery FROM (
+    SELECT {SALE_DAY_SQL.replace("transfer_date", "s.transfer_date")} AS sold, s.delivered_at AS d
+    FROM first WHERE s.transfer_date IS NOT NULL)
+), counted AS (
+  SELECT m, greatest(delivery - m, 0) AS k FROM sales, bounds WHERE m BETWEEN f AND l
+), growth AS (
+  SELECT k.k, count(*) FILTER (WHERE c.k <= k.k + 1) / nullif(count(*) FILTER (WHERE c.k <= k.k), 0) AS g
+  FROM bounds, (SELECT unnest(range(0, 1000)) AS k) k LEFT JOIN counted c ON c.m + k.k + 1 <= (SELECT l FROM bounds)
+  WHERE k.k < l - f GROUP BY 1
+), months AS (SELECT m, count(*) AS delivered FROM counted GROUP BY 1), final AS (
+  SELECT m, delivered, delivered * coalesce((
+    SELECT CASE WHEN count(*) = count(g) THEN product(g) END FROM growth WHERE k >= l - m AND l - m < l - f HAVING count(*) > 0
+  ), CASE WHEN m = f THEN 1.0 END) AS expected
+  FROM months, bounds
+)
+SELECT make_date((m - 1) // 12, (m - 1) % 12 + 1, 1) AS month, delivered, expected, delivered / expected AS completeness FROM final
+"""

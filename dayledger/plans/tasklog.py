@@ -50,6 +50,11 @@ def task_concurrency_by_day(spark: SparkSession, tables_dir: str, limit: int = 3
     return ops.concurrency_by_day(ops.attempt_durations(_log(spark, tables_dir)), limit)
 
 
+def dag_run_outcomes(spark: SparkSession, tables_dir: str, timeout_minutes: int = 60) -> DataFrame:
+    """State, tasks and times of every DAG run, and whether it overran its timeout."""
+    return ops.dag_run_outcomes(_log(spark, tables_dir), timeout_minutes)
+
+
 # Reference SQL (DuckDB dialect) over the tables registered as views.
 
 TASK_EVENT_COUNTS_BY_DAY_SQL = """
@@ -127,3 +132,22 @@ SELECT CAST(moment AS DATE) AS day, CAST(max(running) AS BIGINT) AS peak,
        coalesce(sum(date_diff('microsecond', moment, next_moment)) FILTER (WHERE running >= 32), 0) / 1e6 AS seconds_at_limit
 FROM moments GROUP BY 1 HAVING max(running) > 0
 """
+
+DAG_RUN_OUTCOMES_SQL = """
+WITH events AS (
+  SELECT *, row_number() OVER (PARTITION BY dag_id, execution_date, task_id ORDER BY dttm DESC, id DESC) AS back
+  FROM task_log WHERE task_id IS NOT NULL AND execution_date IS NOT NULL
+    AND event IN ('running', 'success', 'failed', 'up_for_retry', 'skipped', 'clear')
+), runs AS (
+  SELECT dag_id, execution_date, count(*) FILTER (WHERE back = 1) AS tasks,
+         count(*) FILTER (WHERE back = 1 AND event = 'failed') AS failed_tasks,
+         count(*) FILTER (WHERE back = 1 AND event IN ('running', 'up_for_retry', 'clear')) > 0 AS unfinished,
+         min(dttm) FILTER (WHERE event = 'running') AS started, max(dttm) AS last
+  FROM events GROUP BY 1, 2
+)
+SELECT dag_id, execution_date,
+       CASE WHEN unfinished THEN 'unfinished' WHEN failed_tasks > 0 THEN 'failed' ELSE 'success' END AS state,
+       tasks, failed_tasks, started, CASE WHEN NOT unfinished THEN last END AS finished,
+       CASE WHEN unfinished THEN (SELECT max(dttm) FROM task_log) ELSE last END - started > INTERVAL 60 MINUTES AS timed_out
+FROM runs
+"""
