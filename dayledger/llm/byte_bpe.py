@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dayledger.llm.text import PieceEncoder, Texts, hash_spans, ranges, slices
+from dayledger.llm.text import PieceEncoder, Texts, ranges, slices
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
@@ -276,7 +276,7 @@ def _encode_texts(ranks: bytes):
         for texts in slices(column):
             starts = piece_starts(texts)
             ends = np.append(starts[1:], len(texts.data))[: len(starts)]
-            ids, counts = encoder.encode(texts.data, starts, ends, hash_spans(texts.data, starts, ends))
+            ids, counts = encoder.encode(texts.data, starts, ends)
             bounds = np.concatenate([[0], np.cumsum(counts)])[np.searchsorted(starts, texts.bounds)]
             yield texts.first, _binary(ids.view(np.uint8), bounds * 4), np.diff(bounds)
 

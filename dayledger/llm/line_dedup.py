@@ -20,6 +20,9 @@ from dayledger.session import materialize
 SKETCH_BITS = 12
 RELATIVE_ERROR = 1.04 / 2 ** (SKETCH_BITS / 2)
 
+# White space around lines, which differs between systems.
+WHITE = " \t\n\v\f\r"
+
 
 def remove_shared_lines(
     docs: DataFrame,
@@ -30,8 +33,8 @@ def remove_shared_lines(
     """Remove lines that at least ``min_sites`` distinct sites have, in at least as
     many distinct texts.
 
-    Lines end at ``\\n`` and are compared without surrounding blanks; lines that
-    are blank stay. A text without any line of its own is left whole: nothing would
+    Lines end at ``\\n`` and are compared without surrounding white space, carriage
+    returns included; lines that are blank stay. A text without any line of its own is left whole: nothing would
     remain of it, and it is a matter for document deduplication.
 
     Returns all columns with the new text, and ``n_lines`` (of the old text) and
@@ -39,7 +42,7 @@ def remove_shared_lines(
     have no lines; empty texts have one. A null site isn't counted as a site.
     """
     docs = docs.drop("n_lines", "n_removed").withColumn("_key", F.xxhash64(text_col, F.length(text_col)))
-    line = F.trim(F.col("_line"))
+    line = F.btrim(F.col("_line"), F.lit(WHITE))
     lines = docs.select("_key", F.col(site_col).alias("_site"), F.posexplode(F.split(text_col, "\n")).alias("_at", "_line"))
     lines = lines.where(line != "").select("_key", "_site", "_at", F.xxhash64(line, F.length(line)).alias("_hash"))
 
@@ -56,7 +59,7 @@ def remove_shared_lines(
     places = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), "_removed")
     kept = F.array_join(F.transform(places, lambda i: F.col("_lines")[i]), "\n")
     joined = joined.withColumn("_kept", F.when(F.col("_removed").isNotNull(), kept))
-    enough = F.trim(F.replace("_kept", F.lit("\n"), F.lit(""))) != ""
+    enough = F.btrim("_kept", F.lit(WHITE)) != ""
     return joined.select(
         *[
             F.when(enough, F.col("_kept")).otherwise(F.col(c)).alias(c) if c == text_col else F.col(f"`{c}`")

@@ -31,17 +31,10 @@ from pyspark.sql import DataFrame
 
 from dayledger.llm.arrow_columns import add_columns
 from dayledger.llm.byte_bpe import piece_starts
-from dayledger.llm.text import Texts, ranges, slices
+from dayledger.llm.text import PieceEncoder, Texts, slices
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
 
-#: Texts are handled in slices of at least one text and otherwise about this size.
-SLICE_BYTES = 1 << 20
-#: Ids of distinct words are remembered up to about this many bytes in a task.
-#: Then all are forgotten, which costs time but changes no result.
-CACHE_BYTES = 48 << 20
-# What a remembered word takes besides its own characters and ids.
-_ENTRY_BYTES = 200
 # Stands between words in the automaton's input; no byte has this code.
 _BETWEEN = "Ā"
 _NEVER = np.iinfo(np.int64).max
@@ -186,56 +179,22 @@ def vocabulary(file: bytes) -> Vocabulary:
     return Vocabulary(file)
 
 
-class WordCache:
-    """Ids of the words of a text slice, each distinct word encoded once."""
-
-    def __init__(self, words: Vocabulary, room: int = CACHE_BYTES):
-        self.vocabulary, self.room = words, room
-        self._forget()
-
-    def _forget(self) -> None:
-        self.known = {token: np.uint32(i).tobytes() for token, i in self.vocabulary.added.items()}
-        self.held = 0
-
-    def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in a row, and where those of each text start."""
-        data = texts.data
-        if not len(data):
-            return np.zeros(0, dtype="<u4"), np.zeros(len(texts) + 1, dtype=np.int64)
-        starts = self._word_starts(texts)
-        offsets = pa.py_buffer(np.append(starts, len(data)).astype(np.int64))
-        column = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, offsets, pa.py_buffer(data)])
-        column = column.dictionary_encode()
-        words, which = column.dictionary.to_pylist(), column.indices.to_numpy()
-        ids = list(map(self.known.get, words))
-        new = [i for i, found in enumerate(ids) if found is None]
-        if new:
-            if self.held > self.room:
-                self._forget()
-            for i, found in zip(new, self.vocabulary.encode_words([words[i] for i in new])):
-                ids[i] = self.known[words[i]] = found
-                self.held += len(words[i]) + len(found) + _ENTRY_BYTES
-        lengths = np.fromiter(map(len, ids), dtype=np.int64, count=len(ids)) // 4
-        counts = lengths[which]
-        flat = np.frombuffer(b"".join(ids), dtype="<u4")[ranges((np.cumsum(lengths) - lengths)[which], counts)]
-        return flat, np.append(0, np.cumsum(counts))[np.searchsorted(starts, texts.bounds)]
-
-    def _word_starts(self, texts: Texts) -> np.ndarray:
-        """Where words start. Added tokens are words of their own, and what stands
-        between them is cut like separate texts."""
-        cuts, inside = [], np.zeros(len(texts.data), dtype=bool)
-        for token in self.vocabulary.added:
-            if token[0] in texts.data:
-                raw, at = texts.data.tobytes(), -1
-                while (at := raw.find(token, at + 1)) >= 0:
-                    text = np.searchsorted(texts.bounds, at, side="right")
-                    if at + len(token) <= texts.bounds[text] and not inside[at : at + len(token)].any():
-                        cuts += [at, at + len(token)]
-                        inside[at + 1 : at + len(token)] = True
-        if not cuts:
-            return piece_starts(texts)
-        starts = piece_starts(Texts(texts.first, texts.data, np.union1d(texts.bounds, cuts)))
-        return starts[~inside[starts]]
+def word_starts(texts: Texts, added: dict[bytes, int]) -> np.ndarray:
+    """Where words start. Added tokens are words of their own, and what stands
+    between them is cut like separate texts."""
+    cuts, inside = [], np.zeros(len(texts.data), dtype=bool)
+    for token in added:
+        if token[0] in texts.data:
+            raw, at = texts.data.tobytes(), -1
+            while (at := raw.find(token, at + 1)) >= 0:
+                text = np.searchsorted(texts.bounds, at, side="right")
+                if at + len(token) <= texts.bounds[text] and not inside[at : at + len(token)].any():
+                    cuts += [at, at + len(token)]
+                    inside[at + 1 : at + len(token)] = True
+    if not cuts:
+        return piece_starts(texts)
+    starts = piece_starts(Texts(texts.first, texts.data, np.union1d(texts.bounds, cuts)))
+    return starts[~inside[starts]]
 
 
 def encode(docs: DataFrame, tokenizer: bytes, text_col: str = "text") -> DataFrame:
@@ -247,11 +206,14 @@ def encode(docs: DataFrame, tokenizer: bytes, text_col: str = "text") -> DataFra
     any length is encoded whole, in memory that grows with the longest text."""
 
     def start():
-        cache = WordCache(vocabulary(tokenizer))
+        words = vocabulary(tokenizer)
+        encoder = PieceEncoder(words.encode_words, {token: np.uint32(i).tobytes() for token, i in words.added.items()})
 
         def convert(column: pa.Array):
-            for texts in slices(column, SLICE_BYTES):
-                ids, bounds = cache.encode(texts)
+            for texts in slices(column):
+                starts = word_starts(texts, words.added)
+                ids, counts = encoder.encode(texts.data, starts, np.append(starts[1:], len(texts.data))[: len(starts)])
+                bounds = np.append(0, np.cumsum(counts))[np.searchsorted(starts, texts.bounds)]
                 buffers = [None, pa.py_buffer((bounds * 4).astype(np.int32)), pa.py_buffer(ids)]
                 yield pa.array(np.diff(bounds)), pa.Array.from_buffers(pa.binary(), len(texts), buffers)
 

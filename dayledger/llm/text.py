@@ -19,7 +19,7 @@ import pyarrow as pa
 
 #: Texts are handled in slices of about this many bytes, so that a worker's
 #: memory depends on the longest single text and not on the batch size.
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 19
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -45,6 +45,8 @@ _UNSPACED = [
 
 _BASE = 0x9E3779B97F4A7C15
 _powers: list[np.ndarray] = []
+_PRIME, _PRIME_BASE = np.uint64((1 << 31) - 1), 1_220_703_125
+_prime_powers: list[np.ndarray] = []
 
 
 @dataclass
@@ -107,7 +109,20 @@ def words(texts: Texts) -> Words:
     closes[bounds[1:][bounds[1:] > 0] - 1] = True
     starts = np.flatnonzero(opens & ~space)
     ends = np.flatnonzero(closes & ~space) + 1
-    return Words(starts, ends, hash_spans(data, starts, ends), np.searchsorted(starts, bounds))
+    return Words(starts, ends, _hash_words(data, starts, ends), np.searchsorted(starts, bounds))
+
+
+def _hash_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hashes of words that no pattern of letters can make equal.
+
+    Different spans of a thousand bytes can have equal :func:`hash_spans`, because that
+    counts modulo a power of two. So a second sum, modulo a prime, goes into the hash."""
+    powers, inverses = _prime_tables(len(data))
+    total = np.zeros(len(data) + 1, dtype=np.uint64)
+    # Each product is below 2**31, so a sum of up to 2**33 of them fits.
+    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers[: len(data)] % _PRIME, out=total[1:])
+    second = (total[ends] - total[starts]) % _PRIME * inverses[starts] % _PRIME
+    return mix(hash_spans(data, starts, ends) ^ mix(second + np.uint64(1)))
 
 
 def letter_runs(texts: Texts, symbols: bool = False) -> Words:
@@ -206,6 +221,20 @@ def _power_tables(size: int) -> list[np.ndarray]:
     return _powers
 
 
+def _prime_tables(size: int) -> list[np.ndarray]:
+    """Powers of a number and of its inverse, modulo the prime."""
+    if not _prime_powers or len(_prime_powers[0]) <= size:
+        room = max(size + 1, SLICE_BYTES + 1)
+        _prime_powers.clear()
+        for base in (_PRIME_BASE, pow(_PRIME_BASE, -1, int(_PRIME))):
+            table = np.ones(1, dtype=np.uint64)
+            while len(table) < room:
+                step = np.uint64(pow(base, len(table), int(_PRIME)))
+                table = np.concatenate([table, table * step % _PRIME])
+            _prime_powers.append(table[:room].copy())
+    return _prime_powers
+
+
 def signed(x: np.ndarray) -> np.ndarray:
     """Unsigned 64-bit hashes as the signed integers that Spark stores."""
     return np.ascontiguousarray(x).view(np.int64)
@@ -217,31 +246,49 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(int(lengths.sum())) + np.repeat(starts - before, lengths)
 
 
+#: Ids of pieces are remembered up to about this many bytes.
+CACHE_BYTES = 48 << 20
+# What a remembered piece takes besides its own bytes and ids.
+_ENTRY_BYTES = 200
+
+
 class PieceEncoder:
     """Token ids of text pieces, each distinct piece encoded once.
 
     ``encode_new`` gets a list of distinct pieces (bytes) and returns the ids of
-    each as little-endian unsigned 32-bit numbers (bytes). At most ``room``
-    pieces are remembered; when they are full, all are forgotten, which costs
-    time but changes no result."""
-
-    def __init__(self, encode_new: Callable[[list[bytes]], list[bytes]], room: int = 400_000):
-        self.encode_new, self.room, self.known = encode_new, room, {}
-
-    def encode(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, hashes: np.ndarray):
-        """Ids of all pieces in a row, and how many each piece has."""
-        _, first, which = np.unique(hashes, return_index=True, return_inverse=True)
-        names = hashes[first].tolist()
-        ids = list(map(self.known.get, names))
-        new = [i for i, x in enumerate(ids) if x is None]
-        if new:
-            raw = data.tobytes()
-            pieces = [raw[a:b] for a, b in zip(starts[first[new]].tolist(), ends[first[new]].tolist())]
-            if len(self.known) + len(new) > self.room:
-                self.known.clear()
-            for i, x in zip(new, self.encode_new(pieces)):
-                ids[i] = self.known[names[i]] = x
+    each as little-endian unsigned 32-bit numbers (bytes). ``fixed`` has the ids of
+    pieces that are never encoded. Pieces are compared byte by byte. When half the
+    room is full, the pieces that weren't used since it last was are forgotten, which
+    costs time but changes no result."""
+
+    def __init__(self, encode_new: Callable[[list[bytes]], list[bytes]], fixed: dict[bytes, bytes] | None = None, room: int = CACHE_BYTES):
+        self.encode_new, self.fixed, self.room = encode_new, fixed or {}, room
+        self.recent, self.older, self.held = dict(self.fixed), {}, 0
+
+    def encode(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all pieces in a row, and how many each piece has. Pieces come in the
+        order of the data and don't overlap."""
+        # What lies between two pieces is an entry of the column too, and left out.
+        offsets = np.stack([starts, ends], axis=1).reshape(-1).astype(np.int64)
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(data))]
+        column = pa.Array.from_buffers(pa.large_binary(), max(len(offsets) - 1, 0), buffers)
+        found = column.take(pa.array(np.arange(0, len(offsets), 2))).dictionary_encode()
+        pieces, which = found.dictionary.to_pylist(), found.indices.to_numpy()
+        ids = self._ids(pieces)
         lengths = np.fromiter(map(len, ids), dtype=np.int64, count=len(ids)) // 4
         flat = np.frombuffer(b"".join(ids), dtype="<u4")
         counts = lengths[which]
         return flat[ranges((np.cumsum(lengths) - lengths)[which], counts)], counts
+
+    def _ids(self, pieces: list[bytes]) -> list[bytes]:
+        if self.held > self.room // 2:
+            self.recent, self.older, self.held = dict(self.fixed), self.recent, 0
+        ids = list(map(self.recent.get, pieces))
+        absent = [i for i, x in enumerate(ids) if x is None]
+        again = [self.older.get(pieces[i]) for i in absent]
+        new = [i for i, x in zip(absent, again) if x is None]
+        encoded = iter(self.encode_new([pieces[i] for i in new]) if new else [])
+        for i, x in zip(absent, again):
+            ids[i] = self.recent[pieces[i]] = next(encoded) if x is None else x
+            self.held += len(pieces[i]) + len(ids[i]) + _ENTRY_BYTES
+        return ids

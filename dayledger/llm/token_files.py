@@ -25,6 +25,7 @@ import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
+from unicodedata import category
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +34,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from dayledger.llm.text import PieceEncoder, slices, words
+from dayledger.llm.text import PieceEncoder, Texts, slices, words
 from dayledger.session import parallelism
 
 MAGIC = b"TOKS"
@@ -163,9 +164,39 @@ def read_tokenizer(folder: str | None = None, name: str = TOKENIZER_FILE) -> byt
     return (Path(folder or os.environ["TOKENIZER_DIR"]) / name).read_bytes()
 
 
+def _parts(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+    """Where the parts of words start and end that are tokenized on their own.
+
+    The tokenizer cuts words between letters, digits and other characters, but takes
+    some letters together with an apostrophe before them, and marks can change the
+    character before them. So there is no cut after an apostrophe, and only cuts
+    between Latin characters."""
+    found, data = words(texts), texts.data
+    codes = np.frombuffer(data.tobytes().decode("utf-8").encode("utf-32-le"), dtype=np.uint32)
+    kinds = _kinds()[codes]
+    before, after = kinds[:-1], kinds[1:]
+    cut = ((before != after) | (before == _DIGIT)) & (before != _UNCUT) & (after != _UNCUT) & (codes[:-1] != ord("'"))
+    inner = np.flatnonzero((data & 0xC0) != 0x80)[1:][cut]
+    word = np.searchsorted(found.starts, inner, side="right") - 1
+    inner = inner[(word >= 0) & (inner > found.starts[word]) & (inner < found.ends[word])] if len(found.starts) else inner[:0]
+    return np.union1d(found.starts, inner), np.union1d(found.ends, inner)
+
+
+_LETTER, _DIGIT, _OTHER, _UNCUT = range(4)
+
+
+@lru_cache(maxsize=1)
+def _kinds() -> np.ndarray:
+    """The kind of every code point."""
+    kinds = np.full(0x110000, _UNCUT, dtype=np.uint8)
+    kinds[:0x250] = [{"L": _LETTER, "N": _DIGIT}.get(category(chr(code))[0], _OTHER) for code in range(0x250)]
+    kinds[0x130] = _UNCUT  # The dotted capital I has a mark in lower case.
+    return kinds
+
+
 @lru_cache(maxsize=2)
 def _encoder(tokenizer: bytes) -> PieceEncoder:
-    """Ids of single words: this tokenizer's tokens never reach over white space."""
+    """Ids of parts of words: this tokenizer's tokens never reach over their borders."""
     model = Tokenizer.from_buffer(tokenizer)
     model.encode_special_tokens = True
 
@@ -198,9 +229,11 @@ def _segment_writer(tokenizer: bytes, end_id: int):
 
         for batch in batches:
             for texts in slices(batch.column(1)):
-                found = words(texts)
-                own, counts = encoder.encode(texts.data, found.starts, found.ends, found.hashes)
-                bounds = np.concatenate([[0], np.cumsum(counts)])[found.rows]
+                # All tokens are in lower case, so capitals make no difference.
+                texts = texts.lower()
+                starts, ends = _parts(texts)
+                own, counts = encoder.encode(texts.data, starts, ends)
+                bounds = np.concatenate([[0], np.cumsum(counts)])[np.searchsorted(starts, texts.bounds)]
                 names.append(batch.column(0).slice(texts.first, len(texts)))
                 ids.append(np.insert(own, bounds[1:], end_id))
                 lengths.append(np.diff(bounds) + 1)

@@ -8,7 +8,7 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 
 from dayledger.llm import pair_checked_bpe as bpe
-from dayledger.llm.text import slices
+from dayledger.llm.text import PieceEncoder, slices
 
 # Made-up texts with odd characters and an added token inside and across texts.
 TEXTS = [
@@ -51,10 +51,11 @@ def test_guesses_are_mended_where_merging_differs():
 
 def test_small_cache_gives_the_same_ids():
     words = bpe.vocabulary(bpe.read_vocabulary())
-    column = pa.array(["one two three <|endoftext|>", "two", None, "four five"] * 3)
-    large, small = bpe.WordCache(words), bpe.WordCache(words, room=0)
-    for texts in slices(column, 8):
-        for a, b in zip(large.encode(texts), small.encode(texts)):
+    large, small = PieceEncoder(words.encode_words), PieceEncoder(words.encode_words, room=0)
+    for texts in slices(pa.array(["one two three", "two", None, "four five"] * 3), 8):
+        starts = bpe.word_starts(texts, words.added)
+        ends = np.append(starts[1:], len(texts.data))[: len(starts)]
+        for a, b in zip(large.encode(texts.data, starts, ends), small.encode(texts.data, starts, ends)):
             assert a.tolist() == b.tolist()
 
 
