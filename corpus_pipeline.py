@@ -22,40 +22,64 @@ from dayledger.operators.broadcast import broadcast_if_small
 from dayledger.session import materialize, work_path
 
 
+# Numbers the rows of a stage. Ids can't: they may be missing, repeated or shared.
+ROW = "_corpus_row"
+
+
 def drop_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that the quality classifier rejects."""
+    """Drop documents that the quality classifier rejects. Each row is judged by its
+    own text; null and empty texts are scored too, and an empty table stays empty."""
     model = fit_quality(docs, spark.read.parquet(f"{tables_dir}/labels.parquet"))
     return keep_good(docs, model, LEAST_QUALITY)
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Remove lines that many sources share; every document stays."""
-    kept = remove_shared_lines(docs)
-    length = F.when(F.col("n_removed") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))
-    return kept.withColumn("n_chars", length).select(docs.columns)
+    """Remove lines that many sources share. Every row stays, null and empty texts as
+    they are; ``n_chars``, where there is such a column, follows the new text."""
+    others = [c for c in docs.columns if c not in ("text", "source")]
+    packed = docs.select("text", "source", F.struct(F.lit(0), *[F.col(f"`{c}`") for c in others]).alias("others"))
+    kept = remove_shared_lines(packed)
+    columns = {c: F.col(c) if c in ("text", "source") else F.col(f"others.`{c}`") for c in docs.columns}
+    if "n_chars" in columns:
+        changed = F.when(F.col("n_removed") > 0, F.length("text").cast("long"))
+        columns["n_chars"] = changed.otherwise(columns["n_chars"])
+    return kept.select(*[value.alias(name) for name, value in columns.items()])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document, that with the smallest id, of each group of copies and
-    near copies (five-word shingles, similarity 0.8)."""
-    return _without(docs, near_duplicates(docs).where("not kept").select("doc_id"))
+    """Keep one row of each group of copies and near copies (five-word shingles,
+    similarity 0.8): that with the smallest id, rows without one last. Texts without
+    words, null ones too, have no copies and stay."""
+    rows = _numbered(docs)
+    groups = near_duplicates(rows, id_col=ROW).select(ROW, "component_id")
+    groups = materialize(groups.join(rows.select(ROW, "doc_id"), ROW))
+    kept = groups.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", ROW))[ROW].alias(ROW))
+    return _without(rows, groups.select(ROW).join(kept.select(ROW), ROW, "left_anti"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that contain a benchmark item."""
-    return _without(docs, find_leaks(docs, spark.read.parquet(f"{tables_dir}/benchmark.parquet")).select("doc_id"))
+    """Drop every row whose text contains a benchmark item, repeated rows each. Null and
+    empty texts contain none and stay."""
+    rows = _numbered(docs)
+    leaks = find_leaks(rows, spark.read.parquet(f"{tables_dir}/benchmark.parquet"), id_col=ROW)
+    return _without(rows, leaks.select(ROW).distinct())
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Token ids of each document by byte-level BPE."""
+    """Token ids of each row's text by byte-level BPE; null and empty texts have none."""
     encoded = byte_bpe.encode(docs.select("doc_id", "source", "text"), byte_bpe.read_ranks())
     return encoded.select("doc_id", "source", "n_tokens", "token_ids")
 
 
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents but those with the given ids."""
-    ids = materialize(ids.distinct())
-    return docs.join(broadcast_if_small(ids, ids.count()), "doc_id", "left_anti").select(docs.columns)
+def _numbered(docs: DataFrame) -> DataFrame:
+    """The documents with a number for each row, stored so that it doesn't change."""
+    return materialize(docs.withColumn(ROW, F.monotonically_increasing_id()))
+
+
+def _without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The numbered rows but those whose numbers are given."""
+    dropped = materialize(dropped)
+    return rows.join(broadcast_if_small(dropped, dropped.count()), ROW, "left_anti").drop(ROW)
 
 
 STAGES = [
