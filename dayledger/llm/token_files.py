@@ -46,6 +46,10 @@ STEPS = 256
 #: A segment is closed after the document that brings it to this many ids.
 SEGMENT_IDS = 1 << 22
 
+#: Ids of word parts are remembered up to about this many bytes. Tokenizing a part
+#: costs far more than looking it up.
+CACHE_BYTES = 240 << 20
+
 TOKENIZER_FILE = "word_bpe_49k.json"
 _SEGMENTS = "part int, segment int, n_ids long, doc_ids array<long>, lengths array<long>, payload binary"
 _DOCS = "_part int, _segment int, doc_id long, _before long, n_tokens long, token_ids binary"
@@ -204,7 +208,7 @@ def _encoder(tokenizer: bytes) -> PieceEncoder:
         found = model.encode_batch_fast([w.decode("utf-8") for w in new], add_special_tokens=False)
         return [np.array(x.ids, dtype="<u4").tobytes() for x in found]
 
-    return PieceEncoder(encode)
+    return PieceEncoder(encode, room=CACHE_BYTES)
 
 
 def _segment_writer(tokenizer: bytes, end_id: int):
