@@ -45,7 +45,7 @@ def read_vocabulary(folder: str | None = None, name: str = VOCABULARY_FILE) -> b
     return (Path(folder or os.environ["TOKENIZER_DIR"]) / name).read_bytes()
 
 
-def _byte_letters() -> dict[int, int]:
+def byte_letters() -> dict[int, int]:
     """Byte-level vocabularies write each byte as a printable letter: as its own
     character if that is printable, else as one from code point 256 on. This maps
     the code points of such letters back to bytes."""
@@ -59,7 +59,7 @@ class Vocabulary:
 
     def __init__(self, file: bytes):
         spec = json.loads(file)
-        letters = _byte_letters()
+        letters = byte_letters()
         as_bytes = lambda token: token.translate(letters).encode("latin-1")
         #: Tokens that are found in a text before it is cut into words.
         self.added = {t["content"].encode(): t["id"] for t in spec["added_tokens"]}

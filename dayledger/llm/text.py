@@ -92,12 +92,11 @@ def slices(column: pa.Array, size: int = SLICE_BYTES) -> Iterator[Texts]:
         row = end
 
 
-def words(texts: Texts) -> Words:
-    """All words of a slice."""
+def word_spans(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words of a slice start and end."""
     data, bounds = texts.data, texts.bounds
     if not len(data):
-        none = np.zeros(0, dtype=np.int64)
-        return Words(none, none, none.astype(np.uint64), np.zeros(len(bounds), dtype=np.int64))
+        return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
     space = _SPACE[data]
     opens = np.empty(len(data), dtype=bool)
     opens[0] = True
@@ -107,9 +106,13 @@ def words(texts: Texts) -> Words:
     closes[-1] = True
     closes[:-1] = space[1:]
     closes[bounds[1:][bounds[1:] > 0] - 1] = True
-    starts = np.flatnonzero(opens & ~space)
-    ends = np.flatnonzero(closes & ~space) + 1
-    return Words(starts, ends, _hash_words(data, starts, ends), np.searchsorted(starts, bounds))
+    return np.flatnonzero(opens & ~space), np.flatnonzero(closes & ~space) + 1
+
+
+def words(texts: Texts) -> Words:
+    """All words of a slice."""
+    starts, ends = word_spans(texts)
+    return Words(starts, ends, _hash_words(texts.data, starts, ends), np.searchsorted(starts, texts.bounds))
 
 
 def _hash_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:

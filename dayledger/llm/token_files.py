@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
@@ -34,7 +35,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from dayledger.llm.text import PieceEncoder, Texts, slices, words
+from dayledger.llm.pair_checked_bpe import byte_letters
+from dayledger.llm.text import PieceEncoder, Texts, slices, word_spans
 from dayledger.session import parallelism
 
 MAGIC = b"TOKS"
@@ -175,38 +177,56 @@ def _parts(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     some letters together with an apostrophe before them, and marks can change the
     character before them. So there is no cut after an apostrophe, and only cuts
     between Latin characters."""
-    found, data = words(texts), texts.data
+    (starts, ends), data = word_spans(texts), texts.data
     codes = np.frombuffer(data.tobytes().decode("utf-8").encode("utf-32-le"), dtype=np.uint32)
     kinds = _kinds()[codes]
     before, after = kinds[:-1], kinds[1:]
     cut = ((before != after) | (before == _DIGIT)) & (before != _UNCUT) & (after != _UNCUT) & (codes[:-1] != ord("'"))
     inner = np.flatnonzero((data & 0xC0) != 0x80)[1:][cut]
-    word = np.searchsorted(found.starts, inner, side="right") - 1
-    inner = inner[(word >= 0) & (inner > found.starts[word]) & (inner < found.ends[word])] if len(found.starts) else inner[:0]
-    return np.union1d(found.starts, inner), np.union1d(found.ends, inner)
+    word = np.searchsorted(starts, inner, side="right") - 1
+    inner = inner[(word >= 0) & (inner > starts[word]) & (inner < ends[word])] if len(starts) else inner[:0]
+    # Cuts lie within words, so none is a start or an end already.
+    return tuple(np.sort(np.concatenate([borders, inner]), kind="stable") for borders in (starts, ends))
 
 
 _LETTER, _DIGIT, _OTHER, _UNCUT = range(4)
+#: The first character after the Latin ones.
+FIRST_UNCUT = "\u0250"
+#: Has a mark of its own in lower case.
+DOTTED_I = "\u0130"
 
 
 @lru_cache(maxsize=1)
 def _kinds() -> np.ndarray:
     """The kind of every code point."""
     kinds = np.full(0x110000, _UNCUT, dtype=np.uint8)
-    kinds[:0x250] = [{"L": _LETTER, "N": _DIGIT}.get(category(chr(code))[0], _OTHER) for code in range(0x250)]
-    kinds[0x130] = _UNCUT  # The dotted capital I has a mark in lower case.
+    latin = range(ord(FIRST_UNCUT))
+    kinds[: len(latin)] = [{"L": _LETTER, "N": _DIGIT}.get(category(chr(code))[0], _OTHER) for code in latin]
+    kinds[ord(DOTTED_I)] = _UNCUT
     return kinds
 
 
 @lru_cache(maxsize=2)
 def _encoder(tokenizer: bytes) -> PieceEncoder:
     """Ids of parts of words: this tokenizer's tokens never reach over their borders."""
-    model = Tokenizer.from_buffer(tokenizer)
-    model.encode_special_tokens = True
+    whole = Tokenizer.from_buffer(tokenizer)
+    whole.encode_special_tokens = True
+    merges = whole.model
+    # The model's own letters for the bytes of a text.
+    letters = {byte: code for code, byte in byte_letters().items()}
 
     def encode(new: list[bytes]) -> list[bytes]:
-        found = model.encode_batch_fast([w.decode("utf-8") for w in new], add_special_tokens=False)
-        return [np.array(x.ids, dtype="<u4").tobytes() for x in found]
+        texts = [piece.decode("utf-8") for piece in new]
+        found: list[list[int] | None] = [None] * len(texts)
+        for i, text in enumerate(texts):
+            # Nothing is left to normalize or cut in Latin letters, so they are merged at once.
+            if text.isalpha() and max(text) < FIRST_UNCUT and DOTTED_I not in text:
+                plain = text if text.isascii() else text.lower().encode().decode("latin-1").translate(letters)
+                found[i] = [token.id for token in merges.tokenize(plain)]
+        others = [i for i, ids in enumerate(found) if ids is None]
+        for i, x in zip(others, whole.encode_batch_fast([texts[i] for i in others], add_special_tokens=False)):
+            found[i] = x.ids
+        return [array("I", ids).tobytes() for ids in found]
 
     return PieceEncoder(encode, room=CACHE_BYTES)
 
