@@ -250,7 +250,7 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 
 #: Ids of pieces are remembered up to about this many bytes.
-CACHE_BYTES = 48 << 20
+CACHE_BYTES = 128 << 20
 # What a remembered piece takes besides its own bytes and ids.
 _ENTRY_BYTES = 200
 
