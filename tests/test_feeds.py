@@ -8,7 +8,7 @@ import os
 import urllib.error
 import urllib.request
 from collections import Counter
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -198,6 +198,21 @@ def test_only_changed_days_are_landed_again(spark, scratch):
     assert {str(r["ds"]): r["n"] for r in feeds.digest_landed(spark, root).collect()}["2024-03-02"] == 1
 
 
+def test_many_day_folders_are_listed_by_few_tasks(spark, scratch):
+    root = os.path.join(scratch, "land")
+    _land(spark, root, [("f", str(date(2024, 3, 1) + timedelta(days=i)), '{"launches": []}') for i in range(50)])
+    context = spark.sparkContext
+    context.setJobGroup(root, "listing")
+    try:
+        docs, days = read_documents(spark, root), landed_days(spark, root)
+        tracker = context.statusTracker()
+        stages = [s for job in tracker.getJobIdsForGroup(root) for s in tracker.getJobInfo(job).stageIds]
+        assert stages and max(tracker.getStageInfo(s).numTasks for s in stages) <= 4 * context.defaultParallelism
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert docs.count() == days.count() == 50
+
+
 def _changes(landings):
     """Changed names between valid landings of a day, worked out in plain Python."""
     days = {}
