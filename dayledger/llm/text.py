@@ -276,7 +276,8 @@ class PieceEncoder:
         buffers = [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(data))]
         column = pa.Array.from_buffers(pa.large_binary(), max(len(offsets) - 1, 0), buffers)
         found = column.take(pa.array(np.arange(0, len(offsets), 2))).dictionary_encode()
-        pieces, which = found.dictionary.to_pylist(), found.indices.to_numpy()
+        # Several times as fast as to_pylist, which makes each value by itself.
+        pieces, which = found.dictionary.to_numpy(zero_copy_only=False).tolist(), found.indices.to_numpy()
         ids = self._ids(pieces)
         lengths = np.fromiter(map(len, ids), dtype=np.int64, count=len(ids)) // 4
         flat = np.frombuffer(b"".join(ids), dtype="<u4")

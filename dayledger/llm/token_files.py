@@ -48,6 +48,9 @@ STEPS = 256
 #: A segment is closed after the document that brings it to this many ids.
 SEGMENT_IDS = 1 << 22
 
+#: Ids below this are counted in a table, which is much faster than sorting them.
+COUNTED_IDS = 1 << 22
+
 #: Ids of word parts are remembered up to about this many bytes. Tokenizing a part
 #: costs far more than looking it up.
 CACHE_BYTES = 240 << 20
@@ -61,7 +64,7 @@ def encode_ids(ids: np.ndarray) -> bytes:
     """One segment's binary form."""
     blocks = -(-len(ids) // (LANES * STEPS))
     steps = -(-len(ids) // (LANES * blocks)) if blocks else 0
-    symbols, which, counts = np.unique(ids, return_inverse=True, return_counts=True)
+    symbols, which, counts = _distinct(ids)
     if not len(ids):
         return MAGIC + np.zeros(7, dtype="<u4").tobytes()
     share = 1 + counts * ((1 << SCALE) - len(symbols)) // len(ids)
@@ -91,6 +94,16 @@ def encode_ids(ids: np.ndarray) -> bytes:
     return b"".join([MAGIC, head.tobytes(), packed, checkpoints.tobytes(), state.astype("<u8").tobytes(), stream.astype("<u4").tobytes()])
 
 
+def _distinct(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct ids in ascending order, each id's place among them, and how often each occurs."""
+    if not len(ids) or ids.max() >= COUNTED_IDS:
+        return np.unique(ids, return_inverse=True, return_counts=True)
+    counts = np.bincount(ids)
+    places = np.cumsum(counts > 0) - 1
+    symbols = np.flatnonzero(counts)
+    return symbols, places[ids], counts[symbols]
+
+
 def decode_ids(payload: bytes, first: int = 0, last: int | None = None) -> np.ndarray:
     """The ids of a segment, or of its blocks from ``first`` up to ``last``.
     Raises ValueError if a checksum doesn't match."""

@@ -157,6 +157,14 @@ def test_token_segments_decode_and_report_damage(size):
             token_files.decode_ids(damaged)
 
 
+@pytest.mark.parametrize("largest", [0, 49_151, token_files.COUNTED_IDS + 5, 2**32 - 1])
+def test_distinct_ids_are_those_of_a_sorted_set(largest):
+    ids = np.append(np.random.default_rng(2).integers(0, largest, 5000, endpoint=True), largest).astype(np.uint32)
+    expected = np.unique(ids, return_inverse=True, return_counts=True)
+    for found, wanted in zip(token_files._distinct(ids), expected, strict=True):
+        assert (found == wanted).all()
+
+
 def test_leaks_are_found_up_to_the_error_budget(spark):
     rng = random.Random(5)
     item = [f"w{rng.randrange(10**6)}" for _ in range(40)]
