@@ -35,7 +35,7 @@ from dayledger.session import materialize
 
 CHUNKS = 10
 CHUNK_SYMBOLS = 6
-#: Nodes of one key that are compared in one step.
+#: Nodes of a family, and nodes outside it, that are compared in one step.
 BLOCK = 1024
 #: Columns of the membership table that are multiplied at a time.
 COLUMNS = 4096
@@ -116,27 +116,43 @@ def _links(source: DataFrame, sketches: DataFrame, shingle_words: int, percent:
 
 def _open_pairs(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Similar pairs that share a key and lie in different groups, at least one
-    for every two groups that have any.
+    for every two groups that have any."""
+    short = sets.select("_node", F.transform("_set", lambda x: (x % 2147483647).cast("int")).alias("_short"))
+    steps = _steps(placed).join(short, "_node").select("_step", "_node", "_group", "_short")
+    return steps.repartition("_step").sortWithinPartitions("_step").mapInArrow(_comparer(percent), _PAIRS)
+
+
+def _steps(placed: DataFrame) -> DataFrame:
+    """Which nodes are compared in which ``_step``, so that any two nodes that share a
+    key and lie in different groups meet in one.
 
     Only keys with three nodes or more count, since two were compared as centre
-    and member. The nodes of a key are compared in blocks, each two blocks in
-    one step, so that no task needs to hold a whole family."""
+    and member. Most nodes of a large key are in one group, and a family of copies
+    shares many keys. So the keys with the same main group are taken together: its nodes, once
+    each, are compared with the strays, the nodes of those keys outside it, and the
+    strays with each other. Both are dealt into blocks and each two blocks are compared
+    in one step, so that no task needs to hold a whole family."""
     mixed = placed.groupBy("_key").agg(
         F.min("_group").alias("_lo"), F.max("_group").alias("_hi"), F.count(F.lit(1)).alias("_n")
     )
-    mixed = mixed.where("_lo < _hi and _n > 2").select("_key", F.ceil(F.col("_n") / BLOCK).alias("_blocks"))
-    block = F.pmod(F.xxhash64("_node"), F.col("_blocks"))
-    others = F.sequence(F.lit(0).cast("long"), F.col("_blocks") - 1)
-    rows = (
-        placed.join(mixed, "_key")
-        .withColumn("_block", block)
-        .select("_key", "_block", "_node", "_size", "_group", F.explode(others).alias("_other"))
-        .withColumn("_step", F.xxhash64("_key", F.least("_block", "_other"), F.greatest("_block", "_other")))
-    )
-    short = sets.select("_node", F.transform("_set", lambda x: (x % 2147483647).cast("int")).alias("_short"))
-    steps = rows.join(short, "_node").select("_step", "_node", "_group", "_short")
-    pairs = steps.repartition("_step").sortWithinPartitions("_step").mapInArrow(_comparer(percent), _PAIRS)
-    return pairs
+    mixed = materialize(placed.join(mixed.where("_lo < _hi and _n > 2").select("_key"), "_key").select("_key", "_node", "_group"))
+    sizes = mixed.groupBy("_key", "_group").agg(F.count(F.lit(1)).alias("_own"))
+    main = sizes.groupBy("_key").agg(F.max(F.struct("_own", "_group")).alias("_most")).select("_key", F.col("_most._group").alias("_main"))
+    families = materialize(mixed.join(main, "_key").select("_main", "_node", "_group").distinct())
+
+    stray = F.col("_group") != F.col("_main")
+    blocks = lambda nodes: F.ceil(F.count_if(nodes) / BLOCK)
+    counts = families.groupBy("_main").agg(blocks(~stray).alias("_mains"), blocks(stray).alias("_strays"))
+    own = F.pmod(F.xxhash64("_node"), F.when(stray, F.col("_strays")).otherwise(F.col("_mains")))
+    dealt = families.join(counts, "_main").withColumn("_own", own)
+    numbers = lambda count: F.sequence(F.lit(0).cast("long"), F.col(count) - 1)
+    with_strays = F.transform(numbers("_strays"), lambda i: F.xxhash64("_main", "_own", i))
+    with_mains = F.transform(numbers("_mains"), lambda i: F.xxhash64("_main", i, "_own"))
+    others = F.filter(numbers("_strays"), lambda i: i != F.col("_own"))
+    # Strays of one block meet whenever they are compared with the main group.
+    with_others = F.transform(others, lambda i: F.xxhash64("_main", F.least(i, "_own"), F.greatest(i, "_own"), F.lit("strays")))
+    step = F.explode(F.when(stray, F.concat(with_mains, with_others)).otherwise(with_strays))
+    return dealt.select(step.alias("_step"), "_node", "_group")
 
 
 def _sizes_allow(x, y, percent: int):

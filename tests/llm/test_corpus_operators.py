@@ -12,7 +12,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from dayledger.llm import byte_bpe, token_files
+from dayledger.llm import byte_bpe, near_dedup, token_files
 from dayledger.llm.decontaminate import find_leaks, word_distance
 from dayledger.llm.line_dedup import remove_shared_lines
 from dayledger.llm.near_dedup import near_duplicates
@@ -73,6 +73,26 @@ def test_near_duplicates_match_all_pairs(docs):
         assert (row["n_shingles"], row["component_id"], row["kept"]) == (len(sets[i]), group[i], group[i] == i)
 
 
+def test_families_are_compared_once_whatever_the_number_of_keys(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "BLOCK", 16)
+
+    def compared(family, strays, keys=10):
+        groups = {node: 0 if node < family else node for node in range(family + strays)}
+        rows = [(key, node, group) for key in range(keys) for node, group in groups.items()]
+        steps = near_dedup._steps(spark.createDataFrame(rows, "_key long, _node long, _group long")).collect()
+        together = {}
+        for r in steps:
+            together.setdefault(r["_step"], set()).add(r["_node"])
+        met = {(a, b) for nodes in together.values() for a in nodes for b in nodes if a < b}
+        assert all((a, b) in met for b in range(family, family + strays) for a in range(b))
+        return len(steps)
+
+    compared(1, 2)
+    compared(60, 40)
+    assert compared(64, 3) == 64 + 3 * 4
+    assert compared(128, 3) == 128 + 3 * 8
+
+
 def test_repeated_passages_match_all_windows(docs):
     seen, expected = {}, {}
     for i, text in enumerate(_texts()):
