@@ -2,8 +2,10 @@
 
 A logistic regression on sparse one- and two-word counts gives the probability that
 a paragraph belongs to a licence family or to none. It learns from the notices below, whole and in
-parts, and from ordinary paragraphs of the corpus. The probability that a family
-must reach is calibrated on ordinary paragraphs that the regression hasn't seen.
+parts, and from one half of all ordinary paragraphs of the corpus. The probability
+that a family must reach is calibrated on the other half. Paragraphs that have the same
+words and word pairs of notices are alike to the regression, so they are counted and
+learned from as one row.
 A paragraph belongs to the family of the notice that it contains most of, whatever
 else it says. What reads like a licence but has no such notice is of unknown family.
 """
@@ -11,6 +13,7 @@ else it says. What reads like a licence but has no such notice is of unknown fam
 from __future__ import annotations
 
 import json
+import math
 import re
 from dataclasses import dataclass
 
@@ -103,8 +106,9 @@ _GRANT = (
     r"( \S+){0,8} licen[sc]e\b|\blicen[sc]ed under\b"
 )
 
-#: Ordinary paragraphs that the model is fitted on at most, and again calibrated on.
-SAMPLE_PARAGRAPHS = 4_000
+#: All ordinary paragraphs together weigh as much as so many parts of notices at
+#: most, so that the notices count in a corpus of any size.
+ORDINARY_WEIGHT = 4_000
 #: Share of those paragraphs that may reach the calibrated probability.
 FALSE_ALARMS = 0.001
 #: Words in a larger share of ordinary paragraphs don't tell a notice.
@@ -139,41 +143,66 @@ def _words(text: Column) -> Column:
 
 
 def fit_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> LicenceModel:
-    """Fit and calibrate on at most twice ``SAMPLE_PARAGRAPHS`` paragraphs of
-    the corpus, those first in hash order among evenly drawn ones. Works without
-    any."""
+    """Fit and calibrate on all paragraphs of the corpus, repeated ones once. Works
+    without any."""
     spark = docs.sparkSession
     notices = _notice_parts(spark)
-    lines = docs.select(F.explode(F.split(text_col, "\n")).alias("paragraph"))
-    ordinary = lines.withColumn("_order", F.xxhash64("paragraph")).orderBy("_order").limit(2 * SAMPLE_PARAGRAPHS)
-    ordinary = materialize(ordinary.dropDuplicates(["_order"]).select("_order", _words(F.col("paragraph")).alias("_words")))
-    ordinary = ordinary.where(F.size("_words") > 0)
-    ordinary = materialize(ordinary.withColumn("_pairs", _pairs()).where(~F.coalesce(_closest()["enough"], F.lit(False))).drop("_pairs"))
-    first, second = ordinary.where("_order % 2 = 0"), ordinary.where("_order % 2 != 0")
+    ordinary = _ordinary_paragraphs(docs, text_col)
+    first, second = ordinary.where("_half = 0"), ordinary.where("_half = 1")
 
     families = ["none", *sorted(NOTICES)]
-    blank = spark.createDataFrame([(["none"], 0.0)], "_words array<string>, label double")
-    rows = notices.unionByName(first.select("_words", F.lit(0.0).alias("label"))).unionByName(blank)
     # Only word sequences of the notices are features, so there are few hundreds.
-    features = Pipeline(
+    pairs, *vectors = Pipeline(
         stages=[
             NGram(n=2, inputCol="_words", outputCol="_two_words"),
             CountVectorizer(inputCol="_words", outputCol="_one", binary=True),
             CountVectorizer(inputCol="_two_words", outputCol="_two", binary=True),
             VectorAssembler(inputCols=["_one", "_two"], outputCol="features"),
         ]
-    ).fit(notices)
-    regression = LogisticRegression(family="multinomial", regParam=0.001, maxIter=40, probabilityCol="_probability")
-    pipeline = PipelineModel([*features.stages, regression.fit(features.transform(materialize(rows)))])
-    known = 1 - vector_to_array("_probability")[0]
-    cut = pipeline.transform(second).agg(F.percentile_approx(known, 1 - FALSE_ALARMS, 10_000)).first()[0]
+    ).fit(notices).stages
+    seen = first.agg(F.sum("_count")).first()[0] or 0
+    weight = F.col("_count") * min(1.0, ORDINARY_WEIGHT / max(seen, 1))
+    blank = spark.createDataFrame([(["none"], 0.0)], "_words array<string>, label double")
+    rows = pairs.transform(notices.unionByName(blank)).withColumn("_weight", F.lit(1.0)).unionByName(
+        first.select("_words", F.col("_pairs").alias("_two_words"), F.lit(0.0).alias("label"), weight.alias("_weight"))
+    )
+    regression = LogisticRegression(
+        family="multinomial", regParam=0.001, maxIter=40, probabilityCol="_probability", weightCol="_weight"
+    )
+    fitted = regression.fit(PipelineModel(vectors).transform(materialize(rows)))
+    known = F.round(1 - vector_to_array("_probability")[0], 4)
+    scored = PipelineModel([*vectors, fitted]).transform(second.withColumnRenamed("_pairs", "_two_words"))
+    chances = scored.groupBy(known.alias("_known")).agg(F.sum("_count").alias("_count"))
+    cut = chances.agg(F.percentile("_known", 1 - FALSE_ALARMS, F.col("_count"))).first()[0]
+    pipeline = PipelineModel([pairs, *vectors, fitted])
     return LicenceModel(pipeline, families, min(max(cut or 0.0, 0.5), 0.9), _telling_words(notices, ordinary))
 
 
+def _ordinary_paragraphs(docs: DataFrame, text_col: str) -> DataFrame:
+    """How many different paragraphs without a notice (``_count``) have the same
+    ``_words`` and ``_pairs`` of notices, in each ``_half`` of the corpus."""
+    known = [_ascii_words(n) for notices in NOTICES.values() for n in notices]
+    words = sorted({w for n in known for w in n})
+    pairs = sorted({p for n in known for p in _ascii_pairs(n)})
+    lines = docs.select(F.explode(F.split(text_col, "\n")).alias("paragraph"))
+    lines = lines.where(F.col("paragraph").rlike(r"[\p{L}\p{N}]"))
+    lines = lines.select(F.xxhash64("paragraph").alias("_hash"), _words(F.col("paragraph")).alias("_words"))
+    own = lambda column, texts: F.sort_array(F.array_distinct(F.filter(column, lambda x: x.isin(texts))))
+    following = F.slice("_words", F.lit(2), F.size("_words"))
+    near = F.zip_with("_words", following, lambda a, b: F.when(a.isin(words), F.concat_ws(" ", a, b)))
+    lines = lines.select("_hash", own("_words", words).alias("_words"), own(near, pairs).alias("_pairs")).distinct()
+    # Counted before they are compared with the notices, or Spark would compare every single line.
+    alike = materialize(lines.groupBy(F.pmod("_hash", F.lit(2)).alias("_half"), "_words", "_pairs").agg(F.count(F.lit(1)).alias("_count")))
+    # With fewer pairs than this, a paragraph can't have enough of any notice.
+    least = min(math.ceil(LEAST_SIMILARITY * len(_ascii_pairs(n))) for n in known)
+    notice = F.when(F.size("_pairs") >= least, _closest()["enough"])
+    return materialize(alike.where(~F.coalesce(notice, F.lit(False))))
+
+
 def _telling_words(notices: DataFrame, ordinary: DataFrame) -> list[str]:
     """Words of the notices that few ordinary paragraphs have."""
-    most = COMMON_WORD * ordinary.count()
-    common = ordinary.select(F.explode(F.array_distinct("_words")).alias("w")).groupBy("w").count().where(F.col("count") > most)
+    most = COMMON_WORD * (ordinary.agg(F.sum("_count")).first()[0] or 0)
+    common = ordinary.select(F.explode("_words").alias("w"), "_count").groupBy("w").agg(F.sum("_count").alias("n")).where(F.col("n") > most)
     own = notices.select(F.explode("_words").alias("w")).distinct().where("length(w) > 2")
     return sorted({r["w"] for r in own.join(common, "w", "left_anti").collect()}.union(LICENCE_WORDS))
 
@@ -206,6 +235,15 @@ def _pairs() -> Column:
     return F.array_distinct(F.zip_with("_words", following, lambda a, b: F.concat_ws(" ", a, b)))
 
 
+def _ascii_words(notice: str) -> list[str]:
+    return re.findall("[a-z0-9]+", notice.lower())
+
+
+def _ascii_pairs(words: list[str]) -> list[str]:
+    """Distinct neighbouring pairs of words."""
+    return sorted({f"{a} {b}" for a, b in zip(words, words[1:])})
+
+
 def _closest() -> Column:
     """The notice that a paragraph has most of: ``enough`` (whether that confirms
     it), ``common`` pairs, their ``share`` of the notice's pairs, and ``family``.
@@ -213,9 +251,8 @@ def _closest() -> Column:
     rows = []
     for family, notices in NOTICES.items():
         for notice in notices:
-            words = re.findall("[a-z0-9]+", notice.lower())
-            pairs = sorted({f"{a} {b}" for a, b in zip(words, words[1:])})
-            rows.append({"family": family, "pairs": pairs, "names": sorted(NAME_WORDS.intersection(words))})
+            words = _ascii_words(notice)
+            rows.append({"family": family, "pairs": _ascii_pairs(words), "names": sorted(NAME_WORDS.intersection(words))})
     known = F.from_json(F.lit(json.dumps(rows)), "array<struct<family string, pairs array<string>, names array<string>>>")
     named = F.filter(known, lambda n: F.size(F.array_except(n["names"], F.col("_words"))) == 0)
     common = F.transform(named, lambda n: F.struct(F.size(F.array_intersect(n["pairs"], F.col("_pairs"))).alias("common"), n.alias("n")))

@@ -1,6 +1,8 @@
 """Licence notices found in small made-up documents."""
 
-from dayledger.llm.licences import find_licences, fit_licences
+from pyspark.sql import functions as F
+
+from dayledger.llm.licences import _ordinary_paragraphs, find_licences, fit_licences
 
 SCHEMA = "doc_id long, text string, family string, probability string"
 PLAIN = "The river {} runs past {} old mills\nand {} people walk there on quiet days"
@@ -53,3 +55,13 @@ def test_long_notices_and_other_licences_are_found(spark):
 def test_no_documents(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert find_licences(docs, fit_licences(docs)).count() == 0
+
+
+def test_the_model_learns_from_every_paragraph(spark):
+    # Made-up lines: by the order of their hashes, those about software come last.
+    lines = lambda words, side: spark.range(24_000).select(F.concat(F.lit(words), "id").alias("text")).where(f"xxhash64(text) {side} 0")
+    docs = lines("quiet mill ", "<").union(lines("software mill ", ">")).select(F.lit(1).alias("doc_id"), "text")
+    ordinary = _ordinary_paragraphs(docs.union(docs), "text")
+    assert ordinary.agg(F.sum("_count")).first()[0] == docs.count()
+    telling = fit_licences(docs).telling_words
+    assert "software" not in telling and "warranties" in telling
