@@ -26,10 +26,10 @@ LEAST_BUCKETS = 1 << 13
 PRIOR = 4.0
 #: Distinct sequences are counted among one in so many hashes.
 SAMPLED_HASHES = 64
-#: Neighbouring buckets that are joined as one row, and how many such rows are
-#: sent to every task at most (about 150 bytes each).
-BLOCK = 32
-BROADCAST_BLOCKS = 700_000
+#: Neighbouring buckets that are counted and joined as one row, and how many such
+#: rows are sent to every task at most (about 100 bytes each).
+BLOCK = 16
+BROADCAST_BLOCKS = 1_000_000
 #: The least mean log ratio of a document that is kept.
 LEAST_RATIO = -0.35
 
@@ -61,18 +61,17 @@ def judge_documents(
     empty.
     """
     if trusted is None:
-        pairs = F.size(F.array_distinct(F.expr(_PAIRS)))
+        pairs = F.size(F.array_distinct("_pairs"))
         trusted = (F.col("n_words") >= 100) & (F.col("n_symbols") * 100 <= F.col("n_words")) & (pairs * 2 >= F.col("n_words"))
     counted = _counted(docs, id_col, text_col)
     buckets = _bucket_numbers(counted)
-    # Both are columns before the grams are exploded, so they are computed once a text.
-    marked = counted.select(trusted.cast("int").alias("_trusted"), _grams(*buckets).alias("_grams"))
-    grams = marked.select("_trusted", F.explode("_grams").alias("_gram"))
-    seen = materialize(grams.groupBy("_gram").agg(F.count(F.lit(1)).alias("_raw"), F.sum("_trusted").alias("_good")))
+    # A column before the sequences are exploded, so it is computed once a text.
+    marked = counted.select("_hashes", "_pairs", F.coalesce(trusted.cast("boolean"), F.lit(False)).alias("_trusted"))
+    seen = materialize(_occurrences(_grams(marked, "_trusted", *buckets)))
 
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
     judged = counted.select(F.col(id_col).alias("_id"), "_key", *counts)
-    ratios = materialize(_mean_ratios(counted.select("_key", _grams(*buckets).alias("_grams")), seen, sum(buckets)))
+    ratios = materialize(_mean_ratios(_grams(counted, "_key", *buckets), seen, sum(buckets)))
     judged = judged.join(broadcast_if_small(ratios, ratios.count()), "_key", "left")
     judged = judged.select(F.col("_id").alias(id_col), *counts, "log_ratio")
     good = F.coalesce(F.col("log_ratio") >= least_ratio, F.lit(True))
@@ -84,23 +83,42 @@ def _bucket_numbers(counted: DataFrame) -> tuple[int, int]:
     sampled = lambda hashes, words: F.expr(
         f"transform(filter({hashes}, x -> x & {SAMPLED_HASHES - 1} = 0), x -> struct({words} as words, x as hash))"
     )
-    found = counted.select(F.explode(F.concat(sampled("_hashes", 1), sampled(_PAIRS, 2))).alias("_found"))
+    found = counted.select(F.explode(F.concat(sampled("_hashes", 1), sampled("_pairs", 2))).alias("_found"))
     distinct = {r["words"]: r["count"] for r in found.distinct().groupBy("_found.words").count().collect()}
     one, two = (distinct.get(words, 0) * SAMPLED_HASHES // SEQUENCES_PER_BUCKET for words in (1, 2))
     return max(one, LEAST_BUCKETS), max(two, LEAST_BUCKETS)
 
 
-def _mean_ratios(texts: DataFrame, seen: DataFrame, buckets: int) -> DataFrame:
-    """``log_ratio`` of each ``_key`` with words: the mean over its ``_grams`` of
+def _occurrences(grams: DataFrame) -> DataFrame:
+    """How often each bucket occurs, in all texts (``_raw``) and in trusted ones (``_good``),
+    as one row for each ``_block`` of buckets, with the sums of both.
+
+    A task meets most buckets only once or twice. A count of its own for each would be a
+    row with a key, while a place in a block is a few bytes when it is compressed. Counts
+    are floats, like the ratios made of them; the sums are exact."""
+    places = range(BLOCK)
+    counts = grams.groupBy("_block", "_trusted").agg(
+        *[F.sum(F.when(F.col("_place") == i, 1).otherwise(0)).alias(f"_{i}") for i in places]
+    )
+    good = lambda i: F.when(F.col("_trusted"), F.col(f"_{i}")).otherwise(0)
+    sums = [F.sum(f"_{i}").alias(f"_raw_{i}") for i in places] + [F.sum(good(i)).alias(f"_good_{i}") for i in places]
+    both = counts.groupBy("_block").agg(*sums)
+    columns = {kind: [F.col(f"{kind}_{i}") for i in places] for kind in ("_raw", "_good")}
+    return both.select(
+        "_block",
+        *[F.array(*[c.cast("float") for c in own]).alias(kind) for kind, own in columns.items()],
+        *[sum(own[1:], own[0]).alias(f"{kind}_sum") for kind, own in columns.items()],
+    )
+
+
+def _mean_ratios(grams: DataFrame, seen: DataFrame, buckets: int) -> DataFrame:
+    """``log_ratio`` of each ``_key`` with words: the mean over its ``grams`` of
     the log of trusted over raw share. Null if nothing is trusted."""
-    total = seen.agg(F.sum("_raw").alias("raw"), F.sum("_good").alias("good")).first()
+    total = seen.agg(F.sum("_raw_sum").alias("raw"), F.sum("_good_sum").alias("good")).first()
     share = (total["good"] or 0) / (total["raw"] or 1)
-    ratio = F.log((F.col("_good") + PRIOR * share) / (F.col("_raw") + PRIOR) / share) if share else F.lit(None)
-    block, place = F.floor(F.col("_gram") / BLOCK).alias("_block"), F.col("_gram") % BLOCK
-    blocks = seen.select(block, place.alias("_place"), ratio.cast("float").alias("_ratio")).groupBy("_block")
-    blocks = blocks.agg(*[F.max(F.when(F.col("_place") == i, F.col("_ratio"))).alias(f"_{i}") for i in range(BLOCK)])
-    blocks = blocks.select("_block", F.array(*[f"_{i}" for i in range(BLOCK)]).alias("_ratios"))
-    grams = texts.select("_key", F.explode("_grams").alias("_gram")).select("_key", block, place.cast("int").alias("_place"))
+    ratio = lambda raw, good: F.log((good + PRIOR * share) / (raw + PRIOR) / share) if share else F.lit(None)
+    ratios = [ratio(F.col("_raw")[i].cast("double"), F.col("_good")[i].cast("double")).cast("float") for i in range(BLOCK)]
+    blocks = seen.select("_block", F.array(*ratios).alias("_ratios"))
     found = grams.join(broadcast_if_small(blocks, buckets // BLOCK + 1, BROADCAST_BLOCKS), "_block")
     mean = F.avg(F.get("_ratios", F.col("_place")).cast("double"))
     return found.groupBy("_key").agg(F.round(mean, 9).alias("log_ratio"))
@@ -128,6 +146,7 @@ def _counted(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
         (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
         F.transform("_words", lambda w: F.xxhash64(w)).alias("_hashes"),
     )
+    rows = rows.withColumn("_pairs", F.expr(_PAIRS))
     rows = _with_repeats(rows)
     failed = (F.col("n_words") < 50) | (F.col("n_repeat_words") * 100 > F.col("n_words") * 50)
     return rows.withColumn("base_failed", failed)
@@ -161,7 +180,11 @@ def _with_repeats(rows: DataFrame) -> DataFrame:
     return rows.withColumn("n_repeat_words", F.expr(covered)).drop("_runs", "_bits", "_sorted", "_places")
 
 
-def _grams(one: int, two: int) -> Column:
-    """Buckets of all one-word sequences of a text, and after them of its two-word
-    sequences, out of so many."""
-    return F.expr(f"concat(transform(_hashes, x -> pmod(x, {one}L)), transform({_PAIRS}, x -> pmod(x, {two}L) + {one}L))")
+def _grams(texts: DataFrame, kept: str, one: int, two: int) -> DataFrame:
+    """A row for each one-word and each two-word sequence of each text, with the column
+    ``kept``. Its bucket, one of ``one`` or after them one of ``two``, is the place
+    ``_place`` of the block ``_block``."""
+    found = texts.select(kept, F.size("_hashes").alias("_words"), F.posexplode(F.concat("_hashes", "_pairs")).alias("_at", "_hash"))
+    bucket = F.expr(f"if(_at < _words, pmod(_hash, {one}L), pmod(_hash, {two}L) + {one}L)")
+    found = found.select(kept, bucket.alias("_gram"))
+    return found.select(kept, F.expr(f"_gram div {BLOCK}").alias("_block"), (F.col("_gram") % BLOCK).cast("int").alias("_place"))

@@ -17,7 +17,7 @@ from dayledger.llm.decontaminate import find_leaks, word_distance
 from dayledger.llm.line_dedup import remove_shared_lines
 from dayledger.llm.near_dedup import near_duplicates
 from dayledger.llm.quality_classifier import fit_quality, held_out, keep_good, score_quality
-from dayledger.llm.quality_rules import judge_documents
+from dayledger.llm.quality_rules import BLOCK, _grams, _occurrences, judge_documents
 from dayledger.llm.sharding import stratified_shards
 from dayledger.llm.substring_dedup import remove_repeated_passages
 
@@ -135,6 +135,24 @@ def test_junk_is_rejected_whatever_the_size_of_the_vocabulary(spark):
     assert {(r["junk"], r["kept"]): r["count"] for r in kept.collect()} == {(False, True): 3000, (True, False): 150}
 
 
+def test_sequences_are_counted_in_one_row_for_each_block_of_buckets(spark):
+    # Made-up hashes, with one text that has no words.
+    rng, one, two = random.Random(3), 40, 100
+    hashes = lambda n: [rng.randrange(-(1 << 63), 1 << 63) for _ in range(n)]
+    texts = [(hashes(n), hashes(max(n - 1, 0)), n % 3 > 0) for n in (0, 1, 2, 30, 200, 301)]
+    raw, good = Counter(), Counter()
+    for words, pairs, trusted in texts:
+        for bucket in [x % one for x in words] + [x % two + one for x in pairs]:
+            raw[bucket] += 1
+            good[bucket] += trusted
+    rows = _occurrences(_grams(spark.createDataFrame(texts, "_hashes array<long>, _pairs array<long>, _trusted boolean"), "_trusted", one, two)).collect()
+    assert sorted(r["_block"] for r in rows) == sorted({bucket // BLOCK for bucket in raw})
+    for r in rows:
+        buckets = range(r["_block"] * BLOCK, (r["_block"] + 1) * BLOCK)
+        assert (r["_raw"], r["_good"]) == ([raw[b] for b in buckets], [good[b] for b in buckets])
+        assert (r["_raw_sum"], r["_good_sum"]) == (sum(r["_raw"]), sum(r["_good"]))
+
+
 def test_byte_bpe_equals_tiktoken_and_decodes_to_the_text(docs):
     ranks = byte_bpe.read_ranks()
     reference = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=byte_bpe._ranks(ranks), special_tokens={})
