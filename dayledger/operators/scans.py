repeat_sales: link sale days by a window instead of a join

Symptom: Pairing the sales of each property shuffled 524 MB and read 658 MB over a 37 MB table.
Evidence: All sales were shuffled again for a summary of each property and day, again to order the days, and again to join both sides.
Fix: Only the first and last sale of each day go to a second window, which links the days. Others stay with their day, so a property sold very often is still spread over tasks. Task attempts and landed feed days are paired the same way.
Effect: at 1 GB of input CPU 555 -> 338 s, shuffle 5.30 -> 3.06 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 2025 -> 1096 s, shuffle 31.91 -> 18.44 GB, spill 0.00 -> 0.00 GB, read 2.24 -> 2.24 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 519 -> 348 s, shuffle 5.27 -> 3.05 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 9 -> 18 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -87,36 +87,26 @@ def next_in_order(
 
     ``bucket`` is a column that never decreases along ``order`` (for example
     the day of a timestamp). Rows are paired inside each (key, bucket) with
-    a window; the last row of a bucket is paired with the first row of the
-    key's next non-empty bucket, found from one summary row per bucket. A
-    key with very many rows is thus spread over its buckets instead of
-    being ordered in one task.
+    a window. A second window pairs the last row of a bucket with the first
+    row of the key's next one; it brings together only those first and last
+    rows, and leaves all others with their bucket. A key with very many rows
+    is thus spread over its buckets instead of being ordered in one task.
+    Rows with a NULL bucket are paired among themselves.
     """
     d = df.withColumn("_bucket", bucket)
+    # Rows that are equal in ``order`` go by their values, in both windows alike.
+    order = list(dict.fromkeys([*order, *cols]))
     within = Window.partitionBy(*keys, "_bucket").orderBy(*order)
+    here = F.lit(1)
     inner = d.select(
         "*",
         *[F.lead(c).over(within).alias(f"_in_{c}") for c in cols],
-        F.lead(F.lit(1)).over(within).alias("_in_has"),
+        F.lead(here).over(within).isNotNull().alias("_in_has"),
+        F.lag(here).over(within).isNotNull().alias("_in_before"),
     )
-    first_row = F.struct(
-        *[F.col(o).alias(f"_o{i}") for i, o in enumerate(order)], *[F.col(c).alias(f"_v_{c}") for c in cols]
-    )
-    firsts = d.groupBy(*keys, "_bucket").agg(F.min(first_row).alias("_first"))
-    across = Window.partitionBy(*keys).orderBy("_bucket")
-    following = firsts.select(
-        *[F.col(k).alias(f"_k_{k}") for k in keys],
-        F.col("_bucket").alias("_k_bucket"),
-        F.lead("_first").over(across).alias("_following"),
-    )
-    cond = [inner[k].eqNullSafe(following[f"_k_{k}"]) for k in keys] + [
-        inner["_bucket"] == following["_k_bucket"]
-    ]
-    joined = inner.join(following, cond, "left")
-    in_bucket = F.col("_in_has").isNotNull()
-    out = [
-        F.when(in_bucket, F.col(f"_in_{c}")).otherwise(F.col(f"_following._v_{c}")).alias(prefix + c)
-        for c in cols
-    ]
-    has_next = in_bucket | F.col("_following").isNotNull()
-    return joined.select(*df.columns, *out, has_next.alias("_has_next"))
+    inner = inner.withColumn("_apart", F.when(F.col("_in_has") & F.col("_in_before"), F.col("_bucket")))
+    across = Window.partitionBy(*keys, "_apart").orderBy("_bucket", *order)
+    has_following = F.col("_bucket").isNotNull() & F.lead(here).over(across).isNotNull()
+    following = [F.when(F.col("_bucket").isNotNull(), F.lead(c).over(across)) for c in cols]
+    out = [F.when(F.col("_in_has"), F.col(f"_in_{c}")).otherwise(x).alias(prefix + c) for c, x in zip(cols, following)]
+    return inner.select(*df.columns, *out, (F.col("_in_has") | has_following).alias("_has_next"))

@@ -102,6 +102,28 @@ def test_next_in_order_matches_plain_lead(spark):
     assert got_map == expected
 
 
+def test_next_in_order_of_equal_and_null_orders(spark):
+    from pyspark.sql import functions as F
+
+    from dayledger.operators.scans import next_in_order
+
+    # Key, order, value: nulls, equal orders, one bucket of several rows and gaps between buckets.
+    rows = [
+        ("a", None, 1), ("a", None, 2), ("a", 3, 7), ("a", 3, 5), ("a", 4, 6), ("a", 5, 8), ("a", 40, 9),
+        (None, 1, 3), (None, 20, 4), ("b", 1, None), ("b", 30, None), ("c", 1, 1),
+    ]
+    df = spark.createDataFrame(rows, "k string, t int, v int")
+    got = next_in_order(df, ["k"], ["t"], F.floor(F.col("t") / 10), ["v"])
+    found = {(r["k"], r["t"], r["v"]): (r["next_v"], r["_has_next"]) for r in got.collect()}
+    none = (None, False)
+    assert found == {
+        ("a", None, 1): (2, True), ("a", None, 2): none,
+        ("a", 3, 5): (7, True), ("a", 3, 7): (6, True), ("a", 4, 6): (8, True), ("a", 5, 8): (9, True), ("a", 40, 9): none,
+        (None, 1, 3): (4, True), (None, 20, 4): none,
+        ("b", 1, None): (None, True), ("b", 30, None): none, ("c", 1, 1): none,
+    }
+
+
 def test_repeat_sales_index_recovers_known_growth(spark):
     from dayledger.operators.price_index import repeat_sales_index
 

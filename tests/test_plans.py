@@ -45,6 +45,12 @@ def test_top_k_is_limited_before_the_shuffle(spark):
     assert "WindowGroupLimit" in plan
 
 
+def test_repeat_sales_are_paired_without_a_join(spark):
+    plan = _plan(sales.repeat_sales(spark, data_dir("sf0.001")))
+    # One shuffle drops copies, one pairs the sales of a day and one links the days.
+    assert "Join" not in plan and plan.count("Exchange hashpartitioning") == 3
+
+
 def test_no_python_in_json_and_feed_steps(spark):
     from dayledger.operators import conform
     from dayledger.operators import feeds as feed_ops
