job_run_outcomes_stream: compute each batch of run summaries once

Symptom: Each batch restored and merged the stream's state several times to work out its outcomes.
Evidence: The batch was cached, but the plan of the outcomes read the cache once and the streaming aggregation itself four times more.
Fix: The batch is checkpointed, so everything after it reads the finished summaries. Its files stay in the checkpoint folder until Spark's cleaner removes them (spark.cleaner.referenceTracking.cleanCheckpoints).
Effect: at 1 GB of input CPU 1060 -> 536 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.10 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 405 -> 405 MB; at 6 GB of input CPU 1294 -> 775 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.60 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 474 -> 474 MB; with hot keys, at 1 GB of input CPU 1022 -> 568 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.10 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 405 -> 405 MB.

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from dayledger.functions import joblogs as L
 from dayledger.operators import joblogs as ops
-from dayledger.session import use_utc
+from dayledger.session import materialize, use_utc
 from dayledger.sources.schemas import STATUS_POLLS, SUBMIT_LINES
 from dayledger.streaming.runner import changelog_batch, read_latest, read_stream, run_available, use_rocksdb_state
 
@@ -82,13 +82,11 @@ def run_outcomes_stream(
     append = changelog_batch(output, ["run_id"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        # The batch is read several times, but its state must be updated once.
-        changed = batch.persist()
-        try:
-            touched = runs.join(changed.select("run_id"), "run_id", "left_semi")
-            append(outcomes_from_summaries(touched, changed), batch_id)
-        finally:
-            changed.unpersist()
+        # The batch is read several times, but its state must be updated once. A cached
+        # batch isn't enough: joins of it with itself read the stream's state again.
+        changed = materialize(batch)
+        touched = runs.join(changed.select("run_id"), "run_id", "left_semi")
+        append(outcomes_from_summaries(touched, changed), batch_id)
 
     summaries = summarize(line_events(lines, polls))
     writer = summaries.writeStream.outputMode("update").option("checkpointLocation", checkpoint)

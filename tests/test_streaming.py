@@ -109,6 +109,23 @@ def test_outcome_stream_equals_batch_in_any_order(spark, scratch, scale):
     assert_same_rows(spark_rows(joblogs.read_outcomes(spark, runs, out)), spark_rows(expected), "outcomes")
 
 
+def test_outcomes_dont_read_the_state_again(spark, scratch, monkeypatch):
+    tables = data_dir("sf0.001")
+    runs, lines, polls = (load(spark, tables, t) for t in ("submit_runs", "submit_lines", "status_polls"))
+    lsrc, psrc, out, ckpt = (os.path.join(scratch, n) for n in ("l", "p", "out", "ckpt"))
+    lines.write.parquet(lsrc)
+    polls.write.parquet(psrc)
+    outcomes, sources = joblogs.outcomes_from_summaries, []
+
+    def noted(touched, summaries):
+        sources.append(summaries._jdf.queryExecution().toRdd().toDebugString())
+        return outcomes(touched, summaries)
+
+    monkeypatch.setattr(joblogs, "outcomes_from_summaries", noted)
+    joblogs.run_outcomes_stream(spark, runs, lsrc, psrc, out, ckpt)
+    assert sources and not any("StateStore" in source for source in sources)
+
+
 @pytest.mark.parametrize("scale", SCALES)
 def test_hourly_counts_keep_late_rows(spark, scratch, scale):
     log = load(spark, data_dir(scale), "task_log")
